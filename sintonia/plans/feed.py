@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from sintonia.config import DEFAULT, Tuning
 from sintonia.operators import feed as feed_ops
 from sintonia.operators import matching as match_ops
+from sintonia.session import new_output_dir
+from sintonia.sources.sinks import write_json_lines
 from sintonia.sources.tables import Tables
 
 
@@ -25,6 +27,19 @@ def news_feed(spark: SparkSession, root: str, page: int = 1, tuning: Tuning = DE
                               page=page, tuning=tuning)
 
 
+def export_feed_json(spark: SparkSession, root: str, out_dir: str | None = None, page: int = 1,
+                     tuning: Tuning = DEFAULT) -> DataFrame:
+    """Write one page of every user's rendered feed as JSON lines (NULL fields kept) to a new
+    folder, and return the written objects with their user_id and rank."""
+    out = out_dir or new_output_dir(spark, "feed_json")
+    lines = write_json_lines(news_feed(spark, root, page=page, tuning=tuning), out)
+    return lines.select(
+        F.get_json_object("json", "$.user_id").cast("long").alias("user_id"),
+        F.get_json_object("json", "$.rank").cast("int").alias("rank"),
+        "json",
+    )
+
+
 def feed_totals(spark: SparkSession, root: str, tuning: Tuning = DEFAULT) -> DataFrame:
     """Per user: matched routes, distinct matched stories and number of 20-row pages."""
     t = Tables(spark, root)
