@@ -17,7 +17,11 @@ from sintonia.operators.matching import distinct_matches, user_links, user_match
 from sintonia.operators.ranking import grouped_row_number, top_ranks
 
 FEED_PAGE_SIZE = 20
-FEED_ORDER = (F.col("aired_at").desc_nulls_last(), F.col("news_id").desc())
+
+
+def feed_order() -> list:
+    """Newest first: aired_at descending with NULLs last, then news_id descending."""
+    return [F.col("aired_at").desc_nulls_last(), F.col("news_id").desc()]
 
 
 def check_page(page: int) -> None:
@@ -60,7 +64,7 @@ def feed_page(user_clients: DataFrame, client_news: DataFrame, radio_news: DataF
     check_page(page)
     matches = distinct_matches(user_clients, client_news, radio_news, keywords, tuning=tuning)
     lo, hi = (page - 1) * size + 1, page * size
-    return top_ranks(matches, ["user_id"], FEED_ORDER, lo, hi).select(
+    return top_ranks(matches, ["user_id"], feed_order(), lo, hi).select(
         "user_id", "rank", "news_id", "aired_at")
 
 
@@ -72,7 +76,7 @@ def ranked_feed(user_clients: DataFrame, client_news: DataFrame, radio_news: Dat
     large share of all matches is numbered by many tasks.
     """
     matches = distinct_matches(user_clients, client_news, radio_news, keywords, tuning=tuning)
-    ranked = grouped_row_number(matches, ["user_id"], FEED_ORDER, "rank")
+    ranked = grouped_row_number(matches, ["user_id"], feed_order(), "rank")
     return ranked.select(
         "user_id", "news_id", F.col("rank").cast("int").alias("rank"),
         F.ceil(F.col("rank") / F.lit(size)).cast("int").alias("page"),

@@ -17,15 +17,18 @@ Everything downstream (user fan-out, counts, ranks) works on narrow id rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning
 from sintonia.functions.matching import prepared_terms, story_matches
 from sintonia.operators.joins import fits_broadcast, join_small, skew_join
 
-_MATCH = story_matches(F.col("title_l"), F.col("body_l"), F.col("term_l"), F.col("term_re"),
-                       F.col("term_plain"))
+
+def _match() -> Column:
+    """The LIKE test between prepared story text and prepared keyword columns."""
+    return story_matches(F.col("title_l"), F.col("body_l"), F.col("term_l"), F.col("term_re"),
+                         F.col("term_plain"))
 
 
 def assignments(client_news: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def _hits(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame, ac
     stories = story_texts(radio_news)
     if fits_broadcast(kw, tuning):
         cand = pairs.join(stories, "news_id")
-        cond = (F.col("client_id") == F.col("k_client_id")) & _MATCH
+        cond = (F.col("client_id") == F.col("k_client_id")) & _match()
         if semi:
             return cand.join(F.broadcast(kw), cond, "left_semi")
         return cand.join(F.broadcast(kw), cond, "inner")
@@ -67,7 +70,7 @@ def _hits(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame, ac
     # keywords in a salted join (narrow rows, no bodies), then test against the stories.
     cand = skew_join(pairs, kw.withColumnRenamed("k_client_id", "client_id"), ["client_id"], "inner",
                      tuning, salt_cols=["news_id"])
-    tested = cand.join(stories, "news_id").where(_MATCH)
+    tested = cand.join(stories, "news_id").where(_match())
     if semi:
         return tested.select("client_id", "news_id", "aired_at", "outlet_id", "title_l", "body_l")
     return tested.withColumn("k_client_id", F.col("client_id"))

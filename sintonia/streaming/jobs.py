@@ -20,7 +20,7 @@ progress in a checkpoint folder, so a stopped query resumes where it left off:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,8 +29,10 @@ from sintonia.operators.feed import feed_users
 from sintonia.operators.joins import fits_broadcast, join_small
 from sintonia.operators.matching import assignments, match_keywords, story_matches, user_links
 
-_MATCH = story_matches(F.col("title_l"), F.col("body_l"), F.col("term_l"), F.col("term_re"),
-                       F.col("term_plain"))
+def _match() -> Column:
+    """The LIKE test between prepared story text and prepared keyword columns."""
+    return story_matches(F.col("title_l"), F.col("body_l"), F.col("term_l"), F.col("term_re"),
+                         F.col("term_plain"))
 
 
 def stream_hits(stories: DataFrame, client_news: DataFrame, keywords: DataFrame,
@@ -46,7 +48,7 @@ def stream_hits(stories: DataFrame, client_news: DataFrame, keywords: DataFrame,
     kw = match_keywords(keywords)
     kw = F.broadcast(kw) if fits_broadcast(kw, tuning) else kw
     cand = texts.join(pairs, "news_id")
-    hits = cand.join(kw, (F.col("client_id") == F.col("k_client_id")) & _MATCH, "inner")
+    hits = cand.join(kw, (F.col("client_id") == F.col("k_client_id")) & _match(), "inner")
     return hits.select("client_id", "news_id", "keyword_id", "term")
 
 
