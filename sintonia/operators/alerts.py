@@ -12,6 +12,7 @@ from sintonia.functions.matching import prepared_terms, story_matches
 from sintonia.functions.paths import SHARE_PREFIX, alert_audio_url
 from sintonia.functions.text import format_es
 from sintonia.operators.joins import join_small
+from sintonia.operators.partitioning import spread
 from sintonia.operators.ranking import grouped_row_number
 
 ALERT_PAGE_SIZE = 10
@@ -154,7 +155,7 @@ def alert_keyword_stories(alerts: DataFrame, radio_news: DataFrame) -> DataFrame
 
     NULL when the keyword or story id is NULL or the story is missing.
     """
-    stories = radio_news.select(F.col("id").alias("news_id"), F.lit(True).alias("_found_story"),
+    stories = spread(radio_news, "id").select(F.col("id").alias("news_id"), F.lit(True).alias("_found_story"),
                                 F.lower("title").alias("title_l"), F.lower("body").alias("body_l"))
     rows = prepared_terms(alerts.select("id", "news_id", "keyword"), "keyword").join(
         stories, "news_id", "left")

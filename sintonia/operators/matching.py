@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sintonia.config import DEFAULT, Tuning
 from sintonia.functions.matching import prepared_terms, story_matches
 from sintonia.operators.joins import fits_broadcast, join_small, skew_join
+from sintonia.operators.partitioning import spread
 
 
 def _match() -> Column:
@@ -39,7 +40,7 @@ def assignments(client_news: DataFrame) -> DataFrame:
 
 def story_texts(radio_news: DataFrame) -> DataFrame:
     """Lower-cased title and body per story, computed once per story."""
-    return radio_news.select(
+    return spread(radio_news, "id").select(
         F.col("id").alias("news_id"), F.col("aired_at"), F.col("outlet_id"),
         F.lower("title").alias("title_l"), F.lower("body").alias("body_l"),
     )
