@@ -6,8 +6,8 @@ contain the lower-cased term, where inside the term ``%`` is any run of characte
 (newlines included), ``_`` is exactly one character and ``[..]`` is a character class
 (``[^..]`` negated).  Everything else, a backslash included, is literal.  Accents
 and trailing spaces matter, an empty term matches any non-null text and a NULL term
-or text matches nothing.  A class that is never closed, or an empty class, makes the
-term match nothing.
+or text matches nothing.  A class that is never closed, an empty class or a range
+with its ends out of order makes the term match nothing.
 
 Plain terms (no wildcard) are tested with a byte-level ``contains``; only terms that
 hold a wildcard go through a regular expression, which Spark compiles per row.
@@ -35,11 +35,14 @@ def _token_to_regex(tok: Column) -> Column:
     escaped_rest = F.regexp_replace(rest, _CLASS_META, r"\\$1")
     as_class = F.concat(F.lit("["), F.when(negated, F.lit("^")).otherwise(F.lit("")),
                         escaped_rest, F.lit("]"))
+    # A range whose ends are out of order (``[z-a]``) is malformed, as is an empty class.
+    reversed_range = F.exists(F.regexp_extract_all(rest, F.lit(r"(?s)(.)-(.)"), 0),
+                              lambda r: F.substring(r, 1, 1) > F.substring(r, 3, 1))
     return (
         F.when(tok == "%", F.lit(".*"))
         .when(tok == "_", F.lit("."))
         .when(tok == "[", F.lit(None).cast("string"))          # class never closed
-        .when(tok.startswith("[") & (F.length(rest) == 0), F.lit(None).cast("string"))
+        .when(tok.startswith("[") & ((F.length(rest) == 0) | reversed_range), F.lit(None).cast("string"))
         .when(tok.startswith("["), as_class)
         .when(tok.rlike("^" + _REGEX_META + "$"), F.concat(F.lit("\\"), tok))
         .otherwise(tok)
