@@ -68,6 +68,16 @@ def alert_search(alerts: DataFrame, text: str | None) -> DataFrame:
     return rows.where(hit).select(*alerts.columns)
 
 
+def page_rows(df: DataFrame, order: list, page: int, size: int = 10) -> DataFrame:
+    """One page of a global order: rows ``(page-1)*size+1 .. page*size``.
+
+    Planned as a top-k (``TakeOrderedAndProject``): each task keeps its best
+    ``page * size`` rows, so only those reach the final sort.
+    """
+    check_page(page)
+    return df.orderBy(*order).offset((page - 1) * size).limit(size)
+
+
 def _dedupe_keywords_within(rows: DataFrame, group: list[str]) -> DataFrame:
     w = Window.partitionBy(*group, "keyword").orderBy(F.col("id").desc())
     return rows.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).drop("_k")
@@ -84,8 +94,7 @@ def alert_digest(alerts: DataFrame, radio_news: DataFrame, outlets: DataFrame, p
     alerts.
     """
     check_page(page)
-    picked = (alert_search(alerts, text).orderBy(F.col("id").desc())
-              .offset((page - 1) * size).limit(size))
+    picked = page_rows(alert_search(alerts, text), [F.col("id").desc()], page, size)
     kept = _dedupe_keywords_within(picked, [])
     enriched = kept.join(radio_news.select(F.col("id").alias("news_id"), "outlet_id"), "news_id", "left")
     enriched = with_outlet_names(enriched, outlets, tuning)
@@ -129,19 +138,26 @@ def table_totals(tables: dict[str, DataFrame], size: int = 10) -> DataFrame:
     return out.withColumn("pages", F.ceil(F.col("row_count") / F.lit(size)).cast("long"))
 
 
-def news_in_date_range(radio_news: DataFrame, outlets: DataFrame, start: date, end: date,
-                       size: int = STORY_PAGE_SIZE, tuning: Tuning = DEFAULT) -> DataFrame:
-    """Stories aired from ``start`` 00:00 up to the end of ``end`` (calendar dates, inclusive),
-    numbered by id and paged.  The half-open range on the raw column is pushed into
-    the Parquet scan."""
+def news_in_date_range(radio_news: DataFrame, outlets: DataFrame, start: date | None = None,
+                       end: date | None = None, size: int = STORY_PAGE_SIZE, page: int | None = None,
+                       tuning: Tuning = DEFAULT) -> DataFrame:
+    """Stories aired from ``start`` 00:00 up to the end of ``end`` (calendar dates, inclusive,
+    both defaulting to today), numbered by id and paged; ``page`` keeps one page.
+    The half-open range on the raw column is pushed into the Parquet scan."""
+    start = start or date.today()
+    end = end or date.today()
     lo = F.lit(start.isoformat()).cast("timestamp_ntz")
     hi = F.lit((end + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     picked = radio_news.where((F.col("aired_at") >= lo) & (F.col("aired_at") < hi)).select(
         "id", "title", "aired_at", "outlet_id")
     numbered = grouped_row_number(picked, [], [F.col("id").asc()], "row_number")
     named = with_outlet_names(numbered, outlets, tuning)
-    return named.select("id", "title", "aired_at", "outlet_name", F.col("row_number").cast("long"),
-                        F.ceil(F.col("row_number") / F.lit(size)).cast("long").alias("page"))
+    out = named.select("id", "title", "aired_at", "outlet_name", F.col("row_number").cast("long"),
+                       F.ceil(F.col("row_number") / F.lit(size)).cast("long").alias("page"))
+    if page is not None:
+        check_page(page)
+        out = out.where(F.col("page") == page)
+    return out
 
 
 def news_with_outlet(radio_news: DataFrame, outlets: DataFrame, tuning: Tuning = DEFAULT) -> DataFrame:
