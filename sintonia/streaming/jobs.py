@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sintonia.config import DEFAULT, Tuning
 from sintonia.operators.feed import feed_users
-from sintonia.operators.joins import fits_broadcast, join_small
+from sintonia.operators.joins import fits_broadcast, join_small, skew_join
 from sintonia.operators.matching import assignments, match_keywords, story_matches, user_links
 
 def _match() -> Column:
@@ -36,17 +36,20 @@ def _match() -> Column:
 
 
 def stream_hits(stories: DataFrame, client_news: DataFrame, keywords: DataFrame,
-                tuning: Tuning = DEFAULT) -> DataFrame:
+                tuning: Tuning = DEFAULT, keywords_fit: bool | None = None) -> DataFrame:
     """Keyword hits of arriving stories (streaming or batch): client_id, news_id, keyword_id, term.
 
     Assignments and keywords are static; repeated assignment rows are removed on the
-    static side, so each hit is produced once per story.
+    static side, so each hit is produced once per story.  ``keywords_fit`` passes a
+    broadcast decision already taken for the keyword table (probed here otherwise).
     """
     texts = stories.select(F.col("id").alias("news_id"), F.lower("title").alias("title_l"),
                            F.lower("body").alias("body_l"))
     pairs = assignments(client_news).dropDuplicates()
     kw = match_keywords(keywords)
-    kw = F.broadcast(kw) if fits_broadcast(kw, tuning) else kw
+    if keywords_fit is None:
+        keywords_fit = fits_broadcast(kw, tuning)
+    kw = F.broadcast(kw) if keywords_fit else kw
     cand = texts.join(pairs, "news_id")
     hits = cand.join(kw, (F.col("client_id") == F.col("k_client_id")) & _match(), "inner")
     return hits.select("client_id", "news_id", "keyword_id", "term")
@@ -93,11 +96,18 @@ def read_alert_latest(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def feed_increments(stories: DataFrame, user_clients: DataFrame, client_news: DataFrame, keywords: DataFrame,
-                    tuning: Tuning = DEFAULT) -> DataFrame:
+                    tuning: Tuning = DEFAULT, keywords_fit: bool | None = None,
+                    links_fit: bool | None = None) -> DataFrame:
     """Per user, matched routes and distinct matched stories among ``stories`` (a batch)."""
-    hits = stream_hits(stories, client_news, keywords, tuning)
+    hits = stream_hits(stories, client_news, keywords, tuning, keywords_fit)
     pairs = hits.select("client_id", "news_id").dropDuplicates()
-    routes = join_small(pairs, user_links(user_clients), ["client_id"], "inner", tuning)
+    links = user_links(user_clients)
+    if links_fit is None:
+        routes = join_small(pairs, links, ["client_id"], "inner", tuning)
+    elif links_fit:
+        routes = pairs.join(F.broadcast(links), "client_id")
+    else:
+        routes = skew_join(pairs, links, ["client_id"], "inner", tuning)
     per_story = routes.groupBy("user_id", "news_id").agg(F.count(F.lit(1)).alias("routes"))
     return per_story.groupBy("user_id").agg(F.sum("routes").cast("long").alias("total"),
                                             F.count(F.lit(1)).alias("distinct_total"))
@@ -106,10 +116,15 @@ def feed_increments(stories: DataFrame, user_clients: DataFrame, client_news: Da
 def start_feed_totals(stories: DataFrame, user_clients: DataFrame, client_news: DataFrame, keywords: DataFrame,
                       output_path: str, checkpoint_path: str, available_now: bool = True,
                       tuning: Tuning = DEFAULT) -> StreamingQuery:
-    """Write each micro-batch's per-user feed increments to ``output_path/batch=<id>``."""
+    """Write each micro-batch's per-user feed increments to ``output_path/batch=<id>``.
+
+    The static tables are probed once when the query starts, not in every micro-batch.
+    """
+    keywords_fit = fits_broadcast(match_keywords(keywords), tuning)
+    links_fit = fits_broadcast(user_links(user_clients), tuning)
 
     def write_increments(batch: DataFrame, batch_id: int) -> None:
-        inc = feed_increments(batch, user_clients, client_news, keywords, tuning)
+        inc = feed_increments(batch, user_clients, client_news, keywords, tuning, keywords_fit, links_fit)
         inc.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
 
     writer = (stories.writeStream.option("checkpointLocation", checkpoint_path)
