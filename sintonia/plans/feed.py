@@ -101,7 +101,7 @@ def keyword_lists(spark: SparkSession, root: str) -> DataFrame:
     return feed_ops.keyword_lists(Tables(spark, root).keywords)
 
 
-# SQL statement of the keyword test shared by the reference queries below: the
+# SQL statement of the keyword test shared by the cross-check queries below: the
 # LIKE pattern becomes a regular expression ('%' any run, '_' one character, '[..]'
 # kept as a class, other regex characters escaped) searched in lower-cased text.
 MATCH_SQL = r"""

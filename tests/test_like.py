@@ -11,7 +11,7 @@ from sintonia.functions.matching import keyword_match, like_regex
 
 
 def like_contains(text, term):
-    """Brute-force reference: does ``text`` contain a substring matching LIKE ``term``?"""
+    """Brute-force matcher: does ``text`` contain a substring matching LIKE ``term``?"""
     if text is None or term is None:
         return False
     text, term = text.lower(), term.lower()

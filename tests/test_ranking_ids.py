@@ -9,7 +9,7 @@ from sintonia.operators.maintenance import append_rows, with_dense_ids
 from sintonia.operators.ranking import grouped_row_number, top_ranks
 
 
-def _reference(df, group, order):
+def _single_task_numbering(df, group, order):
     w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w))
 
@@ -20,7 +20,7 @@ def test_hot_group_is_numbered_like_a_window(spark):
     df = spark.createDataFrame(rows, "g long, id long, t long")
     order = [F.col("t").desc_nulls_last(), F.col("id").desc()]
     got = sorted(map(tuple, grouped_row_number(df, ["g"], order, slices=7).select("g", "id", "rank").collect()))
-    want = sorted(map(tuple, _reference(df, ["g"], order).select("g", "id", "rank").collect()))
+    want = sorted(map(tuple, _single_task_numbering(df, ["g"], order).select("g", "id", "rank").collect()))
     assert got == want
 
 
@@ -28,7 +28,7 @@ def test_global_numbering_and_null_groups(spark):
     df = spark.createDataFrame([(None if i % 3 == 0 else i % 2, i) for i in range(50)], "g long, id long")
     got = sorted(map(tuple, grouped_row_number(df, ["g"], [F.col("id").asc()], slices=5)
                      .select("g", "id", "rank").collect()), key=repr)
-    want = sorted(map(tuple, _reference(df, ["g"], [F.col("id").asc()]).select("g", "id", "rank").collect()),
+    want = sorted(map(tuple, _single_task_numbering(df, ["g"], [F.col("id").asc()]).select("g", "id", "rank").collect()),
                   key=repr)
     assert got == want
     glob = grouped_row_number(df, [], [F.col("id").desc()], slices=4).select("id", "rank").collect()
