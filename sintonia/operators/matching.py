@@ -9,8 +9,9 @@ network once:
 2. the per-client keyword table is joined on ``client_id`` with the LIKE test as the
    join's residual condition, so a (story, keyword) pair is materialised only when
    it matches.  The keyword side is broadcast when a bounded probe shows it is
-   small; otherwise assignments meet keywords first in a salted join (client 1 style
-   hot clients are split), and the resulting candidates meet the stories.
+   small; otherwise assignments meet keywords first in a salted join (a client
+   holding a large share of the assignments is split), and the resulting
+   candidates meet the stories.
 
 Everything downstream (user fan-out, counts, ranks) works on narrow id rows.
 """
