@@ -28,11 +28,20 @@ from pyspark.sql import functions as F
 
 def top_ranks(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], lo: int, hi: int,
               name: str = "rank") -> DataFrame:
-    """Rows ranked ``lo..hi`` (1-based, inclusive) within each group by ``order``."""
+    """Rows ranked ``lo..hi`` (1-based, inclusive) within each group by ``order``.
+
+    Up to Spark's window group-limit threshold the rank filter is planned with a
+    partial limit before the shuffle; beyond it (a deep page) the ranks come from
+    :func:`grouped_row_number`, which never gathers a group in one task.
+    """
     if lo < 1 or hi < lo:
         raise ValueError(f"rank range must satisfy 1 <= lo <= hi, got {lo}..{hi}")
-    w = Window.partitionBy(*group_cols).orderBy(*order)
-    ranked = df.withColumn(name, F.row_number().over(w))
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if hi > threshold:
+        ranked = grouped_row_number(df, group_cols, order, name).withColumn(name, F.col(name).cast("int"))
+    else:
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        ranked = df.withColumn(name, F.row_number().over(w))
     return ranked.where((F.col(name) >= lo) & (F.col(name) <= hi))
 
 

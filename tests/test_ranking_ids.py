@@ -35,10 +35,16 @@ def test_global_numbering_and_null_groups(spark):
     assert sorted((r.id, r.rank) for r in glob) == [(i, 50 - i) for i in range(50)]
 
 
-def test_top_ranks_window(spark):
+def test_top_ranks_window_and_deep_pages(spark):
     df = spark.createDataFrame([(i % 3, i) for i in range(90)], "g long, id long")
     got = top_ranks(df, ["g"], [F.col("id").desc()], 21, 25).collect()
     assert len(got) == 15 and all(21 <= r.rank <= 25 for r in got)
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    try:
+        deep = top_ranks(df, ["g"], [F.col("id").desc()], 21, 25).collect()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert sorted(map(tuple, deep)) == sorted(map(tuple, got))
 
 
 @settings(max_examples=15, deadline=None)
