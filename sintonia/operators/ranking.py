@@ -15,7 +15,9 @@ job.  Two forms avoid that:
   offset to add.
 
 The order must be total (unique per group), for example by ending it with a key, so
-that every recomputation after a lost executor numbers rows the same way.
+that every recomputation after a lost executor numbers rows the same way.  The sliced
+rows are checkpointed to the session's checkpoint folder, which cuts the lineage
+there.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sintonia.session import checkpoint_root
+
 
 def top_ranks(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], lo: int, hi: int,
               name: str = "rank") -> DataFrame:
@@ -56,7 +60,12 @@ def grouped_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     range_keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    sliced = df.repartitionByRange(n, *range_keys).withColumn("_slice", F.spark_partition_id())
+    # The slice numbers feed two branches (local numbering and slice sizes).  Spark
+    # samples range bounds afresh for every exchange, so the sliced rows are
+    # checkpointed once to reliable storage and both branches read the same slices;
+    # this also keeps the (often expensive) input from being computed twice.
+    checkpoint_root(spark)
+    sliced = df.repartitionByRange(n, *range_keys).withColumn("_slice", F.spark_partition_id()).checkpoint()
 
     local_w = Window.partitionBy(*group_cols, "_slice").orderBy(*order)
     local = sliced.withColumn("_local", F.row_number().over(local_w))

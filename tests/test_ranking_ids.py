@@ -63,3 +63,13 @@ def test_dense_ids_unique_under_any_partitioning(spark, n_new, parts, existing):
     if n_new:
         first = min((r for r in new.collect()), key=lambda r: r.id)
         assert first.seq == 1000 - (n_new - 1)
+
+
+def test_numbering_is_consistent_when_range_bounds_are_sampled(spark):
+    # Enough rows that Spark samples range bounds instead of reading every key.
+    df = spark.range(0, 30000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 100003).alias("k"))
+    order = [F.col("k").desc()]
+    got = grouped_row_number(df, ["g"], order, slices=16)
+    want = _single_task_numbering(df, ["g"], order)
+    assert got.count() == 30000
+    assert got.join(want.withColumnRenamed("rank", "want"), ["g", "k"]).where("rank != want").count() == 0
