@@ -138,6 +138,17 @@ def table_totals(tables: dict[str, DataFrame], size: int = 10) -> DataFrame:
     return out.withColumn("pages", F.ceil(F.col("row_count") / F.lit(size)).cast("long"))
 
 
+def aired_between(radio_news: DataFrame, start: date, end: date) -> DataFrame:
+    """Stories aired from ``start`` 00:00 up to but excluding ``end`` + 1 day.
+
+    A half-open range on the raw timestamp, so Parquet can skip row groups by their
+    min/max statistics; NULL airing times never qualify.
+    """
+    lo = F.lit(start.isoformat()).cast("timestamp_ntz")
+    hi = F.lit((end + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+    return radio_news.where((F.col("aired_at") >= lo) & (F.col("aired_at") < hi))
+
+
 def news_in_date_range(radio_news: DataFrame, outlets: DataFrame, start: date | None = None,
                        end: date | None = None, size: int = STORY_PAGE_SIZE, page: int | None = None,
                        tuning: Tuning = DEFAULT) -> DataFrame:
@@ -146,10 +157,7 @@ def news_in_date_range(radio_news: DataFrame, outlets: DataFrame, start: date |
     The half-open range on the raw column is pushed into the Parquet scan."""
     start = start or date.today()
     end = end or date.today()
-    lo = F.lit(start.isoformat()).cast("timestamp_ntz")
-    hi = F.lit((end + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
-    picked = radio_news.where((F.col("aired_at") >= lo) & (F.col("aired_at") < hi)).select(
-        "id", "title", "aired_at", "outlet_id")
+    picked = aired_between(radio_news, start, end).select("id", "title", "aired_at", "outlet_id")
     numbered = grouped_row_number(picked, [], [F.col("id").asc()], "row_number")
     named = with_outlet_names(numbered, outlets, tuning)
     out = named.select("id", "title", "aired_at", "outlet_name", F.col("row_number").cast("long"),

@@ -2,7 +2,9 @@
 
 import datetime
 
-from sintonia.plans import alerts, feed
+from sintonia.operators.alerts import aired_between
+from sintonia.plans import feed
+from sintonia.sources.tables import Tables
 
 
 def _plan(df):
@@ -17,7 +19,8 @@ def test_feed_plan_has_no_cartesian_product_or_python(spark, data_dir):
 
 
 def test_date_range_is_pushed_into_the_scan(spark, data_dir):
-    df = alerts.news_in_date_range(spark, f"{data_dir}/sf0.01", datetime.date(2024, 3, 1), datetime.date(2024, 3, 31))
+    news = Tables(spark, f"{data_dir}/sf0.01").radio_news
+    df = aired_between(news, datetime.date(2024, 3, 1), datetime.date(2024, 3, 31))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(aired_at), GreaterThanOrEqual(aired_at," in plan
 
