@@ -27,14 +27,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_snapshot(df: DataFrame, name: str, path: str) -> DataFrame:
     """Write one monitoring table unchanged; fact tables are partitioned by calendar date.
 
-    Rows with a NULL date go to Spark's default (NULL) partition.  Returns the
-    written table read back with its declared schema (the partition column dropped).
+    Rows with a NULL date go to Spark's default (NULL) partition.  Rows are first
+    range-partitioned on (date, first column), so each date is written by one or a
+    few tasks (few files per date folder) while a very busy date is still split
+    across several tasks.  Returns the written table read back with its declared
+    schema (the partition column dropped).
     """
     date_col = DATE_PARTITIONS.get(name)
     if date_col is None:
         df.write.mode("errorifexists").parquet(path)
         return df.sparkSession.read.schema(SCHEMAS[name]).parquet(path)
     keyed = df.withColumn(SNAPSHOT_DATE_COLUMN, F.to_date(F.col(date_col)))
+    keyed = keyed.repartitionByRange(F.col(SNAPSHOT_DATE_COLUMN), F.col(df.columns[0]))
     keyed.write.mode("errorifexists").partitionBy(SNAPSHOT_DATE_COLUMN).parquet(path)
     back = df.sparkSession.read.parquet(path)
     return back.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
