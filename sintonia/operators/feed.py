@@ -106,7 +106,10 @@ def render_feed(page_rows: DataFrame, user_clients: DataFrame, radio_news: DataF
     Text is joined back only for the page's rows (late materialisation), and the
     snippet is cut before highlighting, so markup never counts towards its length.
     """
-    stories = radio_news.select(F.col("id").alias("news_id"), "title", "body", "outlet_id")
+    # Cut the snippet before the join: the join then moves title plus at most 250
+    # characters per story instead of whole transcripts.
+    stories = radio_news.select(F.col("id").alias("news_id"), "title", snippet(F.col("body")).alias("_snip"),
+                                "outlet_id")
     names = outlets.select(F.col("id").alias("outlet_id"), F.col("name").alias("outlet_name"))
     lists = primary_client(user_clients).join(keyword_lists(keywords), "client_id", "left").select(
         "user_id", "terms")
@@ -117,7 +120,7 @@ def render_feed(page_rows: DataFrame, user_clients: DataFrame, radio_news: DataF
     return rows.select(
         "user_id", F.col("rank").cast("int").alias("rank"), "news_id", "title", "outlet_name", "aired_at",
         format_es(F.col("aired_at")).alias("aired_label"),
-        highlight(snippet(F.col("body")), terms).alias("snippet"),
+        highlight(F.col("_snip"), terms).alias("snippet"),
     )
 
 
