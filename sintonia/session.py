@@ -25,7 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     warnings.warn(f"spark.checkpoint.dir is unset; using the local folder {local}. "
                   "Set it to a shared folder on a cluster.", stacklevel=2)
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
