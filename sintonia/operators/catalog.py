@@ -57,7 +57,8 @@ def filters_by_client(filters: DataFrame, client_filters: DataFrame, tuning: Tun
     """Active filters linked to each client: client_id, filter_id, name, description."""
     f = active_rows(filters).select(F.col("id").alias("filter_id"), "name", "description")
     links = client_filters.where(F.col("client_id").isNotNull() & F.col("filter_id").isNotNull())
-    return links.join(f, "filter_id", "inner").select("client_id", "filter_id", "name", "description")
+    return join_small(links, f, ["filter_id"], "inner", tuning).select("client_id", "filter_id", "name",
+                                                                     "description")
 
 
 def user_roles(users: DataFrame, roles: DataFrame, tuning: Tuning = DEFAULT) -> DataFrame:

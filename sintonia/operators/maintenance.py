@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sintonia.functions.paths import clock_time
 from sintonia.functions.text import utf16_length
+from sintonia.operators.joins import join_small
 from sintonia.operators.ranking import grouped_row_number
 
 # Maximum widths, in UTF-16 units, that the monitoring database accepts for online articles.
@@ -101,7 +102,7 @@ def _id_set(ids: DataFrame, key: str) -> DataFrame:
 def soft_delete(table: DataFrame, ids: DataFrame, key: str = "id", flag: str = "is_deleted") -> DataFrame:
     """Set the flag to true for rows whose ``key`` is listed (whatever it was); idempotent."""
     listed = _id_set(ids, key).withColumn("_listed", F.lit(True))
-    joined = table.join(listed, key, "left")
+    joined = join_small(table, listed, [key], "left")
     return joined.select(*[
         F.when(F.col("_listed"), F.lit(True)).otherwise(F.col(c)).alias(c) if c == flag else F.col(c)
         for c in table.columns
@@ -120,7 +121,7 @@ def soft_delete_cascade(clients: DataFrame, keywords: DataFrame, ids: DataFrame)
 
 def hard_delete(table: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
     """Remove the listed rows outright; unlisted rows keep all values, absent ids are ignored."""
-    return table.join(_id_set(ids, key), key, "left_anti")
+    return join_small(table, _id_set(ids, key), [key], "left_anti")
 
 
 def check_online_posts(raw: DataFrame) -> DataFrame:
