@@ -16,10 +16,16 @@ progress in a checkpoint folder, so a stopped query resumes where it left off:
   named by the batch id, again idempotent on retry.  Story ids are unique, so the
   (client, story) routes of different batches never overlap and the sums of
   increments are exact.  :func:`read_feed_totals` adds users with no match.
+
+The static side (assignments without repeats, prepared keywords) is written once
+when a query starts, beside its checkpoint, so each micro-batch scans it instead of
+re-deduplicating the whole assignment table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +34,8 @@ from sintonia.config import DEFAULT, Tuning
 from sintonia.operators.feed import feed_users
 from sintonia.operators.joins import fits_broadcast, join_small, skew_join
 from sintonia.operators.matching import assignments, match_keywords, story_matches, user_links
+from sintonia.sources.sinks import write_table
+
 
 def _match() -> Column:
     """The LIKE test between prepared story text and prepared keyword columns."""
@@ -35,18 +43,34 @@ def _match() -> Column:
                          F.col("term_plain"))
 
 
+def static_match_inputs(spark: SparkSession, client_news: DataFrame, keywords: DataFrame,
+                        folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the de-duplicated assignments and the prepared keywords once, to ``folder``.
+
+    Every micro-batch then scans these written tables instead of re-reading,
+    re-shuffling and re-deduplicating the full assignment table.
+    """
+    pairs = write_table(assignments(client_news).dropDuplicates(), f"{folder}/assignments")
+    kw = write_table(match_keywords(keywords), f"{folder}/keywords")
+    return pairs, kw
+
+
 def stream_hits(stories: DataFrame, client_news: DataFrame, keywords: DataFrame,
-                tuning: Tuning = DEFAULT, keywords_fit: bool | None = None) -> DataFrame:
+                tuning: Tuning = DEFAULT, keywords_fit: bool | None = None,
+                prepared: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Keyword hits of arriving stories (streaming or batch): client_id, news_id, keyword_id, term.
 
     Assignments and keywords are static; repeated assignment rows are removed on the
     static side, so each hit is produced once per story.  ``keywords_fit`` passes a
-    broadcast decision already taken for the keyword table (probed here otherwise).
+    broadcast decision already taken for the keyword table (probed here otherwise), and
+    ``prepared`` the outputs of :func:`static_match_inputs`.
     """
     texts = stories.select(F.col("id").alias("news_id"), F.lower("title").alias("title_l"),
                            F.lower("body").alias("body_l"))
-    pairs = assignments(client_news).dropDuplicates()
-    kw = match_keywords(keywords)
+    if prepared is None:
+        pairs, kw = assignments(client_news).dropDuplicates(), match_keywords(keywords)
+    else:
+        pairs, kw = prepared
     if keywords_fit is None:
         keywords_fit = fits_broadcast(kw, tuning)
     kw = F.broadcast(kw) if keywords_fit else kw
@@ -59,7 +83,10 @@ def start_keyword_hits(stories: DataFrame, client_news: DataFrame, keywords: Dat
                        checkpoint_path: str, available_now: bool = True,
                        tuning: Tuning = DEFAULT) -> StreamingQuery:
     """Append the hits of arriving stories to a Parquet table at ``output_path``."""
-    writer = (stream_hits(stories, client_news, keywords, tuning).writeStream.format("parquet")
+    spark = stories.sparkSession
+    prepared = static_match_inputs(spark, client_news, keywords, f"{checkpoint_path}-static-{uuid.uuid4().hex}")
+    hits = stream_hits(stories, client_news, keywords, tuning, prepared=prepared)
+    writer = (hits.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_path).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -97,9 +124,10 @@ def read_alert_latest(spark: SparkSession, output_path: str) -> DataFrame:
 
 def feed_increments(stories: DataFrame, user_clients: DataFrame, client_news: DataFrame, keywords: DataFrame,
                     tuning: Tuning = DEFAULT, keywords_fit: bool | None = None,
-                    links_fit: bool | None = None) -> DataFrame:
+                    links_fit: bool | None = None,
+                    prepared: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Per user, matched routes and distinct matched stories among ``stories`` (a batch)."""
-    hits = stream_hits(stories, client_news, keywords, tuning, keywords_fit)
+    hits = stream_hits(stories, client_news, keywords, tuning, keywords_fit, prepared)
     pairs = hits.select("client_id", "news_id").dropDuplicates()
     links = user_links(user_clients)
     if links_fit is None:
@@ -118,13 +146,17 @@ def start_feed_totals(stories: DataFrame, user_clients: DataFrame, client_news:
                       tuning: Tuning = DEFAULT) -> StreamingQuery:
     """Write each micro-batch's per-user feed increments to ``output_path/batch=<id>``.
 
-    The static tables are probed once when the query starts, not in every micro-batch.
+    The static tables are written and probed once when the query starts, not in
+    every micro-batch.
     """
-    keywords_fit = fits_broadcast(match_keywords(keywords), tuning)
+    spark = stories.sparkSession
+    prepared = static_match_inputs(spark, client_news, keywords, f"{checkpoint_path}-static-{uuid.uuid4().hex}")
+    keywords_fit = fits_broadcast(prepared[1], tuning)
     links_fit = fits_broadcast(user_links(user_clients), tuning)
 
     def write_increments(batch: DataFrame, batch_id: int) -> None:
-        inc = feed_increments(batch, user_clients, client_news, keywords, tuning, keywords_fit, links_fit)
+        inc = feed_increments(batch, user_clients, client_news, keywords, tuning, keywords_fit, links_fit,
+                              prepared)
         inc.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
 
     writer = (stories.writeStream.option("checkpointLocation", checkpoint_path)
@@ -155,6 +187,6 @@ def merge_matched_assignments(stored: DataFrame, new_matches: DataFrame) -> Data
 
 
 __all__ = [
-    "stream_hits", "start_keyword_hits", "start_alert_latest", "read_alert_latest", "feed_increments",
+    "static_match_inputs", "stream_hits", "start_keyword_hits", "start_alert_latest", "read_alert_latest", "feed_increments",
     "start_feed_totals", "read_feed_totals", "merge_matched_assignments",
 ]
