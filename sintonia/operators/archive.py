@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sintonia.functions.paths import parent_directory, path_segments
-from sintonia.operators.ranking import grouped_row_number
+from sintonia.operators.ranking import grouped_neighbors
 
 # File suffixes that count as recordings, compared case-sensitively.
 MEDIA_KINDS = {".mp3": "audio", ".mp4": "video"}
@@ -80,17 +80,13 @@ def archive_children(listing: DataFrame) -> DataFrame:
 def recording_neighbors(listing: DataFrame) -> DataFrame:
     """Position, previous and next recording within each directory, ordered by name.
 
-    Positions come from range-partitioned slices, so a directory holding a large
-    share of the archive is numbered by many tasks; neighbours are then equi joins on
-    (directory, position +- 1).
+    Computed in one pass over range-partitioned slices, so a directory holding a
+    large share of the archive is handled by many tasks and the listing is never
+    joined to itself.
     """
     files = media_files(listing).select("path", "directory", "name")
-    numbered = grouped_row_number(files, ["directory"], [F.col("name").asc()], "position")
-    prev = numbered.select("directory", (F.col("position") + 1).alias("position"),
-                           F.col("name").alias("prev_name"))
-    nxt = numbered.select("directory", (F.col("position") - 1).alias("position"),
-                          F.col("name").alias("next_name"))
-    out = numbered.join(prev, ["directory", "position"], "left").join(nxt, ["directory", "position"], "left")
+    out = grouped_neighbors(files, ["directory"], [F.col("name").asc()], "name", "position", "prev_name",
+                            "next_name")
     return out.select("path", "directory", F.col("position").cast("int"), "prev_name", "next_name")
 
 

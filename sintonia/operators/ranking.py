@@ -85,3 +85,52 @@ def grouped_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence
         joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
         .drop("_local", "_offset", "_slice", "_o_slice", *[f"_o_{c}" for c in group_cols])
     )
+
+
+def grouped_neighbors(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], value_col: str,
+                      position: str = "position", prev_name: str = "prev_value", next_name: str = "next_value",
+                      slices: int | None = None) -> DataFrame:
+    """Adds the 1-based ``position`` within each group and the ``value_col`` of the rows
+    just before and after, NULL at the ends of a group.
+
+    One pass over range-partitioned slices: positions, lag and lead are computed inside
+    each slice, and the rows at a slice's edges take their missing neighbour from a
+    per-slice table (first and last value, row count) that has one row per (group,
+    slice).  No self-join of the data is needed.
+    """
+    group_cols = list(group_cols)
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    range_keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    checkpoint_root(spark)
+    sliced = df.repartitionByRange(n, *range_keys).withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+    w = Window.partitionBy(*group_cols, "_slice").orderBy(*order)
+    whole = Window.partitionBy(*group_cols, "_slice")
+    local = (sliced.withColumn("_local", F.row_number().over(w))
+             .withColumn("_prev", F.lag(value_col).over(w))
+             .withColumn("_next", F.lead(value_col).over(w))
+             .withColumn("_n", F.count(F.lit(1)).over(whole)))
+    edges = (local.where((F.col("_local") == 1) | (F.col("_local") == F.col("_n")))
+             .groupBy(*group_cols, "_slice")
+             .agg(F.max(F.when(F.col("_local") == 1, F.col(value_col))).alias("_first"),
+                  F.max(F.when(F.col("_local") == F.col("_n"), F.col(value_col))).alias("_last"),
+                  F.max("_n").alias("_size")))
+    across = Window.partitionBy(*group_cols).orderBy("_slice")
+    edges = edges.select(
+        *[F.col(c).alias(f"_e_{c}") for c in group_cols], F.col("_slice").alias("_e_slice"),
+        F.coalesce(F.sum("_size").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(across).alias("_prev_last"),
+        F.lead("_first").over(across).alias("_next_first"),
+    )
+    cond = local["_slice"] == edges["_e_slice"]
+    for c in group_cols:
+        cond = cond & local[c].eqNullSafe(edges[f"_e_{c}"])
+    joined = local.join(edges, cond, "inner")
+    return (joined
+            .withColumn(position, (F.col("_local") + F.col("_offset")).cast("long"))
+            .withColumn(prev_name, F.when(F.col("_local") == 1, F.col("_prev_last")).otherwise(F.col("_prev")))
+            .withColumn(next_name, F.when(F.col("_local") == F.col("_n"), F.col("_next_first"))
+                        .otherwise(F.col("_next")))
+            .drop("_slice", "_local", "_prev", "_next", "_n", "_e_slice", "_offset", "_prev_last", "_next_first",
+                  *[f"_e_{c}" for c in group_cols]))

@@ -73,3 +73,15 @@ def test_numbering_is_consistent_when_range_bounds_are_sampled(spark):
     want = _single_task_numbering(df, ["g"], order)
     assert got.count() == 30000
     assert got.join(want.withColumnRenamed("rank", "want"), ["g", "k"]).where("rank != want").count() == 0
+
+
+def test_neighbors_match_lag_and_lead(spark):
+    from sintonia.operators.ranking import grouped_neighbors
+    rows = [(None if i % 17 == 0 else ("hot" if i % 3 else f"d{i % 5}"), f"n{i:04d}") for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, v string")
+    got = sorted(map(tuple, grouped_neighbors(df, ["g"], [F.col("v").asc()], "v", slices=9)
+                     .select("g", "v", "position", "prev_value", "next_value").collect()), key=repr)
+    w = Window.partitionBy("g").orderBy("v")
+    want = sorted(map(tuple, df.select("g", "v", F.row_number().over(w).cast("long"), F.lag("v").over(w),
+                                       F.lead("v").over(w)).collect()), key=repr)
+    assert got == want
