@@ -115,7 +115,9 @@ def render_feed(page_rows: DataFrame, user_clients: DataFrame, radio_news: DataF
         "user_id", "terms")
     rows = page_rows.join(stories, "news_id", "left")
     rows = join_small(rows, names, ["outlet_id"], "left", tuning)
-    rows = join_small(rows, lists, ["user_id"], "left", tuning)
+    # One list row per user and at most a page of rows per user: a plain join on
+    # user_id has no hot key, and probing the aggregated lists would compute them twice.
+    rows = rows.join(lists, "user_id", "left")
     terms = F.coalesce(F.col("terms"), F.array().cast("array<string>"))
     return rows.select(
         "user_id", F.col("rank").cast("int").alias("rank"), "news_id", "title", "outlet_name", "aired_at",

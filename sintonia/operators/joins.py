@@ -69,9 +69,14 @@ def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
 
 
 def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-               tuning: Tuning = DEFAULT) -> DataFrame:
-    """Join ``big`` to a side expected to be small: broadcast if the probe passes, else salt."""
-    if fits_broadcast(small, tuning):
+               tuning: Tuning = DEFAULT, bound: DataFrame | None = None) -> DataFrame:
+    """Join ``big`` to a side expected to be small: broadcast if the probe passes, else salt.
+
+    ``bound`` is an optional DataFrame at least as large as ``small`` (for example the
+    raw rows before ``small`` removes repeats); probing it instead of ``small`` keeps
+    the probe a bounded scan rather than a full aggregation.
+    """
+    if fits_broadcast(small if bound is None else bound, tuning):
         return big.join(F.broadcast(small), list(keys), how)
     return skew_join(big, small, keys, how, tuning)
 

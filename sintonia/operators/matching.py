@@ -126,7 +126,9 @@ def fan_out_to_users(client_rows: DataFrame, user_clients: DataFrame,
     assigned many stories), so the join checks the link table's size before
     broadcasting it and otherwise splits hot clients across tasks.
     """
-    return join_small(client_rows, user_links(user_clients), ["client_id"], "inner", tuning)
+    raw = user_clients.where(F.col("user_id").isNotNull() & F.col("client_id").isNotNull()).select(
+        "user_id", "client_id")
+    return join_small(client_rows, user_links(user_clients), ["client_id"], "inner", tuning, bound=raw)
 
 
 def entitled_news(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
