@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning
 from sintonia.operators.joins import join_small, skew_join
+from sintonia.operators.matching import keyword_hits
 
 
 def content_key(title: F.Column, body: F.Column) -> F.Column:
@@ -44,8 +45,8 @@ def outlet_daily_volume(radio_news: DataFrame, outlets: DataFrame, tuning: Tunin
 def upload_lag_by_outlet(radio_news: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per outlet: stories with both times, how many were uploaded more than
     ``late_after_hours`` after airing, and the largest lag in seconds."""
-    lag = (F.unix_micros(F.col("uploaded_at").cast("timestamp")) -
-           F.unix_micros(F.col("aired_at").cast("timestamp"))) / 1_000_000
+    # Wall-clock difference of the stored (zone-less) times, whatever the session zone.
+    lag = F.timestamp_diff("MICROSECOND", F.col("aired_at"), F.col("uploaded_at")) / 1_000_000
     timed = radio_news.where(F.col("aired_at").isNotNull() & F.col("uploaded_at").isNotNull()) \
         .select("outlet_id", lag.alias("lag_s"))
     return timed.groupBy("outlet_id").agg(
@@ -53,3 +54,37 @@ def upload_lag_by_outlet(radio_news: DataFrame, late_after_hours: int = 24) -> D
         F.sum(F.when(F.col("lag_s") > late_after_hours * 3600, 1).otherwise(0)).cast("long").alias("late"),
         F.max("lag_s").cast("double").alias("max_lag_s"),
     )
+
+
+def keyword_activity(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame,
+                     tuning: Tuning = DEFAULT) -> DataFrame:
+    """Per keyword row: stories it matched within its client's assignments and the first and
+    last airing among them, so terms that stopped matching can be retired.  Keywords
+    that never match keep zero and NULL times."""
+    hits = keyword_hits(client_news, radio_news, keywords, tuning=tuning).select("keyword_id", "news_id")
+    aired = radio_news.select(F.col("id").alias("news_id"), "aired_at")
+    per_kw = hits.join(aired, "news_id").groupBy("keyword_id").agg(
+        F.count(F.lit(1)).alias("matched_stories"), F.min("aired_at").alias("first_aired"),
+        F.max("aired_at").alias("last_aired"))
+    base = keywords.select(F.col("id").alias("keyword_id"), "client_id", "term", "is_deleted")
+    return base.join(per_kw, "keyword_id", "left").select(
+        "keyword_id", "client_id", "term", "is_deleted",
+        F.coalesce("matched_stories", F.lit(0)).cast("long").alias("matched_stories"), "first_aired", "last_aired")
+
+
+def alert_lag_by_outlet(alerts: DataFrame, radio_news: DataFrame, outlets: DataFrame,
+                        late_after_minutes: int = 60, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Per story outlet: alerts whose story and both times are known, how many were raised
+    more than ``late_after_minutes`` after the story aired, and the largest lag in seconds
+    (negative lags, alerts raised before airing, are kept as they are)."""
+    stories = radio_news.select(F.col("id").alias("news_id"), "outlet_id", "aired_at")
+    rows = alerts.where(F.col("news_id").isNotNull() & F.col("raised_at").isNotNull()).select(
+        "news_id", "raised_at").join(stories.where(F.col("aired_at").isNotNull()), "news_id")
+    lag = F.timestamp_diff("MICROSECOND", F.col("aired_at"), F.col("raised_at")) / 1_000_000
+    per = rows.select("outlet_id", lag.alias("lag_s")).groupBy("outlet_id").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.sum(F.when(F.col("lag_s") > late_after_minutes * 60, 1).otherwise(0)).cast("long").alias("late"),
+        F.max("lag_s").cast("double").alias("max_lag_s"))
+    names = outlets.select(F.col("id").alias("outlet_id"), F.col("name").alias("outlet_name"))
+    return join_small(per, names, ["outlet_id"], "left", tuning).select(
+        "outlet_id", "outlet_name", "alerts", "late", "max_lag_s")

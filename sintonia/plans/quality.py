@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sintonia.config import DEFAULT, Tuning
 from sintonia.operators import quality as q_ops
+from sintonia.plans.feed import MATCH_SQL
 from sintonia.sources.tables import Tables
 
 
@@ -25,6 +26,18 @@ def upload_lag_by_outlet(spark: SparkSession, root: str) -> DataFrame:
     return q_ops.upload_lag_by_outlet(Tables(spark, root).radio_news)
 
 
+def keyword_activity(spark: SparkSession, root: str, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Stories each keyword matched and the first and last airing among them."""
+    t = Tables(spark, root)
+    return q_ops.keyword_activity(t.client_news, t.radio_news, t.keywords, tuning)
+
+
+def alert_lag_by_outlet(spark: SparkSession, root: str, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Alerts per story outlet, how many came late after airing, and the largest lag."""
+    t = Tables(spark, root)
+    return q_ops.alert_lag_by_outlet(t.alerts, t.radio_news, t.outlets, tuning=tuning)
+
+
 REDELIVERED_STORIES_SQL = """
 WITH g AS (SELECT title, body, min(id) AS first_id, count(*) AS copies FROM radio_news
            WHERE body IS NOT NULL GROUP BY title, body HAVING count(*) > 1)
@@ -47,3 +60,22 @@ SELECT outlet_id, count(*) AS stories, CAST(sum(CASE WHEN lag_s > 86400 THEN 1 E
        CAST(max(lag_s) AS DOUBLE) AS max_lag_s
 FROM t GROUP BY outlet_id
 """
+
+KEYWORD_ACTIVITY_SQL = "WITH " + MATCH_SQL + """,
+per AS (SELECT keyword_id, count(*) AS n, min(aired_at) AS first_aired, max(aired_at) AS last_aired
+        FROM hits GROUP BY keyword_id)
+SELECT k.id AS keyword_id, k.client_id, k.term, k.is_deleted, coalesce(per.n, 0) AS matched_stories,
+       per.first_aired, per.last_aired
+FROM keywords k LEFT JOIN per ON per.keyword_id = k.id
+"""
+
+ALERT_LAG_BY_OUTLET_SQL = """
+WITH l AS (
+  SELECT r.outlet_id, epoch_us(a.raised_at) / 1000000.0 - epoch_us(r.aired_at) / 1000000.0 AS lag_s
+  FROM alerts a JOIN radio_news r ON r.id = a.news_id
+  WHERE a.raised_at IS NOT NULL AND r.aired_at IS NOT NULL),
+per AS (SELECT outlet_id, count(*) AS alerts, CAST(sum(CASE WHEN lag_s > 3600 THEN 1 ELSE 0 END) AS BIGINT) AS late,
+               CAST(max(lag_s) AS DOUBLE) AS max_lag_s FROM l GROUP BY outlet_id)
+SELECT per.outlet_id, o.name AS outlet_name, per.alerts, per.late, per.max_lag_s
+FROM per LEFT JOIN outlets o ON o.id = per.outlet_id
+"""
