@@ -162,7 +162,7 @@ def ingest_online_news(table: DataFrame, raw: DataFrame, now: datetime) -> tuple
     good = checked.where("accepted").select(
         "post_id", F.col("outlet_id_v").alias("outlet_id"), "title", "body", "link", "outlet_label",
         F.col("published_on_v").alias("published_on"),
-        F.lit(now).cast("timestamp_ntz").alias("uploaded_at"), F.col("char_count").cast("long"))
+        F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("uploaded_at"), F.col("char_count").cast("long"))
     new_rows = with_dense_ids(table, good, [F.col("post_id").asc()]).drop("post_id")
     new_table = table.unionByName(new_rows.select(*table.columns))
     quarantine = checked.where(~F.col("accepted")).select(*raw.columns, "error")
@@ -176,7 +176,7 @@ def register_fragments(table: DataFrame, requests: DataFrame, now: datetime) ->
     ``requests`` columns: request_id, news_id, slot_id, start_hour, start_minute,
     end_hour, end_minute, description, clip_url.  Returns (registered, new_table).
     """
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
     registered = requests.select(
         "request_id", "news_id", "slot_id",
         clock_time(F.col("start_hour"), F.col("start_minute")).alias("start_time"),
