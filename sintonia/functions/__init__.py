@@ -1,0 +1 @@
+"""Column expressions: keyword matching, text presentation, paths and form fields."""

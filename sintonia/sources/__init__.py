@@ -1,0 +1 @@
+"""Declared schemas, table readers and writers, and recording-archive listers."""
