@@ -52,8 +52,9 @@ def archive_facets(listing: DataFrame) -> DataFrame:
     return tv.select(F.inline(levels)).distinct()
 
 
-def archive_children(listing: DataFrame) -> DataFrame:
-    """Immediate children of every directory that holds recordings (at any depth).
+def archive_children(listing: DataFrame, directory: str | None = None) -> DataFrame:
+    """Immediate children of every directory that holds recordings (at any depth), or only
+    of ``directory`` when given.
 
     Each recording contributes its own row and one row per ancestor directory; the
     rows are then made distinct, which collapses the repeats with map-side partial
@@ -74,6 +75,13 @@ def archive_children(listing: DataFrame) -> DataFrame:
     )
     dir_rows = files.where(F.size(dirs) > 0).select(F.inline(ancestor_rows))
     file_rows = files.select("directory", F.lit("file").alias("type"), "name", "path")
+    if directory is not None:
+        wanted = directory.rstrip("/") or "/"
+        below = F.lit(True) if wanted == "/" else F.col("path").startswith(wanted + "/")
+        files = files.where(below)
+        dir_rows = files.where(F.size(dirs) > 0).select(F.inline(ancestor_rows)).where(F.col("directory") == wanted)
+        file_rows = files.where(F.col("directory") == wanted).select(
+            "directory", F.lit("file").alias("type"), "name", "path")
     return dir_rows.distinct().unionByName(file_rows)
 
 

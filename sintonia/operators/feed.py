@@ -128,11 +128,15 @@ def render_feed(page_rows: DataFrame, user_clients: DataFrame, radio_news: DataF
 
 def news_feed(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
               outlets: DataFrame, keywords: DataFrame, page: int = 1, size: int = FEED_PAGE_SIZE,
-              tuning: Tuning = DEFAULT) -> DataFrame:
-    """One page of every user's rendered feed.
+              tuning: Tuning = DEFAULT, users: DataFrame | None = None) -> DataFrame:
+    """One page of every user's rendered feed, or of the users listed in ``users`` (a
+    one-column DataFrame of user ids).
 
     Columns: user_id, rank, news_id, title, outlet_name, aired_at, aired_label, snippet.
     """
+    if users is not None:
+        wanted = users.select(F.col(users.columns[0]).alias("user_id")).where(F.col("user_id").isNotNull())
+        user_clients = user_clients.join(wanted, "user_id", "left_semi")
     rows = feed_page(user_clients, client_news, radio_news, keywords, page, size, tuning)
     return render_feed(rows, user_clients, radio_news, outlets, keywords, tuning)
 

@@ -112,3 +112,13 @@ def test_cut_failure_is_reported_not_raised(spark):
     out = clips.extract_clips(plan, tempfile.mkdtemp(prefix="run-a-"), tempfile.mkdtemp(prefix="run-o-"),
                               clips.constant_rate_cutter(1)).first()
     assert out.ok is False and "FileNotFoundError" in out.error
+
+
+def test_children_of_one_directory(spark):
+    root = tempfile.mkdtemp(prefix="run-archive-")
+    _archive_files(root)
+    listing = list_archive(spark, root)
+    one = {(r.type, r.name) for r in arc.archive_children(listing, "/2024/01/canal-1/02").collect()}
+    assert one == {("file", "a.mp4"), ("directory", "Fragmentos")}
+    top = {(r.type, r.name) for r in arc.archive_children(listing, "/").collect()}
+    assert top == {("directory", "2024"), ("directory", "emisora-uno"), ("file", "top.mp3")}

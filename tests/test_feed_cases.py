@@ -145,3 +145,11 @@ def test_fallback_paths_give_same_feed(spark, tables):
     a = sorted(map(tuple, match_ops.keyword_hits(cn, news, kw).collect()))
     b = sorted(map(tuple, match_ops.keyword_hits(cn, news, kw, tuning=tiny).collect()))
     assert a == b
+
+
+def test_feed_for_selected_users(spark, tables):
+    news, cn, kw, users = tables
+    outlets = make(spark, "outlets", [(1, "Uno", False)])
+    only = spark.createDataFrame([(2,)], "user_id long")
+    rows = feed_ops.news_feed(users, cn, news, outlets, kw, users=only).collect()
+    assert {r.user_id for r in rows} == {2}
