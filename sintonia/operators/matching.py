@@ -86,8 +86,9 @@ def keyword_hits(client_news: DataFrame, radio_news: DataFrame, keywords: DataFr
     Columns: client_id, news_id, keyword_id, term, is_deleted.
     """
     hits = _hits(client_news, radio_news, keywords, active_only, tuning, semi=False)
-    return hits.select("client_id", "news_id", "keyword_id", "term", "is_deleted").dropDuplicates(
-        ["client_id", "news_id", "keyword_id"])
+    # term and is_deleted depend on keyword_id, so a distinct over all five columns has
+    # one row per triple and plans as a hash aggregate (no sort).
+    return hits.select("client_id", "news_id", "keyword_id", "term", "is_deleted").distinct()
 
 
 def matched_assignments(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame,
