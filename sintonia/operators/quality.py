@@ -88,3 +88,18 @@ def alert_lag_by_outlet(alerts: DataFrame, radio_news: DataFrame, outlets: DataF
     names = outlets.select(F.col("id").alias("outlet_id"), F.col("name").alias("outlet_name"))
     return join_small(per, names, ["outlet_id"], "left", tuning).select(
         "outlet_id", "outlet_name", "alerts", "late", "max_lag_s")
+
+
+def alert_first_lag(alerts: DataFrame, radio_news: DataFrame) -> DataFrame:
+    """Per story with at least one timed alert: the first alert (earliest ``raised_at``,
+    lowest id on ties), its keyword, and the seconds from airing to it (NULL when the
+    story's airing time is unknown).  The first alert is a min over a struct, a partial
+    aggregate, so a story alerted thousands of times is not a hot task."""
+    first = alerts.where(F.col("news_id").isNotNull() & F.col("raised_at").isNotNull()).groupBy("news_id").agg(
+        F.min(F.struct("raised_at", "id", "keyword")).alias("f"), F.count(F.lit(1)).alias("alerts"))
+    stories = radio_news.select(F.col("id").alias("news_id"), "outlet_id", "aired_at")
+    rows = first.join(stories, "news_id")
+    return rows.select(
+        "news_id", "outlet_id", "aired_at", F.col("f.raised_at").alias("first_raised_at"),
+        F.col("f.id").alias("first_alert_id"), F.col("f.keyword").alias("keyword"), "alerts",
+        (F.timestamp_diff("MICROSECOND", F.col("aired_at"), F.col("f.raised_at")) / 1_000_000).alias("lag_s"))

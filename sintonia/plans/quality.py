@@ -38,6 +38,12 @@ def alert_lag_by_outlet(spark: SparkSession, root: str, tuning: Tuning = DEFAULT
     return q_ops.alert_lag_by_outlet(t.alerts, t.radio_news, t.outlets, tuning=tuning)
 
 
+def alert_first_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per alerted story, the first alert, its keyword and the lag from airing to it."""
+    t = Tables(spark, root)
+    return q_ops.alert_first_lag(t.alerts, t.radio_news)
+
+
 REDELIVERED_STORIES_SQL = """
 WITH g AS (SELECT title, body, min(id) AS first_id, count(*) AS copies FROM radio_news
            WHERE body IS NOT NULL GROUP BY title, body HAVING count(*) > 1)
@@ -79,3 +85,13 @@ per AS (SELECT outlet_id, count(*) AS alerts, CAST(sum(CASE WHEN lag_s > 3600 TH
 SELECT per.outlet_id, o.name AS outlet_name, per.alerts, per.late, per.max_lag_s
 FROM per LEFT JOIN outlets o ON o.id = per.outlet_id
 """
+
+ALERT_FIRST_LAG_SQL = """
+WITH f AS (
+  SELECT news_id, id, keyword, raised_at, count(*) OVER (PARTITION BY news_id) AS alerts
+  FROM alerts WHERE news_id IS NOT NULL AND raised_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY news_id ORDER BY raised_at, id) = 1)
+SELECT f.news_id, r.outlet_id, r.aired_at, f.raised_at AS first_raised_at, f.id AS first_alert_id, f.keyword,
+       f.alerts, epoch_us(f.raised_at) / 1000000.0 - epoch_us(r.aired_at) / 1000000.0 AS lag_s
+FROM f JOIN radio_news r ON r.id = f.news_id
+"""
