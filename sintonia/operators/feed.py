@@ -35,10 +35,12 @@ def feed_users(user_clients: DataFrame) -> DataFrame:
 
 
 def feed_totals(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
-                keywords: DataFrame, size: int = FEED_PAGE_SIZE, tuning: Tuning = DEFAULT) -> DataFrame:
+                keywords: DataFrame, size: int = FEED_PAGE_SIZE, tuning: Tuning = DEFAULT,
+                pairs: DataFrame | None = None) -> DataFrame:
     """Per user: ``total`` matched (client, story) routes, ``distinct_total`` matched stories and
-    ``pages`` = ceil(total / size); zeros for users with nothing matched."""
-    routes = user_matches(user_clients, client_news, radio_news, keywords, tuning=tuning)
+    ``pages`` = ceil(total / size); zeros for users with nothing matched.  ``pairs``: an
+    optional precomputed ``matched_pairs`` table."""
+    routes = user_matches(user_clients, client_news, radio_news, keywords, tuning=tuning, pairs=pairs)
     per_story = routes.groupBy("user_id", "news_id").agg(F.count(F.lit(1)).alias("routes"))
     per_user = per_story.groupBy("user_id").agg(
         F.sum("routes").alias("total"), F.count(F.lit(1)).alias("distinct_total"))
@@ -54,7 +56,7 @@ def feed_totals(user_clients: DataFrame, client_news: DataFrame, radio_news: Dat
 
 def feed_page(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
               keywords: DataFrame, page: int = 1, size: int = FEED_PAGE_SIZE,
-              tuning: Tuning = DEFAULT) -> DataFrame:
+              tuning: Tuning = DEFAULT, pairs: DataFrame | None = None) -> DataFrame:
     """Ranks ``(page-1)*size+1 .. page*size`` of every user's feed.
 
     Columns: user_id, rank, news_id, aired_at.  The per-user limit is applied before
@@ -62,20 +64,21 @@ def feed_page(user_clients: DataFrame, client_news: DataFrame, radio_news: DataF
     a bounded number of rows.
     """
     check_page(page)
-    matches = distinct_matches(user_clients, client_news, radio_news, keywords, tuning=tuning)
+    matches = distinct_matches(user_clients, client_news, radio_news, keywords, tuning=tuning, pairs=pairs)
     lo, hi = (page - 1) * size + 1, page * size
     return top_ranks(matches, ["user_id"], feed_order(), lo, hi).select(
         "user_id", "rank", "news_id", "aired_at")
 
 
 def ranked_feed(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
-                keywords: DataFrame, size: int = FEED_PAGE_SIZE, tuning: Tuning = DEFAULT) -> DataFrame:
+                keywords: DataFrame, size: int = FEED_PAGE_SIZE, tuning: Tuning = DEFAULT,
+                pairs: DataFrame | None = None) -> DataFrame:
     """Every user's whole ranked feed: user_id, news_id, rank, page.
 
     Ranks are computed with range-partitioned slices, so a user whose feed holds a
     large share of all matches is numbered by many tasks.
     """
-    matches = distinct_matches(user_clients, client_news, radio_news, keywords, tuning=tuning)
+    matches = distinct_matches(user_clients, client_news, radio_news, keywords, tuning=tuning, pairs=pairs)
     ranked = grouped_row_number(matches, ["user_id"], feed_order(), "rank")
     return ranked.select(
         "user_id", "news_id", F.col("rank").cast("int").alias("rank"),
@@ -128,7 +131,8 @@ def render_feed(page_rows: DataFrame, user_clients: DataFrame, radio_news: DataF
 
 def news_feed(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
               outlets: DataFrame, keywords: DataFrame, page: int = 1, size: int = FEED_PAGE_SIZE,
-              tuning: Tuning = DEFAULT, users: DataFrame | None = None) -> DataFrame:
+              tuning: Tuning = DEFAULT, users: DataFrame | None = None,
+              pairs: DataFrame | None = None) -> DataFrame:
     """One page of every user's rendered feed, or of the users listed in ``users`` (a
     one-column DataFrame of user ids).
 
@@ -137,7 +141,7 @@ def news_feed(user_clients: DataFrame, client_news: DataFrame, radio_news: DataF
     if users is not None:
         wanted = users.select(F.col(users.columns[0]).alias("user_id")).where(F.col("user_id").isNotNull())
         user_clients = user_clients.join(wanted, "user_id", "left_semi")
-    rows = feed_page(user_clients, client_news, radio_news, keywords, page, size, tuning)
+    rows = feed_page(user_clients, client_news, radio_news, keywords, page, size, tuning, pairs)
     return render_feed(rows, user_clients, radio_news, outlets, keywords, tuning)
 
 

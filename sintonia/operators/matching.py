@@ -145,17 +145,22 @@ def entitled_news(user_clients: DataFrame, client_news: DataFrame, radio_news: D
 
 def user_matches(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
                  keywords: DataFrame, active_only: bool = False,
-                 tuning: Tuning = DEFAULT) -> DataFrame:
-    """Matched (user_id, client_id, news_id) routes, distinct, with aired_at and outlet_id."""
-    pairs = matched_pairs(client_news, radio_news, keywords, active_only, tuning)
+                 tuning: Tuning = DEFAULT, pairs: DataFrame | None = None) -> DataFrame:
+    """Matched (user_id, client_id, news_id) routes, distinct, with aired_at and outlet_id.
+
+    ``pairs`` takes a precomputed :func:`matched_pairs` table (for example one written
+    once and shared by several feed jobs) instead of matching again.
+    """
+    if pairs is None:
+        pairs = matched_pairs(client_news, radio_news, keywords, active_only, tuning)
     return fan_out_to_users(pairs, user_clients, tuning).select(
         "user_id", "client_id", "news_id", "aired_at", "outlet_id")
 
 
 def distinct_matches(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
                      keywords: DataFrame, active_only: bool = False,
-                     tuning: Tuning = DEFAULT) -> DataFrame:
+                     tuning: Tuning = DEFAULT, pairs: DataFrame | None = None) -> DataFrame:
     """One row per user and matched story, however many clients or keywords lead to it.
     Columns: user_id, news_id, aired_at."""
-    routes = user_matches(user_clients, client_news, radio_news, keywords, active_only, tuning)
+    routes = user_matches(user_clients, client_news, radio_news, keywords, active_only, tuning, pairs)
     return routes.select("user_id", "news_id", "aired_at").dropDuplicates(["user_id", "news_id"])

@@ -153,3 +153,14 @@ def test_feed_for_selected_users(spark, tables):
     only = spark.createDataFrame([(2,)], "user_id long")
     rows = feed_ops.news_feed(users, cn, news, outlets, kw, users=only).collect()
     assert {r.user_id for r in rows} == {2}
+
+
+def test_shared_matched_pairs_give_the_same_feed(spark, tables):
+    news, cn, kw, users = tables
+    shared = match_ops.matched_pairs(cn, news, kw).checkpoint()
+    a = sorted(map(tuple, feed_ops.feed_totals(users, cn, news, kw).collect()))
+    b = sorted(map(tuple, feed_ops.feed_totals(users, cn, news, kw, pairs=shared).collect()))
+    assert a == b
+    a = sorted(map(tuple, feed_ops.ranked_feed(users, cn, news, kw).collect()))
+    b = sorted(map(tuple, feed_ops.ranked_feed(users, cn, news, kw, pairs=shared).collect()))
+    assert a == b
