@@ -79,14 +79,3 @@ def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str =
     if fits_broadcast(small if bound is None else bound, tuning):
         return big.join(F.broadcast(small), list(keys), how)
     return skew_join(big, small, keys, how, tuning)
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   how: str = "inner") -> DataFrame:
-    """Equi join where NULL keys match each other, keeping one copy of the key columns."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") if k in keys else F.col(k) for k in right.columns])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
