@@ -85,3 +85,17 @@ def test_neighbors_match_lag_and_lead(spark):
     want = sorted(map(tuple, df.select("g", "v", F.row_number().over(w).cast("long"), F.lag("v").over(w),
                                        F.lead("v").over(w)).collect()), key=repr)
     assert got == want
+
+
+def test_empty_inputs(spark):
+    from sintonia.operators.ranking import grouped_neighbors
+    from sintonia.operators import alerts as alert_ops
+    from sintonia.sources.schemas import SCHEMAS
+    empty = spark.createDataFrame([], "g long, v string")
+    assert grouped_row_number(empty, ["g"], [F.col("v").asc()]).count() == 0
+    assert grouped_neighbors(empty, ["g"], [F.col("v").asc()], "v").count() == 0
+    table = spark.createDataFrame([], "id long, term string, is_deleted boolean")
+    rows = spark.createDataFrame([("x", 1)], "term string, seq long")
+    assert [tuple(r) for r in append_rows(table, rows, [F.col("seq")]).collect()] == [(1, "x", False)]
+    none = {name: spark.createDataFrame([], SCHEMAS[name]) for name in ("alerts", "radio_news", "outlets")}
+    assert alert_ops.alert_digest_all_pages(none["alerts"], none["radio_news"], none["outlets"]).count() == 0
