@@ -25,3 +25,26 @@ class Tuning:
 
 
 DEFAULT = Tuning()
+
+# Spark configuration keys that override the default tuning, e.g.
+# ``--conf spark.sintonia.hotKeyRows=5000000`` on spark-submit.
+CONF_KEYS = {
+    "broadcast_max_rows": "spark.sintonia.broadcastMaxRows",
+    "broadcast_max_bytes": "spark.sintonia.broadcastMaxBytes",
+    "hot_key_rows": "spark.sintonia.hotKeyRows",
+    "salt_buckets": "spark.sintonia.saltBuckets",
+    "highlight_chunk_terms": "spark.sintonia.highlightChunkTerms",
+}
+
+
+def effective(tuning: Tuning, spark) -> Tuning:
+    """``tuning`` itself when it was chosen explicitly; otherwise the defaults with any
+    ``spark.sintonia.*`` overrides found in the session's configuration."""
+    if tuning is not DEFAULT:
+        return tuning
+    values = {}
+    for field, key in CONF_KEYS.items():
+        raw = spark.conf.get(key, None)
+        if raw is not None:
+            values[field] = int(raw)
+    return Tuning(**values) if values else tuning

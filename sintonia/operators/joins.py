@@ -21,11 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sintonia.config import DEFAULT, Tuning
+from sintonia.config import DEFAULT, Tuning, effective
 
 
 def fits_broadcast(df: DataFrame, tuning: Tuning = DEFAULT) -> bool:
     """True when ``df`` has at most ``broadcast_max_rows`` rows and ``broadcast_max_bytes``."""
+    tuning = effective(tuning, df.sparkSession)
     probe = df.limit(tuning.broadcast_max_rows + 1).agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("b"),
@@ -35,6 +36,7 @@ def fits_broadcast(df: DataFrame, tuning: Tuning = DEFAULT) -> bool:
 
 def hot_keys(df: DataFrame, keys: Sequence[str], tuning: Tuning = DEFAULT) -> DataFrame:
     """Keys of ``df`` holding more than ``hot_key_rows`` rows (partial aggregation first)."""
+    tuning = effective(tuning, df.sparkSession)
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
@@ -54,6 +56,7 @@ def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     ``salt_cols`` are the ``big`` columns hashed into the salt; by default all of them.
     """
     keys = list(keys)
+    tuning = effective(tuning, big.sparkSession)
     hot = F.broadcast(hot_keys(big, keys, tuning))
     salt_src = [F.col(c) for c in (salt_cols or big.columns)]
     big_s = (

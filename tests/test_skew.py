@@ -48,3 +48,18 @@ def test_salted_matching_equals_broadcast_matching(spark):
     a = sorted(map(tuple, feed_ops.feed_totals(users, cn, news, kw).collect()))
     b = sorted(map(tuple, feed_ops.feed_totals(users, cn, news, kw, tuning=salted).collect()))
     assert a == b
+
+
+def test_tuning_overrides_from_the_session(spark):
+    from sintonia.config import DEFAULT, effective
+    from sintonia.operators.joins import fits_broadcast
+    small = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    assert fits_broadcast(small)
+    spark.conf.set("spark.sintonia.broadcastMaxRows", "2")
+    try:
+        assert effective(DEFAULT, spark).broadcast_max_rows == 2
+        assert not fits_broadcast(small)
+        assert fits_broadcast(small, Tuning(broadcast_max_rows=5))
+    finally:
+        spark.conf.unset("spark.sintonia.broadcastMaxRows")
+    assert fits_broadcast(small)
