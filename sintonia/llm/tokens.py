@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
@@ -52,7 +53,9 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
 
 def encode(encoding: tiktoken.Encoding, text: str | None, size: int = PIECE) -> list[int]:
     """Token ids of a whole text; none for NULL or an empty one."""
-    return [i for piece in pieces(text or "", size) for i in encoding.encode_ordinary(piece)]
+    if len(text or "") <= size:
+        return encoding.encode_ordinary(text or "")
+    return [i for piece in pieces(text, size) for i in encoding.encode_ordinary(piece)]
 
 
 def encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
@@ -64,7 +67,10 @@ def encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
 
     def ids(texts: pa.Array) -> pa.Array:
         encoding = codec(ranks.value, pattern)
-        return pa.array([encode(encoding, t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        # Lists of Python integers take nine times the memory of their values: one at a time.
+        found = [np.array(encode(encoding, t.as_py()), np.int32) for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
     return F.arrow_udf(ids, "array<int>")
 
@@ -78,7 +84,9 @@ def decoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
 
     def raw(ids: pa.Array) -> pa.Array:
         encoding = codec(ranks.value, pattern)
-        return pa.array([None if x is None else encoding.decode_bytes(x) for x in ids.to_pylist()], pa.binary())
+        values, ends, there = ids.values.to_numpy(), ids.offsets.to_numpy(), ids.is_valid().to_pylist()
+        return pa.array([encoding.decode_bytes(values[a:b].tolist()) if known else None
+                         for a, b, known in zip(ends, ends[1:], there)], pa.binary())
 
     return F.arrow_udf(raw, "binary")
 
