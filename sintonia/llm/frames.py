@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +20,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """``df`` less the columns that an operator is about to add under these names."""
-    return df.drop(*names)
-
-
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so that lost executors cost no recomputation
     and several readers see the same rows."""
@@ -41,3 +34,8 @@ def text_or_empty(name: str) -> Column:
 def share_of_a_task(df: DataFrame, rows: int) -> int:
     """The rows of one evenly filled shuffle partition, at least 1."""
     return max(1, rows // int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def dealt(df: DataFrame, key: str) -> DataFrame:
+    """``df`` over all shuffle partitions: for few narrow rows that are about to become many."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

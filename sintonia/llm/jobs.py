@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sintonia.llm import exact, language, mixing, simhash, tokens
+from sintonia.llm import exact, language, licences, lines, mixing, neighbours, shards, simhash, tokens
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -53,3 +53,24 @@ def digests(docs: DataFrame, ranks: str) -> DataFrame:
     ids = docs.select("doc_id", tokens.encoder(spark, ranks)(F.col("text")).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), tokens.ids_digest(F.col("ids")).alias("ids_sha256"),
                       F.sha2(tokens.decoder(spark, ranks)(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of a document that repeats an earlier line of any document."""
+    return lines.repeated_lines(documents(spark, root))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document."""
+    return shards.assign(documents(spark, root)).drop("hash")
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The known licences that documents are or carry."""
+    return licences.scan(documents(spark, root))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)

@@ -26,6 +26,7 @@ BUCKETS = 1 << 14
 WIDTH = 16
 GRAMS = (1, 2, 3)
 PIECE = 200
+SLICES = 64
 #: A text is never rejected with a higher score than this.
 SURE = 0.5
 
@@ -148,8 +149,11 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_c
     ids = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull()
                      & ~held_out(id_col)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     order = [F.xxhash64("id"), F.col("id")]
-    ranked = ids.withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
-    chosen = ranked.where(F.col("turn") <= PER_LANGUAGE).orderBy("turn", *order).limit(LARGEST_SAMPLE)
+    # First within slices of a language, so that a frequent one doesn't meet whole in one task.
+    for group in (["label", F.pmod(F.xxhash64("id"), F.lit(SLICES))], ["label"]):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        ids = ids.withColumn("turn", turn).where(F.col("turn") <= PER_LANGUAGE)
+    chosen = ids.orderBy("turn", *order).limit(LARGEST_SAMPLE)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = texts.join(F.broadcast(chosen.distinct()), "id").where(F.col("text").isNotNull()).toArrow()
     rows = rows.sort_by([("id", "ascending"), ("label", "ascending"), ("text", "ascending")]).slice(0, LARGEST_SAMPLE)

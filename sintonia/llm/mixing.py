@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sintonia.llm.frames import WORD, free_name, saved
+from sintonia.operators.joins import join_small
 
 MOST_COPIES = 3
 BLOCK = 4_000
@@ -116,7 +117,7 @@ def draw(units: DataFrame, block: int = BLOCK) -> DataFrame:
     rest, done, turn = units.select("part", "unit", "size", "p"), None, 0
     while turn == 0 or not rest.isEmpty():
         counts = rest.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-        dealt = rest.join(counts, "part").withColumn("order", F.xxhash64("unit", F.lit(turn)))
+        dealt = join_small(rest, counts, ["part"]).withColumn("order", F.xxhash64("unit", F.lit(turn)))
         dealt = dealt.select("part", "unit", "size", "p", "order", (F.col("blocks") == 1).alias("last"),
                              F.pmod(F.xxhash64("order"), F.col("blocks")).alias("block"))
         result = saved(dealt.groupBy("part", "block", "last").applyInArrow(

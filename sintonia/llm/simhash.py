@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sintonia.llm.frames import saved
+from sintonia.llm.frames import dealt, saved
 from sintonia.llm.graph import components
 
 SHINGLE = 3
@@ -71,7 +71,7 @@ def _with_possible_partner(prints: DataFrame) -> DataFrame:
     """Fingerprints that agree with another one in a half, up to one bit of it."""
     halves = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("f").bitwiseAND(0xFFFFFFFF).alias("half")),
                                F.struct(F.lit(1).alias("side"), F.shiftrightunsigned("f", 32).alias("half"))))
-    halved = prints.select("f", halves.alias("h")).select("f", "h.*")
+    halved = dealt(prints, "f").select("f", halves.alias("h")).select("f", "h.*")
     # One differing bit makes one of the two odd: only that one needs to try all flips.
     one_off = F.transform(_flips([1 << k for k in range(32)]), lambda b: F.col("half").bitwiseXOR(b))
     tried = F.when(F.bit_count("half") % 2 == 1, F.concat(F.array("half"), one_off)).otherwise(F.array("half"))
@@ -85,7 +85,7 @@ def _with_possible_partner(prints: DataFrame) -> DataFrame:
 def links(prints: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the distinct fingerprints in column ``f`` that connect all
     those which differ in at most three bits, and no others."""
-    near = saved(_with_possible_partner(prints))
+    near = dealt(saved(_with_possible_partner(prints)), "f")
     one = [0] + [1 << k for k in range(64)]
     two = [1 << i | 1 << j for half in (0, 32) for i in range(half, half + 32) for j in range(i)  if j >= half]
     flip = lambda bits: F.transform(_flips(bits), lambda b: F.col("f").bitwiseXOR(b))
