@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sintonia.llm import exact, language, licences, lines, mixing, neighbours, shards, simhash, tokens
+from sintonia.llm import (
+    exact, language, licences, lines, mixing, neighbours, passages, shards, simhash, tokens,
+)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -74,3 +76,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of a document that repeats an earlier one of any document."""
+    return passages.repeated_passages(documents(spark, root))
