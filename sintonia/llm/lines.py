@@ -15,7 +15,7 @@ neighbours, and they only need deletions within that segment.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sintonia.llm.frames import dealt, saved, text_or_empty
@@ -25,37 +25,37 @@ from sintonia.operators.joins import join_small
 SHORTEST = 12
 
 
-def segments(line: Column) -> Column:
-    """For each segment, ``rest``, a hash of the line without it, and ``middle``, the segment.
+def segments(lines: DataFrame) -> DataFrame:
+    """``lines`` with a row for each segment of ``line``: ``rest``, a hash of the line without
+    it, and ``middle``, the segment.
 
     A line of n characters is cut as one of n and as one of n - 1, since a neighbour may be one
     character shorter: the cuts then fall alike in both. Longer lines have more segments.
     """
-    n = F.length(line)
-
-    def cut(size: Column) -> Column:
-        count = F.greatest(F.lit(4), F.ceil(F.sqrt(size.cast("double")) / 4)).cast("int")
-        at = lambda k: F.floor(size.cast("long") * k / count).cast("int")
-        tail = lambda k: size - at(k + 1)
-        return F.transform(F.sequence(F.lit(0), count - 1), lambda k: F.struct(
-            F.xxhash64(size, k, F.substring(line, F.lit(1), at(k)), F.substring(line, n - tail(k) + 1, tail(k))).alias("rest"),
-            F.substring(line, at(k) + 1, n - tail(k) - at(k)).alias("middle")))
-
-    return F.concat(cut(n), cut(n - 1))
+    cut = (lines.withColumn("n", F.length("line"))
+           .withColumn("size", F.explode(F.array("n", F.col("n") - 1)))
+           .withColumn("count", F.greatest(F.lit(4), F.ceil(F.sqrt(F.col("size").cast("double")) / 4)).cast("int"))
+           .withColumn("k", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+           .withColumn("start", F.floor(F.col("size").cast("long") * F.col("k") / F.col("count")).cast("int"))
+           .withColumn("stop", F.floor(F.col("size").cast("long") * (F.col("k") + 1) / F.col("count")).cast("int")
+                       + F.col("n") - F.col("size")))
+    rest = F.xxhash64("size", "k", F.substring("line", F.lit(1), F.col("start")),
+                      F.substring(F.col("line"), F.col("stop") + 1, F.col("n") - F.col("stop")))
+    middle = F.substring(F.col("line"), F.col("start") + 1, F.col("stop") - F.col("start"))
+    return cut.withColumn("rest", rest).withColumn("middle", middle).drop("n", "size", "count", "k", "start", "stop")
 
 
 def _near(lines: DataFrame) -> DataFrame:
     """``line_id`` and ``near``, the place of the earliest line within one edit of it, if that
     is earlier than the line's own."""
-    rests = lines.select("short_id", F.explode(F.transform(segments(F.col("line")), lambda s: s["rest"])).alias("rest"))
+    rests = segments(lines.select("short_id", "line")).select("short_id", "rest")
     shared = saved(rests.groupBy("rest").agg(F.min("short_id").alias("low"), F.max("short_id").alias("high"))
                    .where("low != high").select("rest"))
     close = saved(rests.join(shared, "rest", "left_semi").select("short_id").distinct())
     texts = saved(join_small(lines, close, ["short_id"], "left_semi").groupBy("line_id", "line")
                   .agg(F.min("place").alias("place")))
 
-    cut = dealt(texts, "line_id").select("line_id", "place", F.inline(segments(F.col("line"))))
-    cut = cut.join(shared, "rest", "left_semi")
+    cut = segments(dealt(texts, "line_id")).drop("line").join(shared, "rest", "left_semi")
     without = F.transform(F.sequence(F.lit(0), F.length("middle")), lambda i: F.struct(
         F.when(i == 0, F.col("middle")).otherwise(F.concat(
             F.substring("middle", F.lit(1), i - 1), F.substring(F.col("middle"), i + 1, F.length("middle")))).alias("left"),
