@@ -45,8 +45,14 @@ def _shingles(hashes: np.ndarray) -> np.ndarray:
 
 
 def _bands(shingles: np.ndarray) -> list[int]:
-    least = np.array([(shingles * f).min() for f in _FACTORS]).reshape(BANDS, ROWS)
-    return [xxhash.xxh64_intdigest(row.tobytes(), k) - 2**63 for k, row in enumerate(least)]
+    least = np.full(len(_FACTORS), 2**64 - 1, np.uint64)
+    for start in range(0, len(shingles), 4096):
+        least = np.minimum(least, (_FACTORS[:, None] * shingles[start:start + 4096]).min(axis=1))
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for row in least.reshape(BANDS, ROWS).T:
+        keys = (keys ^ row) * _MIX
+        keys ^= keys >> np.uint64(31)
+    return keys.view(np.int64).tolist()
 
 
 def _cuts(hashes: np.ndarray) -> np.ndarray:
@@ -90,10 +96,22 @@ def units(text: str | None, shingles: bool = False) -> list[tuple]:
 _UNITS = "array<struct<start:int,words:int,unit:binary,keys:array<long>>>"
 
 
+def _lists(lists: list[list], kind: pa.DataType) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, lists)], dtype=np.int64).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array([x for one in lists for x in one], kind))
+
+
 def _column(shingles: bool):
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32()), ("unit", pa.binary()), ("keys", pa.list_(pa.int64()))]))
-    names = ("start", "words", "unit", "keys")
-    return F.arrow_udf(lambda texts: pa.array([[dict(zip(names, u)) for u in units(t.as_py(), shingles)] for t in texts], kind), _UNITS)
+    """A column function from text to its :func:`units`."""
+    def column(texts: pa.Array) -> pa.Array:
+        found = [units(t.as_py(), shingles) for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64).astype(np.int32)
+        start, words, unit, keys = zip(*(u for one in found for u in one)) if ends[-1] else ((), (), (), ())
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
+            [pa.array(start, pa.int32()), pa.array(words, pa.int32()), pa.array(unit, pa.binary()), _lists(keys, pa.int64())],
+            ["start", "words", "unit", "keys"]))
+
+    return F.arrow_udf(column, _UNITS)
 
 
 def _similar(group: pa.Table) -> pa.Table:
@@ -103,8 +121,11 @@ def _similar(group: pa.Table) -> pa.Table:
     one is similar, which is the first one for true copies.
     """
     clusters, links = [], []
-    for unit, keys in sorted(zip(group["unit"].to_pylist(), group["keys"].to_pylist())):
-        own, joined, rest = set(keys), [(unit, set(keys))], []
+    lists = group["keys"].combine_chunks()
+    values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    sets = [set(values[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+    for unit, own in sorted(zip(group["unit"].to_pylist(), sets), key=lambda x: x[0]):
+        joined, rest = [(unit, own)], []
         for cluster in clusters:
             near = next((u for u, s in cluster if len(own & s) >= SIMILAR * len(own | s)), None)
             if near is None:
@@ -134,6 +155,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = (bands.groupBy("band").agg(F.min("unit").alias("low"), F.max("unit").alias("high"))
               .where("low != high").select("band"))
     met = saved(bands.join(shared, "band", "left_semi").groupBy("band", "unit").agg(F.min("doc").alias("doc")))
+    # True copies agree in most bands: of bands with the same paragraphs, one is enough.
+    alike = met.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("unit")).alias("x"),
+                                    F.bit_xor(F.xxhash64("unit", F.lit(1))).alias("y"))
+    met = saved(met.join(alike.groupBy("n", "x", "y").agg(F.min("band").alias("band")), "band", "left_semi"))
     sources = saved(met.where("doc is not null").select(F.col("doc").alias("id")).distinct())
     texts = join_small(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), sources, ["id"], "left_semi")
     shingles = texts.select(F.inline(_column(True)(F.col("text")))).select("unit", "keys").dropDuplicates(["unit"])
