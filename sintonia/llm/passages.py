@@ -35,11 +35,10 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _shingles(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each run of five words; one for all words if there are fewer."""
-    size = min(SHINGLE, len(hashes))
-    out = np.zeros(len(hashes) - size + 1, np.uint64)
-    for k in range(size):
-        out = (out ^ hashes[k:len(hashes) - size + 1 + k]) * _MIX
+    """A hash for each run of five words."""
+    out = np.zeros(len(hashes) - SHINGLE + 1, np.uint64)
+    for k in range(SHINGLE):
+        out = (out ^ hashes[k:len(out) + k]) * _MIX
         out ^= out >> np.uint64(31)
     return out
 
@@ -70,26 +69,21 @@ def units(text: str | None, shingles: bool = False) -> list[tuple]:
     """The parts of a text that are compared: first word, number of words, 128-bit hash of the
     words, and band keys. Stretches have no keys. ``shingles`` adds paragraphs' shingles, and
     leaves out stretches."""
-    found, at = [], 0
-    everything = []
-    for line in (text or "").encode().split(b"\n"):
-        words = line.split()
-        if not words:
-            continue
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    lines = [line.split() for line in (text or "").encode().split(b"\n")]
+    count = sum(map(len, lines))
+    if count < STRETCH:
+        return []
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for line in lines for w in line), np.uint64, count)
+    runs, found, at = _shingles(hashes), [], 0
+    for words in lines:
         if len(words) >= SHORTEST:
-            own = _shingles(hashes)
-            unit = xxhash.xxh128_digest(b" ".join(words))
-            found.append((at, len(words), unit, np.unique(own).view(np.int64).tolist()) if shingles
-                         else (at, len(words), unit, _bands(own)))
-        everything.append(hashes)
+            own = runs[at:at + len(words) - SHINGLE + 1]
+            found.append((at, len(words), xxhash.xxh128_digest(b" ".join(words)),
+                          np.unique(own).view(np.int64).tolist() if shingles else _bands(own)))
         at += len(words)
-    if everything and not shingles:
-        hashes = np.concatenate(everything)
-        cuts = _cuts(hashes)
-        for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
-            if b - a >= STRETCH:
-                found.append((a, b - a, xxhash.xxh128_digest(hashes[a:b].tobytes()), []))
+    if not shingles:
+        cuts, raw = _cuts(hashes).tolist(), hashes.tobytes()
+        found += [(a, b - a, xxhash.xxh128_digest(raw[8 * a:8 * b]), []) for a, b in zip(cuts, cuts[1:]) if b - a >= STRETCH]
     return found
 
 
