@@ -1,7 +1,7 @@
 """Join helpers that check sizes before broadcasting and split hot keys.
 
-* :func:`fits_broadcast` probes a side with a bounded job: at most
-  ``max_rows + 1`` rows are read, so a large side costs no more than a small one.
+* :func:`fits_broadcast` counts a side's rows and bytes where they are read, and
+  shuffles only the counts.
 * :func:`join_small` broadcasts a side only when the probe passes, else it falls
   back to :func:`skew_join`.
 * :func:`skew_join` finds the keys of the large side that hold more than
@@ -18,19 +18,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning, effective
 
 
+def _width(df: DataFrame) -> Column:
+    """Bytes of a row: the length of strings and binaries, 8 for plain values, JSON for nested ones."""
+    total = F.lit(0).cast("long")
+    for name, kind in df.dtypes:
+        c = df[name]
+        if kind in ("string", "binary"):
+            total = total + F.coalesce(F.octet_length(c), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            total = total + F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0))
+        else:
+            total = total + 8
+    return total
+
+
 def fits_broadcast(df: DataFrame, tuning: Tuning = DEFAULT) -> bool:
-    """True when ``df`` has at most ``broadcast_max_rows`` rows and ``broadcast_max_bytes``."""
+    """True when ``df`` has at most ``broadcast_max_rows`` rows and ``broadcast_max_bytes``.
+
+    Every task counts the rows and bytes that it reads, and only these two numbers are
+    shuffled, one row for each task.
+    """
     tuning = effective(tuning, df.sparkSession)
-    probe = df.limit(tuning.broadcast_max_rows + 1).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0)).alias("b"),
-    ).first()
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_width(df)), F.lit(0)).alias("b")).first()
     return probe["n"] <= tuning.broadcast_max_rows and probe["b"] <= tuning.broadcast_max_bytes
 
 
