@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning
 from sintonia.functions.matching import prepared_terms, story_matches
-from sintonia.operators.joins import fits_broadcast, join_small, skew_join
+from sintonia.operators.joins import fits_broadcast, skew_join
 from sintonia.operators.partitioning import spread
+from sintonia.session import checkpoint_root
 
 
 def _match() -> Column:
@@ -129,7 +130,13 @@ def fan_out_to_users(client_rows: DataFrame, user_clients: DataFrame,
     """
     raw = user_clients.where(F.col("user_id").isNotNull() & F.col("client_id").isNotNull()).select(
         "user_id", "client_id")
-    return join_small(client_rows, user_links(user_clients), ["client_id"], "inner", tuning, bound=raw)
+    links = user_links(user_clients)
+    if fits_broadcast(raw, tuning):
+        return client_rows.join(F.broadcast(links), "client_id")
+    # The salted join reads its large side twice, to find hot clients and to join. The rows are
+    # narrow, but a whole keyword match can stand behind them: it runs once, into a checkpoint.
+    checkpoint_root(client_rows.sparkSession)
+    return skew_join(client_rows.checkpoint(), links, ["client_id"], "inner", tuning)
 
 
 def entitled_news(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
