@@ -3,7 +3,7 @@
 Jobs that write (snapshots, exports, maintained tables, streaming state) write
 under the folder the session names in ``spark.checkpoint.dir`` unless the caller
 passes an explicit location.  On a cluster that setting must name a shared folder;
-only when it is unset, as in a local session, a temporary folder is created and
+only in a local session may it be unset: a temporary folder is then created and
 registered as the checkpoint folder.
 """
 
@@ -17,10 +17,13 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only when none is set."""
+    """The session's checkpoint folder; a local session without one gets a temporary folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     local = tempfile.mkdtemp(prefix="sintonia-checkpoints-")
     warnings.warn(f"spark.checkpoint.dir is unset; using the local folder {local}. "
                   "Set it to a shared folder on a cluster.", stacklevel=2)

@@ -40,8 +40,8 @@ def write_snapshot(df: DataFrame, name: str, path: str) -> DataFrame:
     keyed = df.withColumn(SNAPSHOT_DATE_COLUMN, F.to_date(F.col(date_col)))
     keyed = keyed.repartitionByRange(F.col(SNAPSHOT_DATE_COLUMN), F.col(df.columns[0]))
     keyed.write.mode("errorifexists").partitionBy(SNAPSHOT_DATE_COLUMN).parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    return back.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+    back = df.sparkSession.read.schema(SCHEMAS[name]).parquet(path)
+    return back.select(*SCHEMAS[name].names)
 
 
 def to_json_rows(df: DataFrame, keep: list[str]) -> DataFrame:
