@@ -146,7 +146,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     parts = spark.read.parquet(path)
 
     bands = parts.where(F.size("keys") > 0).select("doc", "unit", F.explode("keys").alias("band"))
-    shared = (bands.groupBy("band").agg(F.min("unit").alias("low"), F.max("unit").alias("high"))
+    short = F.xxhash64("unit")
+    shared = (bands.groupBy("band").agg(F.min(short).alias("low"), F.max(short).alias("high"))
               .where("low != high").select("band"))
     met = saved(bands.join(shared, "band", "left_semi").groupBy("band", "unit").agg(F.min("doc").alias("doc")))
     # True copies agree in most bands: of bands with the same paragraphs, one is enough.
