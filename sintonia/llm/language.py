@@ -7,12 +7,13 @@ bounded sample of labelled documents: at most ``PER_LANGUAGE`` for each language
 linear, prediction needs only their product, one small row of scores for each n-gram.
 
 Scores are calibrated on a fifth of the sample that training doesn't see: one temperature
-makes them match how often they are right, and the acceptance limit is set there too.
+makes them match how often they are right. The acceptance limit is set there too, low enough for
+a few words and for texts in two of the learned languages: only what resembles none is rejected.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,14 @@ BUCKETS = 1 << 14
 WIDTH = 16
 GRAMS = (1, 2, 3)
 PIECE = 200
+#: Length of the pieces that set the acceptance limit: a handful of words.
+SHORT = 40
 SLICES = 64
-#: A text is never rejected with a higher score than this.
-SURE = 0.5
+#: A text is never rejected with a higher score than this. One that is half in one language and
+#: half in another scores somewhat below or above one half.
+SURE = 0.4
+#: Nor is it for having too many unknown n-grams, if at least this share is known.
+FAMILIAR = 0.6
 
 
 def has_letter(text: str | None) -> bool:
@@ -54,17 +60,22 @@ def subwords(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Model:
-    """Scores per n-gram and language, the temperature they are calibrated with, and the
-    lowest calibrated score that is accepted."""
+    """Scores per n-gram and language, the temperature they are calibrated with, the n-grams
+    that training saw, and the lowest calibrated score and share of seen n-grams accepted."""
 
     languages: tuple[str, ...]
     scores: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
     accept_from: float = 0.0
+    seen: np.ndarray | None = None
+    seen_from: float = 0.0
 
-    def logits(self, text: str) -> np.ndarray:
-        found = subwords(text)
+    def familiar(self, found: np.ndarray) -> float:
+        """The share of n-grams that training saw."""
+        return 1.0 if self.seen is None else float(self.seen[found].mean())
+
+    def logits(self, found: np.ndarray) -> np.ndarray:
         total = np.zeros(len(self.languages))
         for start in range(0, len(found), 1 << 16):
             total += self.scores[found[start:start + (1 << 16)]].sum(axis=0, dtype=np.float64)
@@ -74,9 +85,11 @@ class Model:
         """Language, calibrated score from 0 to 1, and whether the prediction is accepted."""
         if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0, False
-        p = _softmax(self.logits(text)[None] / self.temperature)[0]
+        found = subwords(text)
+        p = _softmax(self.logits(found)[None] / self.temperature)[0]
         best = int(p.argmax())
-        return self.languages[best], min(1.0, float(p[best])), bool(p[best] >= self.accept_from)
+        accepted = p[best] >= self.accept_from and self.familiar(found) >= self.seen_from
+        return self.languages[best], min(1.0, float(p[best])), bool(accepted)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -84,9 +97,9 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _pieces(text: str) -> list[str]:
+def _pieces(text: str, length: int = PIECE) -> list[str]:
     """A whole text in pieces, so that short texts are learned too."""
-    return [p for i in range(0, len(text), PIECE) if has_letter(p := text[i:i + PIECE])]
+    return [p for i in range(0, len(text), length) if has_letter(p := text[i:i + length])]
 
 
 def train(texts: list[str], labels: list[str], epochs: int = 4, batch: int = 64, rate: float = 0.5,
@@ -120,20 +133,27 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, batch: int = 64,
         layer -= 10 * hidden.T @ slope
         bias -= slope.sum(axis=0)
         embedding[used] -= 100 * back
-    model = Model(languages, embedding @ layer, bias.astype(float))
+    seen = np.zeros(BUCKETS, bool)
+    for found, _ in examples:
+        seen[found] = True
+    model = Model(languages, embedding @ layer, bias.astype(float), seen=seen)
     return _calibrated(model, pairs[:apart] or pairs)
 
 
 def _calibrated(model: Model, pairs: list[tuple[str, str]]) -> Model:
-    found = [(model.logits(p), model.languages.index(y)) for t, y in pairs for p in [t, *_pieces(t)[:8]]]
+    found = [(model.logits(subwords(p)), model.languages.index(y)) for t, y in pairs for p in [t, *_pieces(t)[:8]]]
     logits, y = np.stack([x for x, _ in found]), np.array([y for _, y in found])
     at = np.arange(len(y))
     loss = {t: -np.log(np.maximum(_softmax(logits / t)[at, y], 1e-12)).mean() for t in np.geomspace(0.05, 20, 60)}
     temperature = float(min(loss, key=loss.get))
-    p = _softmax(logits / temperature)
-    right = p[at, y][p.argmax(axis=1) == y]
-    limit = min(SURE, float(np.quantile(right, 0.001))) if len(right) else 0.0
-    return Model(model.languages, model.scores, model.bias, temperature, limit)
+    short = [(subwords(p), y) for t, y in pairs for p in _pieces(t, SHORT)[:8]]
+    parts, y = np.stack([model.logits(x) for x, _ in short]), np.array([y for _, y in short])
+    # A text half in one language and half in another scores the mean of its halves.
+    halves = (parts + np.roll(parts, 1, axis=0))[np.roll(y, 1) != y] / 2
+    best = _softmax(np.concatenate([parts, halves]) / temperature).max(axis=1)
+    limit = min(SURE, float(np.quantile(best, 0.001)))
+    seen_from = min(FAMILIAR, float(np.quantile([model.familiar(x) for x, _ in short], 0.001)))
+    return replace(model, temperature=temperature, accept_from=limit, seen_from=seen_from)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -39,3 +39,14 @@ def test_a_text_in_an_unknown_script_scores_low():
     model = language.train(latin * 40, ["en", "fr"] * 40)
     assert model.predict(latin[0])[0] == "en" and model.predict(latin[1])[0] == "fr"
     assert model.predict("漢字仮名交じり文")[1] < model.predict(latin[0])[1]
+
+
+def test_clean_texts_in_two_languages_are_kept(spark):
+    docs = spark.read.parquet(os.environ["TEST_DATA_DIR"] + "/sf0.01/documents.parquet")
+    model = language.fit(docs)
+    texts = {r["lang"]: r["text"] for r in docs.where("lang is not null and n_chars > 600").collect()}
+    both = [texts[a][:300] + " " + texts[b][:300] for a in texts for b in texts if a < b]
+    assert len(both) >= 6
+    assert all(model.predict(t)[2] for t in both)
+    for unlearned in ("漢字仮名交じり文", "Это русский текст о погоде", "Το κείμενο είναι ελληνικό"):
+        assert not model.predict(unlearned)[2]
