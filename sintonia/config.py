@@ -22,6 +22,8 @@ class Tuning:
     # The ordered keyword list applied to a story body in one pass; longer lists are
     # applied in successive chunks of this many terms.
     highlight_chunk_terms: int = 20_000
+    # Terms of one client that travel in one row when keywords are too many to broadcast.
+    terms_per_group: int = 256
 
 
 DEFAULT = Tuning()
@@ -34,6 +36,7 @@ CONF_KEYS = {
     "hot_key_rows": "spark.sintonia.hotKeyRows",
     "salt_buckets": "spark.sintonia.saltBuckets",
     "highlight_chunk_terms": "spark.sintonia.highlightChunkTerms",
+    "terms_per_group": "spark.sintonia.termsPerGroup",
 }
 
 

@@ -17,6 +17,8 @@ lost executor sends every row to the same place as the first attempt.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,14 +71,16 @@ def skew_join(big: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
 
     ``how`` may be inner, left, left_semi or left_anti (``big`` is the left side).
     ``salt_cols`` are the ``big`` columns hashed into the salt; by default all of them.
+    Rows of ``big`` with a NULL key match nothing and are always spread.
     """
     keys = list(keys)
     tuning = effective(tuning, big.sparkSession)
     hot = F.broadcast(hot_keys(big, keys, tuning))
     salt_src = [F.col(c) for c in (salt_cols or big.columns)]
+    unmatched = reduce(or_, [F.col(k).isNull() for k in keys])
     big_s = (
         big.join(hot, keys, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_src), F.lit(tuning.salt_buckets)))
+        .withColumn("_salt", F.when(F.col("_hot") | unmatched, F.pmod(F.xxhash64(*salt_src), F.lit(tuning.salt_buckets)))
                     .otherwise(F.lit(0)).cast("int"))
         .drop("_hot")
     )

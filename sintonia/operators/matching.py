@@ -9,21 +9,24 @@ network once:
 2. the per-client keyword table is joined on ``client_id`` with the LIKE test as the
    join's residual condition, so a (story, keyword) pair is materialised only when
    it matches.  The keyword side is broadcast when a bounded probe shows it is
-   small; otherwise assignments meet keywords first in a salted join (a client
-   holding a large share of the assignments is split), and the resulting
-   candidates meet the stories.
+   small; otherwise assignments meet groups of their client's terms first in a
+   salted join (a client holding a large share of the assignments is split), and a
+   group is taken apart only where it meets the story, so single pairs of a story
+   and a keyword are never shuffled.
 
 Everything downstream (user fan-out, counts, ranks) works on narrow id rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sintonia.config import DEFAULT, Tuning
+from sintonia.config import DEFAULT, Tuning, effective
 from sintonia.functions.matching import prepared_terms, story_matches
-from sintonia.operators.joins import fits_broadcast, skew_join
+from sintonia.operators.joins import fits_broadcast, join_small, skew_join
 from sintonia.operators.partitioning import spread
 from sintonia.session import checkpoint_root
 
@@ -58,6 +61,21 @@ def match_keywords(keywords: DataFrame, active_only: bool = False) -> DataFrame:
     return prepared_terms(k)
 
 
+def term_groups(kw: DataFrame, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Prepared keywords gathered into rows of about ``terms_per_group`` terms of one client.
+
+    Columns: client_id, terms.  A client with many terms has several rows, so none grows
+    with the table.
+    """
+    size = effective(tuning, kw.sparkSession).terms_per_group
+    groups = kw.groupBy("k_client_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(size)).alias("_groups"))
+    numbered = join_small(kw, groups, ["k_client_id"], "inner", tuning).withColumn(
+        "_group", F.pmod(F.xxhash64("keyword_id"), F.col("_groups")))
+    term = F.struct(*[c for c in kw.columns if c != "k_client_id"])
+    return numbered.groupBy(F.col("k_client_id").alias("client_id"), "_group").agg(
+        F.collect_list(term).alias("terms")).drop("_group")
+
+
 def _hits(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame, active_only: bool,
           tuning: Tuning, semi: bool) -> DataFrame:
     kw = match_keywords(keywords, active_only)
@@ -69,27 +87,29 @@ def _hits(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame, ac
         if semi:
             return cand.join(F.broadcast(kw), cond, "left_semi")
         return cand.join(F.broadcast(kw), cond, "inner")
-    # Keyword table too large to copy everywhere: pair assignments with their client's
-    # keywords in a salted join (narrow rows, no bodies), then test against the stories.
-    cand = skew_join(pairs, kw.withColumnRenamed("k_client_id", "client_id"), ["client_id"], "inner",
-                     tuning, salt_cols=["news_id"])
-    tested = cand.join(stories, "news_id").where(_match())
+    # Keyword table too large to copy everywhere: pair assignments with groups of their
+    # client's terms in a salted join (no bodies), then test each term against the story.
+    cand = skew_join(pairs, term_groups(kw, tuning), ["client_id"], "inner", tuning, salt_cols=["news_id"])
+    tested = cand.join(stories, "news_id").select(
+        "client_id", "news_id", "aired_at", "outlet_id", "title_l", "body_l", F.inline("terms")).where(_match())
     if semi:
         return tested.select("client_id", "news_id", "aired_at", "outlet_id", "title_l", "body_l")
     return tested.withColumn("k_client_id", F.col("client_id"))
 
 
 def keyword_hits(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame,
-                 active_only: bool = False, tuning: Tuning = DEFAULT) -> DataFrame:
+                 active_only: bool = False, tuning: Tuning = DEFAULT,
+                 story_cols: Sequence[str] = ()) -> DataFrame:
     """One row per distinct (client_id, news_id, keyword_id) where the client's keyword matches
     an existing story assigned to it.  Deleted keywords count unless ``active_only``.
 
-    Columns: client_id, news_id, keyword_id, term, is_deleted.
+    Columns: client_id, news_id, keyword_id, term, is_deleted, then ``story_cols``
+    (aired_at, outlet_id), which the match has read already.
     """
     hits = _hits(client_news, radio_news, keywords, active_only, tuning, semi=False)
-    # term and is_deleted depend on keyword_id, so a distinct over all five columns has
-    # one row per triple and plans as a hash aggregate (no sort).
-    return hits.select("client_id", "news_id", "keyword_id", "term", "is_deleted").distinct()
+    # term and is_deleted depend on keyword_id, and story columns on news_id, so a distinct
+    # over all columns has one row per triple and plans as a hash aggregate (no sort).
+    return hits.select("client_id", "news_id", "keyword_id", "term", "is_deleted", *story_cols).distinct()
 
 
 def matched_assignments(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame,

@@ -50,6 +50,21 @@ def test_salted_matching_equals_broadcast_matching(spark):
     assert a == b
 
 
+def test_terms_travel_in_groups_not_one_by_one(spark):
+    kw = match_ops.match_keywords(spark.createDataFrame(
+        [(i, 1 if i < 90 else 2, None, f"t{i}", None, False) for i in range(100)], SCHEMAS["keywords"]))
+    groups = match_ops.term_groups(kw, Tuning(terms_per_group=30)).collect()
+    assert [r.client_id for r in groups].count(1) <= 3 and [r.client_id for r in groups].count(2) == 1
+    assert sorted(t.keyword_id for r in groups for t in r.terms) == list(range(100))
+
+
+def test_rows_without_a_key_are_spread(spark):
+    big = spark.createDataFrame([(None, i) for i in range(200)] + [(1, 1000)], "k long, v long")
+    other = spark.createDataFrame([(1, "a"), (None, "b")], "k long, w string")
+    rows = skew_join(big, other, ["k"], "left", Tuning(hot_key_rows=1000, salt_buckets=8))
+    assert rows.count() == 201 and [r.w for r in rows.where("w is not null").collect()] == ["a"]
+
+
 def test_tuning_overrides_from_the_session(spark):
     from sintonia.config import DEFAULT, effective
     from sintonia.operators.joins import fits_broadcast
