@@ -11,7 +11,7 @@ from sintonia.config import DEFAULT, Tuning
 from sintonia.functions.matching import prepared_terms, story_matches
 from sintonia.functions.paths import SHARE_PREFIX, alert_audio_url
 from sintonia.functions.text import format_es
-from sintonia.operators.joins import join_small
+from sintonia.operators.joins import join_small, skew_join
 from sintonia.operators.partitioning import spread
 from sintonia.operators.ranking import grouped_row_number
 
@@ -174,15 +174,18 @@ def news_with_outlet(radio_news: DataFrame, outlets: DataFrame, tuning: Tuning =
         "id", "outlet_id", "aired_at", "outlet_name")
 
 
-def alert_keyword_stories(alerts: DataFrame, radio_news: DataFrame) -> DataFrame:
+def alert_keyword_stories(alerts: DataFrame, radio_news: DataFrame, tuning: Tuning = DEFAULT) -> DataFrame:
     """Whether each alert's keyword really occurs in its story (LIKE test on title or body).
 
-    NULL when the keyword or story id is NULL or the story is missing.
+    NULL when the keyword or story id is NULL or the story is missing.  Only alerted
+    stories' bodies move, and alerts of a story that has very many are split.
     """
-    stories = spread(radio_news, "id").select(F.col("id").alias("news_id"), F.lit(True).alias("_found_story"),
-                                F.lower("title").alias("title_l"), F.lower("body").alias("body_l"))
-    rows = prepared_terms(alerts.select("id", "news_id", "keyword"), "keyword").join(
-        stories, "news_id", "left")
+    alerted = alerts.where(F.col("news_id").isNotNull()).select(F.col("news_id").alias("id")).distinct()
+    stories = spread(join_small(radio_news, alerted, ["id"], "left_semi", tuning), "id", radio_news).select(
+        F.col("id").alias("news_id"), F.lit(True).alias("_found_story"),
+        F.lower("title").alias("title_l"), F.lower("body").alias("body_l"))
+    terms = prepared_terms(alerts.select("id", "news_id", "keyword"), "keyword")
+    rows = skew_join(terms, stories, ["news_id"], "left", tuning, salt_cols=["id"])
     test = story_matches(F.col("title_l"), F.col("body_l"), F.col("term_l"), F.col("term_re"),
                          F.col("term_plain"))
     found = F.when(F.col("keyword").isNull() | F.col("_found_story").isNull(), F.lit(None).cast("boolean")

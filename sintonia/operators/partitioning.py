@@ -15,12 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned by ``key`` if it has fewer partitions than the cluster's cores."""
+def spread(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+    """``df`` hash-partitioned by ``key`` if it has fewer partitions than the cluster's cores.
+
+    ``source`` is the stored table that ``df`` selects from, where that is more than a scan:
+    its partitions can be counted without running anything.
+    """
     if df.isStreaming:
         return df
     spark = df.sparkSession
     target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+    if (source or df).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
         return df
     return df.repartition(target, key)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sintonia.config import DEFAULT, Tuning
 from sintonia.operators.joins import join_small, skew_join
 from sintonia.operators.matching import keyword_hits
+from sintonia.session import checkpoint_root
 
 
 def content_key(title: F.Column, body: F.Column) -> F.Column:
@@ -27,6 +28,9 @@ def redelivered_stories(radio_news: DataFrame, tuning: Tuning = DEFAULT) -> Data
     """
     keyed = radio_news.where(F.col("body").isNotNull()).select(
         "id", "outlet_id", content_key(F.col("title"), F.col("body")).alias("_key"))
+    # Read three times below: written once, so that bodies are read and hashed once.
+    checkpoint_root(radio_news.sparkSession)
+    keyed = keyed.checkpoint()
     groups = keyed.groupBy("_key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")) \
         .where(F.col("copies") > 1)
     joined = skew_join(keyed, groups, ["_key"], "inner", tuning, salt_cols=["id"])
@@ -61,9 +65,8 @@ def keyword_activity(client_news: DataFrame, radio_news: DataFrame, keywords: Da
     """Per keyword row: stories it matched within its client's assignments and the first and
     last airing among them, so terms that stopped matching can be retired.  Keywords
     that never match keep zero and NULL times."""
-    hits = keyword_hits(client_news, radio_news, keywords, tuning=tuning).select("keyword_id", "news_id")
-    aired = radio_news.select(F.col("id").alias("news_id"), "aired_at")
-    per_kw = hits.join(aired, "news_id").groupBy("keyword_id").agg(
+    hits = keyword_hits(client_news, radio_news, keywords, tuning=tuning, story_cols=["aired_at"])
+    per_kw = hits.groupBy("keyword_id").agg(
         F.count(F.lit(1)).alias("matched_stories"), F.min("aired_at").alias("first_aired"),
         F.max("aired_at").alias("last_aired"))
     base = keywords.select(F.col("id").alias("keyword_id"), "client_id", "term", "is_deleted")
