@@ -63,6 +63,25 @@ def add_programs_with_rates(spark: SparkSession, programs: DataFrame, rates: Dat
                            "audience")
 
 
+def add_filters_for_clients(spark: SparkSession, filters: DataFrame, client_filters: DataFrame,
+                            batch: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Create filters (source_id, name, description, client_id) with dense ids in ``source_id``
+    order and link each to its client.
+
+    Writes filters and client_filters under ``out_dir`` and returns one row per new filter:
+    filter_id, source_id, name, client_id.  A filter without a client gets no link.
+    """
+    out = out_dir or new_output_dir(spark, "filters")
+    numbered, new_filters, children = maint.append_with_children(
+        filters, batch, [F.col("source_id").asc()],
+        {"client_filters": (client_filters.limit(0), {"client_id": F.col("client_id"), "filter_id": F.col("new_id")})})
+    numbered = numbered.checkpoint()
+    write_table(new_filters, f"{out}/filters")
+    links = children["client_filters"].where(F.col("client_id").isNotNull())
+    write_table(client_filters.unionByName(links), f"{out}/client_filters")
+    return numbered.select(F.col("new_id").alias("filter_id"), "source_id", "name", "client_id")
+
+
 def update_programs(spark: SparkSession, programs: DataFrame, changes: DataFrame,
                     out_dir: str | None = None) -> DataFrame:
     """Apply (seq, id, name, description) edits, the highest ``seq`` per id winning."""

@@ -10,6 +10,7 @@ from sintonia.functions.paths import (
 )
 from sintonia.operators import archive as arc
 from sintonia.operators import clips
+from sintonia.plans import archive as archive_jobs
 from sintonia.sources.archive import list_archive, list_archive_files
 
 
@@ -62,6 +63,8 @@ def test_list_and_catalogue_a_real_folder(spark):
         "/emisora-uno/202401/05/120000-1.mp3": ("120000-1.mp3", 200, "audio", "/emisora-uno/202401/05"),
         "/top.mp3": ("top.mp3", 0, "audio", "/"),
     }
+    live = archive_jobs.live_recording_catalog(spark, root)
+    assert {r.path for r in live.collect()} == set(cat)
     facets = {tuple(r) for r in arc.archive_facets(listing).collect()}
     assert facets == {("year", "/", "2024"), ("month", "/2024", "01"), ("channel", "/2024/01", "canal-1"),
                       ("day", "/2024/01/canal-1", "02")}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sintonia.operators import maintenance as maint
+from sintonia.plans import maintenance as plans
 from sintonia.sources.schemas import SCHEMAS
 
 
@@ -107,3 +108,16 @@ def test_page_checks(spark):
     from sintonia.operators.alerts import check_page
     with pytest.raises(ValueError):
         check_page(0)
+
+
+def test_new_filters_are_linked_to_their_clients(spark, tmp_path):
+    filters = spark.createDataFrame([(4, "old", None, False)], "id long, name string, description string, is_deleted boolean")
+    links = spark.createDataFrame([(1, 4), (None, 4)], "client_id long, filter_id long")
+    batch = spark.createDataFrame([(2, "b", None, 9), (1, "a", "x", 8), (3, "c", None, None)],
+                                  "source_id long, name string, description string, client_id long")
+    new = plans.add_filters_for_clients(spark, filters, links, batch, str(tmp_path / "out"))
+    assert sorted(map(tuple, new.collect())) == [(5, 1, "a", 8), (6, 2, "b", 9), (7, 3, "c", None)]
+    written = spark.read.parquet(str(tmp_path / "out" / "filters"))
+    assert {r["id"]: r["is_deleted"] for r in written.collect()} == {4: False, 5: False, 6: False, 7: False}
+    linked = spark.read.parquet(str(tmp_path / "out" / "client_filters"))
+    assert sorted(map(str, map(tuple, linked.collect()))) == ["(1, 4)", "(8, 5)", "(9, 6)", "(None, 4)"]
