@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sintonia.llm.frames import saved
 from sintonia.llm.graph import components
-from sintonia.operators.joins import join_small
+from sintonia.operators.joins import fits_broadcast
 from sintonia.session import new_output_dir
 
 SHINGLE = 5
@@ -131,6 +131,11 @@ def _similar(group: pa.Table) -> pa.Table:
     return pa.table([pa.array([x[k] for x in links], pa.binary()) for k in (0, 1)], ["a", "b"])
 
 
+def _only(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose key is in ``wanted``, moved only if that is too large to copy to every task."""
+    return df.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, key, "left_semi")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every passage that repeats an earlier one: the id, ``start`` (its first word, from 0),
     ``words``, and ``keep_id`` and ``keep_start`` of the earliest one.
@@ -149,24 +154,29 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     short = F.xxhash64("unit")
     shared = (bands.groupBy("band").agg(F.min(short).alias("low"), F.max(short).alias("high"))
               .where("low != high").select("band"))
-    met = saved(bands.join(shared, "band", "left_semi").groupBy("band", "unit").agg(F.min("doc").alias("doc")))
+    met = saved(_only(bands, saved(shared), "band").groupBy("band", "unit").agg(F.min("doc").alias("doc")))
     # True copies agree in most bands: of bands with the same paragraphs, one is enough.
     alike = met.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("unit")).alias("x"),
                                     F.bit_xor(F.xxhash64("unit", F.lit(1))).alias("y"))
     met = saved(met.join(alike.groupBy("n", "x", "y").agg(F.min("band").alias("band")), "band", "left_semi"))
-    sources = saved(met.where("doc is not null").select(F.col("doc").alias("id")).distinct())
-    texts = join_small(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), sources, ["id"], "left_semi")
-    shingles = texts.select(F.inline(_column(True)(F.col("text")))).select("unit", "keys").dropDuplicates(["unit"])
-    links = met.select("band", "unit").join(shingles, "unit").groupBy("band").applyInArrow(_similar, "a binary, b binary")
+    wanted = saved(met.groupBy("unit").agg(F.min("doc").alias("id")))
+    texts = _only(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), wanted.select("id").distinct(), "id")
+    shingles = _only(texts.select(F.inline(_column(True)(F.col("text")))).select("unit", "keys"), wanted.select("unit"), "unit")
+    links = (met.select("band", "unit").join(shingles.dropDuplicates(["unit"]), "unit")
+             .groupBy("band").applyInArrow(_similar, "a binary, b binary"))
     roots = components(links)
 
+    # Most parts are the only ones of their kind: they are told by a short hash and left out.
+    again = parts.groupBy(short.alias("short")).count().where("count > 1").select("short")
+    again = saved(again.union(roots.select(F.xxhash64("node"))).distinct())
     place = F.struct("doc", "start").alias("place")
-    firsts = parts.groupBy("unit").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"))
-    groups = firsts.join(roots.withColumnRenamed("node", "unit"), "unit", "left")
-    alone = groups.where("root is null and n > 1").select("unit", F.col("place").alias("keep"))
+    parts = saved(_only(parts.select("unit", "words", place, short.alias("short")), again, "short").drop("short"))
+    firsts = parts.groupBy("unit").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))
+    groups = saved(firsts.join(roots.withColumnRenamed("node", "unit"), "unit", "left").where("root is not null or n > 1"))
+    alone = groups.where("root is null").select("unit", F.col("place").alias("keep"))
     grouped = groups.where("root is not null")
     keep = grouped.groupBy("root").agg(F.min("place").alias("keep"))
     keep = alone.union(grouped.join(keep, "root").select("unit", "keep"))
-    return (parts.select("unit", "words", place).join(keep, "unit").where("place != keep")
+    return (parts.join(keep, "unit").where("place != keep")
             .select(F.col("place.doc").alias(id_col), F.col("place.start").alias("start"), "words",
                     F.col("keep.doc").alias("keep_id"), F.col("keep.start").alias("keep_start")).distinct())
