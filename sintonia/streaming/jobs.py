@@ -7,17 +7,19 @@ progress in a checkpoint folder, so a stopped query resumes where it left off:
 * :func:`start_keyword_hits` is a stream-static join appended to a Parquet file
   sink.  The file sink commits each micro-batch exactly once through its metadata
   log, so restarts neither lose nor repeat hits.
+* :func:`start_live_hits` is for tables that all keep growing: it matches arriving
+  stories with the assignments known by then, and arriving assignments with the
+  stories known by then, so a hit is found whichever of the two comes last.
 * :func:`start_alert_latest` keeps one state row per keyword (the max over a struct
-  led by the alert id) in the state store; every micro-batch writes the keywords it
-  changed to its own folder, so a re-run batch overwrites its own output.
-  :func:`read_alert_latest` merges those folders into the current table.
+  led by the alert id) in the state store; every micro-batch merges the keywords it
+  changed into a new version of the current table.
 * :func:`start_feed_totals` computes each micro-batch's per-user increments with
-  ordinary batch operators inside ``foreachBatch`` and writes them to a folder
-  named by the batch id, again idempotent on retry.  Story ids are unique, so the
+  ordinary batch operators inside ``foreachBatch`` and adds them to a folder named by
+  the batch id; of a batch that ran twice, one row per user counts.  Story ids are unique, so the
   (client, story) routes of different batches never overlap and the sums of
   increments are exact.  :func:`read_feed_totals` adds users with no match.
 
-The static side (assignments without repeats, prepared keywords) is written once
+A static side (assignments without repeats, prepared keywords) is written once
 when a query starts, beside its checkpoint, so each micro-batch scans it instead of
 re-deduplicating the whole assignment table.
 """
@@ -25,6 +27,7 @@ re-deduplicating the whole assignment table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +36,14 @@ from pyspark.sql.streaming import StreamingQuery
 from sintonia.config import DEFAULT, Tuning
 from sintonia.operators.feed import feed_users
 from sintonia.operators.joins import fits_broadcast, join_small, skew_join
-from sintonia.operators.matching import assignments, match_keywords, story_matches, user_links
+from sintonia.operators.matching import (
+    assignments, keyword_hits, match_keywords, story_matches, term_groups, user_links,
+)
 from sintonia.sources.sinks import write_table
+from sintonia.sources.versions import drop_version, read_version, write_version
+
+HIT = "client_id long, news_id long, keyword_id long, term string"
+LATEST = "keyword string, id long, news_id long, raised_at timestamp_ntz"
 
 
 def _match() -> Column:
@@ -73,16 +82,24 @@ def stream_hits(stories: DataFrame, client_news: DataFrame, keywords: DataFrame,
         pairs, kw = prepared
     if keywords_fit is None:
         keywords_fit = fits_broadcast(kw, tuning)
-    kw = F.broadcast(kw) if keywords_fit else kw
-    cand = texts.join(pairs, "news_id")
-    hits = cand.join(kw, (F.col("client_id") == F.col("k_client_id")) & _match(), "inner")
+    if keywords_fit:
+        cand = texts.join(pairs, "news_id")
+        hits = cand.join(F.broadcast(kw), (F.col("client_id") == F.col("k_client_id")) & _match(), "inner")
+    else:  # groups of terms meet the assignments first, so that no transcript moves by client
+        cand = skew_join(pairs, term_groups(kw, tuning), ["client_id"], "inner", tuning, salt_cols=["news_id"])
+        hits = texts.join(cand, "news_id").select("client_id", "news_id", "title_l", "body_l",
+                                                  F.inline("terms")).where(_match())
     return hits.select("client_id", "news_id", "keyword_id", "term")
 
 
 def start_keyword_hits(stories: DataFrame, client_news: DataFrame, keywords: DataFrame, output_path: str,
                        checkpoint_path: str, available_now: bool = True,
                        tuning: Tuning = DEFAULT) -> StreamingQuery:
-    """Append the hits of arriving stories to a Parquet table at ``output_path``."""
+    """Append the hits of arriving stories to a Parquet table at ``output_path``.
+
+    Assignments and keywords stay as they are when the query starts; see
+    :func:`start_live_hits` for tables that grow meanwhile.
+    """
     spark = stories.sparkSession
     prepared = static_match_inputs(spark, client_news, keywords, f"{checkpoint_path}-static-{uuid.uuid4().hex}")
     hits = stream_hits(stories, client_news, keywords, tuning, prepared=prepared)
@@ -93,33 +110,71 @@ def start_keyword_hits(stories: DataFrame, client_news: DataFrame, keywords: Dat
     return writer.start(output_path)
 
 
+def start_live_hits(stories: DataFrame, client_news: DataFrame, read_stories: Callable[[], DataFrame],
+                    read_assignments: Callable[[], DataFrame], read_keywords: Callable[[], DataFrame],
+                    output_path: str, checkpoint_path: str, available_now: bool = True,
+                    tuning: Tuning = DEFAULT) -> list[StreamingQuery]:
+    """Append hits as stories and assignments arrive, in either order.
+
+    ``stories`` and ``client_news`` are streams over the tables that the functions return
+    as they are at the time of the call.  Each micro-batch calls them again.  A pair that
+    both queries see is written by both; :func:`read_live_hits` returns it once.  Keywords
+    apply to what arrives after them.
+    """
+    def of_stories(batch: DataFrame) -> DataFrame:
+        return keyword_hits(read_assignments(), batch, read_keywords(), tuning=tuning)
+
+    def of_assignments(batch: DataFrame) -> DataFrame:
+        ids = assignments(batch).select(F.col("news_id").alias("id")).distinct()
+        assigned = join_small(read_stories(), ids, ["id"], "left_semi", tuning)
+        return keyword_hits(batch, assigned, read_keywords(), tuning=tuning)
+
+    def start(stream: DataFrame, name: str, hits: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+        def write_hits(batch: DataFrame, batch_id: int) -> None:
+            hits(batch).select("client_id", "news_id", "keyword_id", "term").write.mode("append").parquet(output_path)
+
+        writer = stream.writeStream.option("checkpointLocation", f"{checkpoint_path}/{name}").foreachBatch(write_hits)
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    return [start(stories, "stories", of_stories), start(client_news, "assignments", of_assignments)]
+
+
+def read_live_hits(spark: SparkSession, output_path: str) -> DataFrame:
+    """Every hit written by :func:`start_live_hits` so far, once."""
+    return spark.read.schema(HIT).parquet(output_path).distinct()
+
+
+def _latest(alerts: DataFrame) -> DataFrame:
+    best = alerts.groupBy("keyword").agg(F.max(F.struct("id", "news_id", "raised_at")).alias("b"))
+    return best.select("keyword", "b.*")
+
+
 def start_alert_latest(alerts: DataFrame, output_path: str, checkpoint_path: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep the highest-id alert per exact keyword (NULL keywords one group) while alerts arrive.
 
-    Late alerts (with an earlier ``raised_at``) count like any other: ids decide.
+    Late alerts (with an earlier ``raised_at``) count like any other: ids decide.  The
+    table at ``output_path`` has one row per keyword; each micro-batch writes its next
+    version.  Of the versions of this run, the last two stay, for readers still at work.
     """
-    latest = alerts.groupBy("keyword").agg(F.max(F.struct("id", "news_id", "raised_at")).alias("b")).select(
-        "keyword", F.col("b.id").alias("id"), F.col("b.news_id").alias("news_id"),
-        F.col("b.raised_at").alias("raised_at"))
+    spark, written = alerts.sparkSession, []
 
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        current = read_version(spark, output_path, LATEST)
+        written.append(write_version(_latest(current.unionByName(batch)), output_path))
+        if len(written) > 2:
+            drop_version(spark, output_path, written.pop(0))
 
-    writer = (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-              .foreachBatch(write_changes))
+    writer = (_latest(alerts).writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
+              .foreachBatch(merge))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_alert_latest(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current latest alert per keyword from the changes written so far."""
-    changes = spark.read.schema("keyword string, id long, news_id long, raised_at timestamp_ntz, batch long") \
-        .parquet(output_path)
-    best = changes.groupBy("keyword").agg(F.max(F.struct("id", "news_id", "raised_at")).alias("b"))
-    return best.select("keyword", F.col("b.id").alias("id"), F.col("b.news_id").alias("news_id"),
-                       F.col("b.raised_at").alias("raised_at"))
+    """The current latest alert per keyword."""
+    return read_version(spark, output_path, LATEST)
 
 
 def feed_increments(stories: DataFrame, user_clients: DataFrame, client_news: DataFrame, keywords: DataFrame,
@@ -157,7 +212,7 @@ def start_feed_totals(stories: DataFrame, user_clients: DataFrame, client_news:
     def write_increments(batch: DataFrame, batch_id: int) -> None:
         inc = feed_increments(batch, user_clients, client_news, keywords, tuning, keywords_fit, links_fit,
                               prepared)
-        inc.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+        inc.write.mode("append").parquet(f"{output_path}/batch={batch_id}")
 
     writer = (stories.writeStream.option("checkpointLocation", checkpoint_path)
               .foreachBatch(write_increments))
@@ -170,7 +225,9 @@ def read_feed_totals(spark: SparkSession, output_path: str, user_clients: DataFr
                      size: int = 20) -> DataFrame:
     """Current totals per user of the link table: increments summed, zeros for the rest."""
     inc = spark.read.schema("user_id long, total long, distinct_total long, batch long").parquet(output_path)
-    sums = inc.groupBy("user_id").agg(F.sum("total").alias("total"), F.sum("distinct_total").alias("distinct_total"))
+    # A batch that was interrupted and ran again has left its rows twice.
+    once = inc.groupBy("user_id", "batch").agg(F.max(F.struct("total", "distinct_total")).alias("b"))
+    sums = once.groupBy("user_id").agg(F.sum("b.total").alias("total"), F.sum("b.distinct_total").alias("distinct_total"))
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
     return feed_users(user_clients).join(sums, "user_id", "left").select(
         "user_id", total.alias("total"),
@@ -187,6 +244,7 @@ def merge_matched_assignments(stored: DataFrame, new_matches: DataFrame) -> Data
 
 
 __all__ = [
-    "static_match_inputs", "stream_hits", "start_keyword_hits", "start_alert_latest", "read_alert_latest", "feed_increments",
+    "static_match_inputs", "stream_hits", "start_keyword_hits", "start_live_hits",
+    "read_live_hits", "start_alert_latest", "read_alert_latest", "feed_increments",
     "start_feed_totals", "read_feed_totals", "merge_matched_assignments",
 ]

@@ -1,13 +1,16 @@
 """Incremental jobs resume after a stop and end equal to their batch counterparts."""
 
 import datetime
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from sintonia.config import Tuning
 from sintonia.operators import alerts as alert_ops
 from sintonia.operators import feed as feed_ops
 from sintonia.operators import matching as match_ops
+from sintonia.sources import versions
 from sintonia.sources.schemas import SCHEMAS
 from sintonia.streaming import jobs
 
@@ -90,3 +93,49 @@ def test_merge_is_idempotent(spark):
     twice = jobs.merge_matched_assignments(once, batch)
     full = sorted(map(tuple, match_ops.matched_assignments(cn, stories, kw).collect()))
     assert sorted(map(tuple, once.collect())) == full == sorted(map(tuple, twice.collect()))
+
+
+def test_assignments_that_arrive_after_their_story_are_matched_once(spark):
+    root = tempfile.mkdtemp(prefix="run-live-")
+    stories = _stories(spark)
+    cn, kw, _ = _static(spark)
+
+    def folder(name):
+        return f"{root}/{name}"
+
+    def now(name):
+        return lambda: spark.read.schema(SCHEMAS[name]).parquet(folder(name))
+
+    def run():
+        streams = [spark.readStream.schema(SCHEMAS[n]).parquet(folder(n)) for n in ("radio_news", "client_news")]
+        for query in jobs.start_live_hits(*streams, now("radio_news"), now("client_news"), lambda: kw,
+                                          folder("hits"), folder("ck")):
+            query.awaitTermination()
+        return sorted(map(tuple, jobs.read_live_hits(spark, folder("hits")).collect()))
+
+    stories.where("id <= 20").write.parquet(folder("radio_news"))
+    cn.where("news_id % 2 = 0").write.parquet(folder("client_news"))
+    first = run()
+    stories.where("id > 20").write.mode("append").parquet(folder("radio_news"))
+    cn.where("news_id % 2 = 1").write.mode("append").parquet(folder("client_news"))
+    second = run()
+    want = match_ops.keyword_hits(cn, stories, kw).select("client_id", "news_id", "keyword_id", "term")
+    assert second == sorted(map(tuple, want.collect()))
+    assert first and any(n <= 20 and n % 2 for _, n, *_ in second)
+
+
+def test_keywords_too_many_to_copy_give_the_same_hits(spark):
+    cn, kw, _ = _static(spark)
+    small = Tuning(broadcast_max_rows=0, hot_key_rows=3, salt_buckets=4, terms_per_group=1)
+    got, want = [sorted(map(tuple, jobs.stream_hits(_stories(spark), cn, kw, t).collect())) for t in (small, Tuning())]
+    assert got == want and got
+
+
+def test_only_complete_versions_are_read(spark):
+    path = tempfile.mkdtemp(prefix="run-versions-") + "/t"
+    assert versions.read_version(spark, path, "id long").count() == 0
+    assert versions.write_version(spark.range(3), path) == 1
+    os.makedirs(f"{path}/v2")
+    assert versions.read_version(spark, path, "id long").count() == 3
+    assert versions.write_version(spark.range(5), path) == 3
+    assert versions.read_version(spark, path, "id long").count() == 5
