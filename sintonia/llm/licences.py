@@ -1,7 +1,7 @@
 """Licence texts and notices, found by canonical digests.
 
-A text is brought into one form that ignores case, punctuation, line breaks, copyright lines
-and spelling variants, and its SHA-256 is looked up among those of known licences. Looked up
+A text is brought into one form that ignores case, punctuation, line breaks, copyright lines,
+titles of short licences, named holders and spelling variants, and its SHA-256 is looked up among those of known licences. Looked up
 are whole texts only: the document itself, each of its blocks between empty lines, and each of
 its lines. So a licence that is merely discussed isn't reported.
 """
@@ -33,25 +33,41 @@ NOTICES = {
 
 #: SHA-256 of the canonical form of whole licence texts.
 DIGESTS = [
+    ("0BSD", "0baa8667c76fbec04fe727a7dd17aae961d0641457f239caf058d4f562c43c0d"),
     ("Apache-2.0", "c099564f6538c64dab1ee99a44c584bb8b62c4bf737c02df850f23fb2adbebd3"),
+    ("BSD-2-Clause", "8bdff72cf128f7850decaafc0921afe7f595e05e1086cd248120dbbafdb560ca"),  # numbered
+    ("BSD-2-Clause", "fd0ad3b700184692cbb784accb0a0c07da669851b06353d096636a566134b3ee"),
+    ("BSD-3-Clause", "57acaf09c03f3ad45f1b76e83e72e7ff5eac33a9ed06d83cd5b5ab653847ca21"),  # numbered
+    ("BSD-3-Clause", "898c7a168545915315e7516db3bb371a5e379297c1f119004c7d9062179cafb4"),
+    ("CC-BY-4.0", "e141e15ae8c566a05ed834ff117fce965d8c5571caa55066ec18aedf7b4b6784"),
+    ("CC-BY-4.0", "f293c62ccee73b67d5ae9603b98b58e00c232a8143fcfd5ec350f62e5d3555a2"),  # with preface
+    ("CC-BY-SA-4.0", "79859f0f86ac325d3c40031f332c2bf80276cd09cee25f22bfa3ef96dc96396e"),
+    ("CC-BY-SA-4.0", "b7b88e32786ee46d8f19ba3d266d1ce8d6ef4b183a3a69145029ba484817db71"),  # with preface
     ("CC0-1.0", "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f"),
     ("GFDL-1.3", "fc228d102c82e33d31ff3c8200dcc68c05525774cafee479c6dc77613038f1e1"),
     ("GPL-2.0", "061acf9e6cb9d6f6246f783a56874ec32d491e04c6b57a129d01208462226bb0"),
     ("GPL-3.0", "d071aaa030f0138c1bacd01416bba30916be989ca2874f92bac8cdd31e36c2b4"),
+    ("ISC", "1e8561965473f4920d6a80a8454b68656e35f948ed67c99dd2784b8ddaa0a127"),
+    ("ISC", "43b9d5997c097121be38fea27fa905ab04c7962200cdff31b65fb8a69da30f9e"),  # "and/or distribute"
     ("LGPL-2.1", "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891"),
     ("LGPL-3.0", "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"),
-    ("MIT", "0cf21bdfd1964a97a8615e128534845826afbc887edc95aa5c925cbf64386b5c"),
-    ("MIT", "35a446201226de6b27cfb7106d0f6c697f63bfeac2913dcf89024911e66ef164"),
+    ("MIT", "aa9626e471f65dbcb5d97dd168d16f67e8f3696c4a817adbcd1d7c8a663307d5"),
     ("MPL-2.0", "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a"),
 ]
 
 _COPYRIGHT = r"(?m)^[^\p{L}\n(©]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©)[^\n]*$|^\W*all rights reserved\W*$"
 _GRANT = (r"(?m)^(?:this (?:work|file|software|project|program|document|text) is )?"
           r"(?:licensed|released|distributed|published|available) under (?:the terms of )?(?:the )?")
+#: Lines above the text of short licences, such as "The MIT License (MIT)"; one that stands alone stays.
+_TITLE = (r"(?m)^(?:the )?(?:(?:mit|isc|0bsd|zero clause bsd|bsd zero clause|(?:new |modified |simplified |revised )?bsd"
+          r"|bsd [023] clause|[023] clause bsd)(?: license)?(?: (?:mit|isc|0bsd))?)$(?=\n+.)")
+#: Where short licences name their holder.
+_HOLDER = (r"\b(neither\sthe\sname|provided\sby|provided\sas\sis\sand|in\sno\sevent\sshall)s?\s[\p{L}\p{N}\s]{1,200}?"
+           r"\s(nor\sthe\snames\sof|as\sis\sand\sany|disclaim|be\sliable)s?\b")
 
 
 def canonical(text: Column) -> Column:
-    """A text in lower case without punctuation, copyright lines and spelling variants.
+    """A text in lower case without punctuation, copyright lines, titles, holders and spelling variants.
 
     Lines stay apart; empty ones are at most one in a row.
     """
@@ -60,7 +76,8 @@ def canonical(text: Column) -> Column:
         t = F.replace(t, F.lit(variant), F.lit(usual))
     t = F.regexp_replace(t, r"[^\p{L}\p{N}\n]+", " ")
     t = F.replace(F.replace(t, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
-    t = F.regexp_replace(F.trim(t), r"\n{3,}", "\n\n")
+    t = F.regexp_replace(F.regexp_replace(F.trim(t), _TITLE, ""), _HOLDER, "$1 $2")
+    t = F.regexp_replace(t, r"\n{3,}", "\n\n")
     return F.trim(F.regexp_replace(t, _GRANT, "under "), F.lit("\n "))
 
 
