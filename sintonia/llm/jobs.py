@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sintonia.llm import (
     exact, language, licences, lines, mixing, neighbours, passages, shards, simhash, tokens,
 )
+from sintonia.session import new_output_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,8 +64,11 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document."""
-    return shards.assign(documents(spark, root)).drop("hash")
+    """Writes the documents in shards to a new folder; returns the shard of every document there."""
+    path = new_output_dir(spark, "shards")
+    docs = documents(spark, root)
+    shards.write(docs, path)
+    return shards.contents(spark.read.schema(docs.drop("shard").schema.add("shard", "string")).parquet(path))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

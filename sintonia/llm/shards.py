@@ -15,31 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sintonia.llm.frames import free_name, saved
+from sintonia.operators.joins import join_small
 
 SHARD_BYTES = 64 << 20
 _DEEPEST = 62
 
 
-def _entry(depth: int) -> Column:
-    """The first ``depth`` bits of the hash as a number."""
-    return F.shiftrightunsigned("hash", 64 - depth)
+def _entry(value: Column, depth: int) -> Column:
+    """The first ``depth`` bits of a hash as a number."""
+    return F.shiftrightunsigned(value, 64 - depth)
 
 
-def assign(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The shard of every row: the id, ``bytes`` (UTF-8, 0 for NULL), ``shard`` (its hash
-    prefix in bits, ``all`` if one shard holds everything), ``shard_bytes`` and ``shard_docs``.
-
-    Every shard holds at most ``limit`` bytes, except one of a single larger document or of
-    rows equal in id and text, which no hash can part. NULL and repeated ids are no problem:
-    the hash covers id and text. An empty table has no shards.
-    """
+def _directory(docs: DataFrame, limit: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, int]:
+    """The rows' ids, hashes and sizes, the shard of each directory entry, and the directory's depth."""
     rows = saved(docs.select(id_col, F.xxhash64(id_col, text_col).alias("hash"),
                              F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes")))
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     depth = min(_DEEPEST, 2 + max(0, math.ceil(math.log2(max(1, total) / limit))))
     too_large = (F.col("bytes") > limit) & (F.col("low") != F.col("high"))
     while True:
-        entries = saved(rows.groupBy(_entry(depth).alias("entry")).agg(
+        entries = saved(rows.groupBy(_entry(F.col("hash"), depth).alias("entry")).agg(
             F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("docs"), F.min("hash").alias("low"),
             F.max("hash").alias("high")))
         if depth >= _DEEPEST or entries.where(too_large).isEmpty():
@@ -55,20 +50,41 @@ def assign(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id", te
         F.max("high").alias("high")).where(~too_large | (F.col("bits") == depth))
     buckets = (prefixes.select("entry", "bits", "prefix").join(fitting, ["bits", "prefix"]).groupBy("entry")
                .agg(F.min(F.struct("bits", "prefix", "bytes", "docs")).alias("bucket")))
-    name = F.when(F.col("bucket.bits") == 0, F.lit("all")).otherwise(
-        F.call_function("lpad", F.bin("bucket.prefix"), F.col("bucket.bits"), F.lit("0")))
-    return (rows.withColumn("entry", _entry(depth)).join(buckets, "entry")
-            .select(id_col, "bytes", name.alias("shard"), F.col("bucket.bytes").alias("shard_bytes"),
-                    F.col("bucket.docs").alias("shard_docs"), "hash"))
+    # A leading letter keeps the bits text when the name is read back from a folder.
+    name = F.when(F.col("bucket.bits") == 0, F.lit("all")).otherwise(F.concat(F.lit("b"), F.call_function(
+        "lpad", F.bin("bucket.prefix"), F.col("bucket.bits"), F.lit("0"))))
+    return rows, saved(buckets.select("entry", name.alias("shard"), F.col("bucket.bytes").alias("shard_bytes"),
+                                      F.col("bucket.docs").alias("shard_docs"))), depth
+
+
+def assign(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The shard of every row: the id, ``bytes`` (UTF-8, 0 for NULL), ``shard`` (``b`` and its
+    hash prefix in bits, ``all`` if one shard holds everything), ``shard_bytes`` and ``shard_docs``.
+
+    Every shard holds at most ``limit`` bytes, except one of a single larger document or of
+    rows equal in id and text, which no hash can part. NULL and repeated ids are no problem:
+    the hash covers id and text. An empty table has no shards.
+    """
+    rows, directory, depth = _directory(docs, limit, id_col, text_col)
+    return (join_small(rows.withColumn("entry", _entry(F.col("hash"), depth)), directory, ["entry"])
+            .select(id_col, "bytes", "shard", "shard_bytes", "shard_docs"))
 
 
 def write(docs: DataFrame, path: str, limit: int = SHARD_BYTES, id_col: str = "doc_id",
           text_col: str = "text") -> None:
     """Writes ``docs`` to the new folder ``path``, one subfolder ``shard=...`` for each shard.
 
-    An input column named ``shard`` is replaced.
+    An input column named ``shard`` is replaced. Texts are moved once, straight to their shard.
     """
-    key = free_name(docs, "s_hash")
-    shards = assign(docs, limit, id_col, text_col).select(F.col("hash").alias(key), "shard").distinct()
-    placed = docs.drop("shard").withColumn(key, F.xxhash64(id_col, text_col)).join(shards, key).drop(key)
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    _, directory, depth = _directory(docs, limit, id_col, text_col)
+    key = free_name(docs, "s_entry")
+    placed = docs.drop("shard").withColumn(key, _entry(F.xxhash64(id_col, text_col), depth))
+    placed = join_small(placed, directory.select(F.col("entry").alias(key), "shard"), [key]).drop(key)
+    placed.hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(path)
+
+
+def contents(written: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The columns of :func:`assign`, taken from shards that :func:`write` has written."""
+    rows = written.select(id_col, F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"), "shard")
+    sizes = saved(rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_docs")))
+    return join_small(rows, sizes, ["shard"]).select(id_col, "bytes", "shard", "shard_bytes", "shard_docs")

@@ -1,7 +1,7 @@
 import pytest
 from rows import odd_rows, prose, table
 
-from sintonia.llm import shards
+from sintonia.llm import jobs, shards
 
 
 @pytest.mark.parametrize("limit", [300, 5_000, 10**9])
@@ -26,3 +26,18 @@ def test_odd_rows_and_files(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "out"))
     assert back.count() == len(odd_rows())
     assert set(back.columns) == {*table(spark).columns, "shard"}
+
+
+def test_shards_of_different_depth_stay_apart_when_read_back(spark, tmp_path):
+    docs = table(spark, [(i, prose(i, 1 + i * 7 % 40), *[None] * 6) for i in range(1500)])
+    want = {(r["doc_id"], r["shard"], r["shard_bytes"], r["shard_docs"]) for r in shards.assign(docs, 5_000).collect()}
+    assert len({len(name) for _, name, *_ in want}) > 1
+    shards.write(docs, str(tmp_path / "out"), 5_000)
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert {(r["doc_id"], r["shard"], r["shard_bytes"], r["shard_docs"]) for r in shards.contents(back).collect()} == want
+
+
+def test_the_job_moves_documents_to_shards(spark, tmp_path):
+    table(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    got = jobs.document_shards(spark, str(tmp_path))
+    assert got.count() == len(odd_rows()) and "/shard=all/" in got.inputFiles()[0]
