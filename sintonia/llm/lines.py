@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sintonia.llm.frames import dealt, saved, text_or_empty
+from sintonia.llm.frames import WORD, dealt, saved, text_or_empty
 from sintonia.operators.joins import join_small
 
-#: Shorter lines stay: one edit makes another word of them.
+#: Shorter lines must repeat exactly: one edit makes another word of them.
 SHORTEST = 12
 
 
@@ -80,16 +80,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns the id, ``line_no`` (from 0), and where the earliest such line stands: ``keep_id``
     and ``keep_line_no``. Earlier means a smaller id, or further up in the same document; a
-    NULL id comes first. Lines end at ``\\n``. Lines under ``shortest`` characters never count.
-    A line counts as a repeat also if the one before it is itself removed. Rows that share an
-    id count as one document, and equal lines at one place as one.
+    NULL id comes first. Lines end at ``\\n``. Lines under ``shortest`` characters only count if
+    they repeat exactly, and not if they are blank. A line counts as a repeat also if the one
+    before it is itself removed. Rows that share an id count as one document, and equal lines at
+    one place as one.
     """
     lines = (docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("no", "line"))
-             .where(F.length("line") >= shortest)
+             .where((F.length("line") >= shortest) | F.col("line").rlike(WORD))
              .select(F.struct("doc", "no").alias("place"), "line", F.xxhash64("line").alias("short_id"),
                      F.unhex(F.md5("line")).alias("line_id")))
     firsts = lines.groupBy("line_id").agg(F.min("place").alias("first"))
-    earliest = firsts.join(saved(_near(lines)), "line_id", "left").select(
+    earliest = firsts.join(saved(_near(lines.where(F.length("line") >= shortest))), "line_id", "left").select(
         "line_id", F.least("first", "near").alias("keep"))
     return (lines.select("line_id", "place").join(earliest, "line_id").where("place != keep")
             .select(F.col("place.doc").alias(id_col), F.col("place.no").alias("line_no"),

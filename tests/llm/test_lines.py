@@ -13,9 +13,9 @@ def _one_edit(a, b):
 def _plain(rows):
     """Compares every line with every earlier one."""
     found, placed = set(), sorted({((r[0] is not None, r[0] or 0), n, line) for r in rows
-                                   for n, line in enumerate((r[1] or "").split("\n")) if len(line) >= 12})
+                                   for n, line in enumerate((r[1] or "").split("\n")) if line.strip()})
     for doc, n, line in placed:
-        near = min((p[:2] for p in placed if p[:2] <= (doc, n) and _one_edit(p[2], line)))
+        near = min((p[:2] for p in placed if p[:2] <= (doc, n) and (p[2] == line or min(len(p[2]), len(line)) >= 12 and _one_edit(p[2], line))))
         if near != (doc, n):
             found.add((doc[1] if doc[0] else None, n, near[0][1] if near[0][0] else None, near[1]))
     return sorted(found, key=repr)
@@ -50,3 +50,8 @@ def test_dropping(spark):
     out = lines.drop_repeated_lines(table(spark, rows))
     assert {r["doc_id"]: r["text"] for r in out.collect()} == {1: rows[0][1], 2: "ok", 3: None}
     assert out.columns == table(spark, rows).columns
+
+
+def test_short_lines_repeat_exactly_or_not_at_all(spark):
+    rows = [(1, "Read more\n今日は晴れ。\n\n \t", *[None] * 6), (2, "Read more\nRead mode\n今日は晴れ。\n\n \t", *[None] * 6)]
+    assert sorted(map(tuple, lines.repeated_lines(table(spark, rows)).collect())) == [(2, 0, 1, 0), (2, 2, 1, 1)]
