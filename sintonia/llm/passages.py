@@ -30,6 +30,8 @@ SHORTEST = 20
 BANDS, ROWS = 8, 2
 AROUND = 6
 STRETCH = 8
+#: Words of a band's paragraphs that one block holds; a task compares two blocks.
+BLOCK = 500_000
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -131,39 +133,54 @@ def _similar(group: pa.Table) -> pa.Table:
     return pa.table([pa.array([x[k] for x in links], pa.binary()) for k in (0, 1)], ["a", "b"])
 
 
+def _blocks(met: DataFrame) -> DataFrame:
+    """``met`` with ``pair``, the two blocks that are compared together, once for each such pair.
+
+    Paragraphs of a band are dealt to its ``blocks``. Any two of them meet in some pair, so all
+    links are found while no task holds more than two blocks.
+    """
+    own = F.pmod(F.xxhash64("unit", F.lit(1)), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: (b != own) | (F.col("blocks") == 1))
+    return met.select("band", "unit", F.explode(F.transform(others, lambda b: F.struct(
+        F.least(b, own).alias("low"), F.greatest(b, own).alias("high")))).alias("pair"))
+
+
 def _only(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose key is in ``wanted``, moved only if that is too large to copy to every task."""
     return df.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, key, "left_semi")
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      block: int = BLOCK) -> DataFrame:
     """Every passage that repeats an earlier one: the id, ``start`` (its first word, from 0),
     ``words``, and ``keep_id`` and ``keep_start`` of the earliest one.
 
     Earlier means a smaller id, or further up in the same document; a NULL id comes first.
     Words are runs without ASCII white space. A repeated paragraph and stretches in it are
     reported each, so rows can overlap. Texts with fewer words than a stretch have no passages.
-    Rows that share an id and a text count as one.
+    Rows that share an id and a text count as one. ``block`` bounds what a task compares, in words.
     """
     spark = docs.sparkSession
     path = new_output_dir(spark, "passages")
     docs.select(F.col(id_col).alias("doc"), F.inline(_column(False)(F.col(text_col)))).write.parquet(path)
     parts = spark.read.parquet(path)
 
-    bands = parts.where(F.size("keys") > 0).select("doc", "unit", F.explode("keys").alias("band"))
+    bands = parts.where(F.size("keys") > 0).select("doc", "unit", "words", F.explode("keys").alias("band"))
     short = F.xxhash64("unit")
     shared = (bands.groupBy("band").agg(F.min(short).alias("low"), F.max(short).alias("high"))
               .where("low != high").select("band"))
-    met = saved(_only(bands, saved(shared), "band").groupBy("band", "unit").agg(F.min("doc").alias("doc")))
+    met = saved(_only(bands, saved(shared), "band").groupBy("band", "unit").agg(
+        F.min("doc").alias("doc"), F.max("words").alias("words")))
     # True copies agree in most bands: of bands with the same paragraphs, one is enough.
     alike = met.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("unit")).alias("x"),
-                                    F.bit_xor(F.xxhash64("unit", F.lit(1))).alias("y"))
-    met = saved(met.join(alike.groupBy("n", "x", "y").agg(F.min("band").alias("band")), "band", "left_semi"))
+                                    F.bit_xor(F.xxhash64("unit", F.lit(1))).alias("y"),
+                                    F.ceil(F.sum("words") / block).alias("blocks"))
+    met = saved(met.drop("words").join(alike.groupBy("n", "x", "y", "blocks").agg(F.min("band").alias("band")), "band"))
     wanted = saved(met.groupBy("unit").agg(F.min("doc").alias("id")))
     texts = _only(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), wanted.select("id").distinct(), "id")
     shingles = _only(texts.select(F.inline(_column(True)(F.col("text")))).select("unit", "keys"), wanted.select("unit"), "unit")
-    links = (met.select("band", "unit").join(shingles.dropDuplicates(["unit"]), "unit")
-             .groupBy("band").applyInArrow(_similar, "a binary, b binary"))
+    links = (_blocks(met).join(shingles.dropDuplicates(["unit"]), "unit")
+             .groupBy("band", "pair").applyInArrow(_similar, "a binary, b binary"))
     roots = components(links)
 
     # Most parts are the only ones of their kind: they are told by a short hash and left out.
