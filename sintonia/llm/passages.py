@@ -145,9 +145,13 @@ def _blocks(met: DataFrame) -> DataFrame:
         F.least(b, own).alias("low"), F.greatest(b, own).alias("high")))).alias("pair"))
 
 
-def _only(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose key is in ``wanted``, moved only if that is too large to copy to every task."""
-    return df.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, key, "left_semi")
+def _only(df: DataFrame, wanted: DataFrame, key: str, nulls: bool = False) -> DataFrame:
+    """The rows of ``df`` whose key is in ``wanted``, moved only if that is too large to copy to every task.
+
+    With ``nulls``, a NULL key matches another."""
+    wanted = wanted.select(F.col(key).alias("wanted"))
+    same = F.col(key).eqNullSafe(F.col("wanted")) if nulls else F.col(key) == F.col("wanted")
+    return df.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, same, "left_semi")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -177,7 +181,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                     F.ceil(F.sum("words") / block).alias("blocks"))
     met = saved(met.drop("words").join(alike.groupBy("n", "x", "y", "blocks").agg(F.min("band").alias("band")), "band"))
     wanted = saved(met.groupBy("unit").agg(F.min("doc").alias("id")))
-    texts = _only(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), wanted.select("id").distinct(), "id")
+    texts = _only(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), wanted.select("id").distinct(), "id", nulls=True)
     shingles = _only(texts.select(F.inline(_column(True)(F.col("text")))).select("unit", "keys"), wanted.select("unit"), "unit")
     links = (_blocks(met).join(shingles.dropDuplicates(["unit"]), "unit")
              .groupBy("band", "pair").applyInArrow(_similar, "a binary, b binary"))
