@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sintonia.llm import (
-    exact, language, licences, lines, mixing, neighbours, passages, shards, simhash, tokens,
+    exact, filters, language, licences, lines, middle, mixing, neighbours, passages, quality, shards, simhash, tokens,
 )
 from sintonia.session import new_output_dir
 
@@ -85,3 +85,25 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of a document that repeats an earlier one of any document."""
     return passages.repeated_passages(documents(spark, root))
+
+
+def filled_middles(spark: SparkSession, root: str) -> DataFrame:
+    """How every document was rearranged for filling in its middle, with digests of the result and
+    of the text restored from it."""
+    made = middle.rearrange(documents(spark, root).select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept, its host considered."""
+    docs = quality.judge(documents(spark, root))
+    return docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                       "kept", "source", "n_lines", "host_documents", "host_rate")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """For every language and every order of five filters, what each step removes."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return filters.audit(filters.failures(documents(spark, root), labels))
