@@ -14,9 +14,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from sintonia.plans import alerts, archive, catalog, feed, maintenance, quality
+from sintonia.plans import alerts, archive, catalog, coverage, feed, maintenance, quality
 
-PLAN_MODULES = (feed, alerts, catalog, archive, maintenance, quality)
+PLAN_MODULES = (feed, alerts, catalog, coverage, archive, maintenance, quality)
 
 
 def jobs() -> dict[str, Callable]:

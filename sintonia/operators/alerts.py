@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning
@@ -12,6 +12,8 @@ from sintonia.functions.matching import prepared_terms, story_matches
 from sintonia.functions.paths import SHARE_PREFIX, alert_audio_url
 from sintonia.functions.text import format_es
 from sintonia.operators.joins import join_small, skew_join
+from sintonia.operators.maintenance import with_new_ids
+from sintonia.operators.matching import keyword_hits
 from sintonia.operators.partitioning import spread
 from sintonia.operators.ranking import grouped_row_number
 
@@ -191,3 +193,26 @@ def alert_keyword_stories(alerts: DataFrame, radio_news: DataFrame, tuning: Tuni
     found = F.when(F.col("keyword").isNull() | F.col("_found_story").isNull(), F.lit(None).cast("boolean")
                    ).otherwise(test)
     return rows.select("id", "news_id", "keyword", found.alias("found"))
+
+
+def same_term(term: Column) -> Column:
+    """What two spellings of an alerted term share: lower case, no spaces at the end."""
+    return F.rtrim(F.lower(term))
+
+
+def missing_alerts(alerts: DataFrame, client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame,
+                   now: datetime, tuning: Tuning = DEFAULT) -> DataFrame:
+    """New alert rows, one per story and term that an assigned client's active keyword finds and no alert names yet.
+
+    ``keyword`` is spelled as under the lowest keyword id that finds it. New ids follow the highest existing
+    one. With the rows appended, a second run finds nothing.
+    """
+    usable = keywords.where(same_term(F.col("term")) != "")
+    hits = keyword_hits(client_news, radio_news, usable, active_only=True, tuning=tuning)
+    found = hits.groupBy("news_id", same_term(F.col("term")).alias("_same")).agg(
+        F.min_by("term", "keyword_id").alias("keyword"))
+    known = alerts.select("news_id", same_term(F.col("keyword")).alias("_same"))
+    new = found.join(known, ["news_id", "_same"], "left_anti").join(
+        radio_news.select(F.col("id").alias("news_id"), "audio_path"), "news_id")
+    stamp = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    return with_new_ids(alerts, new).select("id", "news_id", "keyword", stamp.alias("raised_at"), "audio_path")

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sintonia.functions.paths import parent_directory, path_segments
+from sintonia.functions.paths import media_path, parent_directory, path_segments, station_from_path
+from sintonia.operators.asof import latest_before
 from sintonia.operators.ranking import grouped_neighbors
 
 # File suffixes that count as recordings, compared case-sensitively.
@@ -101,3 +102,44 @@ def recording_neighbors(listing: DataFrame) -> DataFrame:
 def archive_facet_values(facets: DataFrame, level: str, parent: str = "/") -> DataFrame:
     """Names at one browser level under one parent, sorted (what a picker shows)."""
     return facets.where((F.col("level") == level) & (F.col("parent") == parent)).select("name").orderBy("name")
+
+
+def radio_recordings(listing: DataFrame) -> DataFrame:
+    """Radio recordings with the station and start that their path states: station, started_at, recording_path.
+
+    Paths are ``/<station>/<YYYYMM>/<DD>/<HHMMSS>...mp3``; those with an impossible date or time are left out.
+    """
+    part = lambda k: F.regexp_extract("path", r"^/([^/]+)/([0-9]{4})([0-9]{2})/([0-9]{2})/"
+                                              r"([0-9]{2})([0-9]{2})([0-9]{2})[^/]*\.mp3\z", k)
+    numbers = [part(k).try_cast("int") for k in range(2, 8)]
+    started = F.when(numbers[-1] < 60, F.try_make_timestamp_ntz(*numbers))
+    return listing.select(part(1).alias("station"), started.alias("started_at"), F.col("path").alias("recording_path")).where(
+        F.col("started_at").isNotNull())
+
+
+def story_recordings(radio_news: DataFrame, listing: DataFrame) -> DataFrame:
+    """For each story, its station's latest recording begun by the time it aired, and the seconds from one to the other.
+
+    Of recordings that began together, the one with the lowest path counts. Columns: news_id, station,
+    recording_path, started_at, offset_s; the last three are NULL without such a recording.
+    """
+    begun = radio_recordings(listing).groupBy("station", F.col("started_at").alias("aired_at")).agg(
+        F.min("recording_path").alias("recording_path"))
+    stories = radio_news.select(F.col("id").alias("news_id"), station_from_path(media_path(F.col("audio_url"))).alias("station"),
+                                "aired_at")
+    found = latest_before(stories, begun, "station", "aired_at", "recording")
+    return found.select("news_id", "station", "recording.recording_path", F.col("recording.time").alias("started_at"),
+                        F.timestamp_diff("SECOND", F.col("recording.time"), F.col("aired_at")).alias("offset_s"))
+
+
+def catalog_changes(stored: DataFrame, live: DataFrame) -> DataFrame:
+    """What became of each recording since a catalogue was stored: path, change, size.
+
+    ``change`` is new, gone, resized or same. Both sides are listings, of which recordings count. ``size`` is
+    the live size, or the stored one of a recording that is gone.
+    """
+    old = media_files(stored).select("path", F.col("size").alias("old_size"))
+    now = media_files(live).select("path", "size")
+    change = (F.when(F.col("old_size").isNull(), "new").when(F.col("size").isNull(), "gone")
+              .when(F.col("old_size") != F.col("size"), "resized").otherwise("same"))
+    return now.join(old, "path", "full").select("path", change.alias("change"), F.coalesce("size", "old_size").alias("size"))

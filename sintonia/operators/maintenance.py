@@ -14,13 +14,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sintonia.functions.paths import clock_time
 from sintonia.functions.text import utf16_length
 from sintonia.operators.joins import join_small
 from sintonia.operators.ranking import grouped_row_number
+from sintonia.session import checkpoint_root
 
 # Maximum widths, in UTF-16 units, that the monitoring database accepts for online articles.
 ONLINE_NEWS_WIDTHS = {"title": 255, "body": 4000, "link": 500, "outlet_label": 255}
@@ -38,6 +39,23 @@ def with_dense_ids(table: DataFrame, rows: DataFrame, order: Sequence[Column], k
     return numbered.withColumn(out_col or key, _max_id(table, key) + F.col("_pos")).drop("_pos")
 
 
+def with_new_ids(table: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
+    """``rows`` with ``key`` numbered on from the highest in ``table``, without gaps, in no particular order.
+
+    Rows are neither sorted nor moved: each keeps its place in its partition, and the sizes of the
+    partitions before it, one small row each, are added.
+    """
+    checkpoint_root(rows.sparkSession)
+    at = F.col("_at")
+    placed = rows.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_part", F.shiftright(at, 33)).withColumn("_at", at.bitwiseAND((1 << 33) - 1))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(before), "_part").withColumn(
+        key, _max_id(table, key) + F.col("_before") + at + 1).drop("_at", "_part", "_before")
+
+
 def append_rows(table: DataFrame, rows: DataFrame, order: Sequence[Column], key: str = "id",
                 flag: str | None = "is_deleted") -> DataFrame:
     """Append ``rows`` with new dense ids and a false deletion flag; returns the new table.

@@ -8,11 +8,10 @@ network once:
    ``news_id``: the only shuffle that carries bodies;
 2. the per-client keyword table is joined on ``client_id`` with the LIKE test as the
    join's residual condition, so a (story, keyword) pair is materialised only when
-   it matches.  The keyword side is broadcast when a bounded probe shows it is
-   small; otherwise assignments meet groups of their client's terms first in a
-   salted join (a client holding a large share of the assignments is split), and a
-   group is taken apart only where it meets the story, so single pairs of a story
-   and a keyword are never shuffled.
+   it matches.  The keyword side is broadcast when a size check passes; otherwise
+   an index finds the terms that each story mentions, whoever they belong to
+   (:mod:`sintonia.operators.mentions`), and only mentions are joined to
+   assignments and keywords.
 
 Everything downstream (user fan-out, counts, ranks) works on narrow id rows.
 """
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from sintonia.config import DEFAULT, Tuning, effective
 from sintonia.functions.matching import prepared_terms, story_matches
 from sintonia.operators.joins import fits_broadcast, join_small, skew_join
+from sintonia.operators.mentions import literal_terms, mentions, pattern_terms
 from sintonia.operators.partitioning import spread
 from sintonia.session import checkpoint_root
 
@@ -46,7 +46,7 @@ def assignments(client_news: DataFrame) -> DataFrame:
 def story_texts(radio_news: DataFrame) -> DataFrame:
     """Lower-cased title and body per story, computed once per story."""
     return spread(radio_news, "id").select(
-        F.col("id").alias("news_id"), F.col("aired_at"), F.col("outlet_id"),
+        F.col("id").alias("news_id"), "aired_at", "outlet_id", "slot_id",
         F.lower("title").alias("title_l"), F.lower("body").alias("body_l"),
     )
 
@@ -87,14 +87,13 @@ def _hits(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame, ac
         if semi:
             return cand.join(F.broadcast(kw), cond, "left_semi")
         return cand.join(F.broadcast(kw), cond, "inner")
-    # Keyword table too large to copy everywhere: pair assignments with groups of their
-    # client's terms in a salted join (no bodies), then test each term against the story.
-    cand = skew_join(pairs, term_groups(kw, tuning), ["client_id"], "inner", tuning, salt_cols=["news_id"])
-    tested = cand.join(stories, "news_id").select(
-        "client_id", "news_id", "aired_at", "outlet_id", "title_l", "body_l", F.inline("terms")).where(_match())
-    if semi:
-        return tested.select("client_id", "news_id", "aired_at", "outlet_id", "title_l", "body_l")
-    return tested.withColumn("k_client_id", F.col("client_id"))
+    # Keyword table too large to copy everywhere: find what each story mentions of all terms, once
+    # per story, then keep mentions of terms that belong to a client the story is assigned to.
+    said = mentions(stories, pattern_terms(kw), tuning).drop("in_title").join(pairs, "news_id")
+    checkpoint_root(kw.sparkSession)
+    owned = kw.withColumnRenamed("k_client_id", "client_id").drop("term_re", "term_plain")
+    hits = skew_join(said.checkpoint(), owned, ["client_id", "term_l"], "inner", tuning, salt_cols=["news_id"])
+    return hits.withColumn("k_client_id", F.col("client_id"))
 
 
 def keyword_hits(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame,
@@ -124,14 +123,30 @@ def matched_assignments(client_news: DataFrame, radio_news: DataFrame, keywords:
 
 
 def matched_pairs(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame,
-                  active_only: bool = False, tuning: Tuning = DEFAULT) -> DataFrame:
-    """Distinct matched (client_id, news_id) pairs with the story's aired_at and outlet_id.
+                  active_only: bool = False, tuning: Tuning = DEFAULT,
+                  story_cols: Sequence[str] = ("aired_at", "outlet_id")) -> DataFrame:
+    """Distinct matched (client_id, news_id) pairs with columns of the story (aired_at, outlet_id, slot_id).
 
     Uses a semi join, so the keyword test for an assignment stops at its first match.
     """
     hits = _hits(client_news, radio_news, keywords, active_only, tuning, semi=True)
-    return hits.select("client_id", "news_id", "aired_at", "outlet_id").dropDuplicates(
-        ["client_id", "news_id"])
+    return hits.select("client_id", "news_id", *story_cols).dropDuplicates(["client_id", "news_id"])
+
+
+def named_stories(client_news: DataFrame, radio_news: DataFrame, client_accounts: DataFrame,
+                  tuning: Tuning = DEFAULT) -> DataFrame:
+    """Stories that name an active client but are not assigned to it: client_id, news_id, in_title.
+
+    A name counts wherever it stands, in any case, taken literally and without the spaces around
+    it. Clients that share a name each get the story.
+    """
+    clients = client_accounts.where(F.col("is_deleted") == F.lit(False)).select(
+        F.col("id").alias("client_id"), F.lower(F.trim("name")).alias("term_l")).where("term_l != ''")
+    stories = story_texts(radio_news).select("news_id", "title_l", "body_l")
+    said = mentions(stories, literal_terms(clients.withColumnRenamed("term_l", "term")), tuning).checkpoint()
+    named = join_small(said, clients, ["term_l"], "inner", tuning).groupBy("client_id", "news_id").agg(
+        F.bool_or("in_title").alias("in_title"))
+    return named.join(assignments(client_news), ["client_id", "news_id"], "left_anti")
 
 
 def user_links(user_clients: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,23 @@ from sintonia.operators.matching import keyword_hits
 from sintonia.session import checkpoint_root
 
 
+# Columns that refer to the id of another table: table, column, parent.
+REFERENCES = (
+    ("radio_news", "outlet_id", "outlets"),
+    ("radio_news", "slot_id", "programs"),
+    ("programs", "outlet_id", "outlets"),
+    ("rates", "outlet_id", "outlets"),
+    ("rates", "program_id", "programs"),
+    ("audiences", "program_id", "programs"),
+    ("online_news", "outlet_id", "outlets"),
+    ("client_news", "client_id", "client_accounts"),
+    ("client_news", "news_id", "radio_news"),
+    ("user_clients", "client_id", "client_accounts"),
+    ("keywords", "client_id", "client_accounts"),
+    ("alerts", "news_id", "radio_news"),
+)
+
+
 def content_key(title: F.Column, body: F.Column) -> F.Column:
     """SHA-256 of a story's title and body, NULLs distinguished from empty text."""
     def part(c: F.Column) -> F.Column:
@@ -106,3 +126,32 @@ def alert_first_lag(alerts: DataFrame, radio_news: DataFrame) -> DataFrame:
         "news_id", "outlet_id", "aired_at", F.col("f.raised_at").alias("first_raised_at"),
         F.col("f.id").alias("first_alert_id"), F.col("f.keyword").alias("keyword"), "alerts",
         (F.timestamp_diff("MICROSECOND", F.col("aired_at"), F.col("f.raised_at")) / 1_000_000).alias("lag_s"))
+
+
+def broken_links(tables: Mapping[str, DataFrame], references: tuple = REFERENCES) -> DataFrame:
+    """For each reference, its rows, those that are NULL, those that lead nowhere, and the distinct ids missing.
+
+    Every table is read once. Each column is reduced to its distinct values and their counts before these
+    meet the parents' ids, all references in one join, so a value that many rows share is one row there.
+    """
+    keys = ["table_name", "column_name", "parent"]
+
+    def referring(table: str) -> DataFrame:
+        values = F.array(*(F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(p).alias("parent"),
+                                    F.col(c).alias("value")) for t, c, p in references if t == table))
+        return tables[table].select(F.inline(values))
+
+    def union(parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts)
+
+    values = union([referring(t) for t in dict.fromkeys(r[0] for r in references)]).groupBy(*keys, "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    ids = union([tables[p].select(F.lit(p).alias("parent"), F.col("id").alias("value"))
+                 for p in dict.fromkeys(r[2] for r in references)]).distinct().withColumn("known", F.lit(True))
+    orphan = F.col("value").isNotNull() & F.col("known").isNull()
+    counts = values.join(ids, ["parent", "value"], "left").groupBy(*keys).agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+        F.sum(F.when(orphan, F.col("n"))).alias("orphan_count"), F.count_if(orphan).alias("missing_ids"))
+    every = values.sparkSession.createDataFrame(list(references), ", ".join(f"{k} string" for k in keys))
+    return every.join(counts, keys, "left").na.fill(0).select(
+        *keys, "row_count", "null_count", "orphan_count", "missing_ids")

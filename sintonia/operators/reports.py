@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning
@@ -69,3 +69,41 @@ def story_reach_approx(user_clients: DataFrame, client_news: DataFrame, radio_ne
     routes = user_matches(user_clients, client_news, radio_news, keywords, tuning=tuning)
     est = routes.groupBy("news_id").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
     return est.select("news_id", F.greatest(F.col("_est"), F.lit(1)).cast("double").alias("users_estimate"))
+
+
+def coverage_surges(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame, days: int = 7,
+                    tuning: Tuning = DEFAULT) -> DataFrame:
+    """Matched stories per client and air date beside the daily average of the ``days`` dates before.
+
+    Dates without stories count as 0, also those before a client's first story. A story counts on the date it
+    aired, however late it was uploaded. Columns: client_id, aired_on, stories, previous_average.
+    """
+    pairs = matched_pairs(client_news, radio_news, keywords, tuning=tuning).where(F.col("aired_at").isNotNull())
+    daily = pairs.groupBy("client_id", F.to_date("aired_at").alias("aired_on")).agg(F.count(F.lit(1)).alias("stories"))
+    # A client has one row a day here, so its window stays small.
+    before = Window.partitionBy("client_id").orderBy(F.unix_date("aired_on")).rangeBetween(-days, -1)
+    return daily.withColumn("previous_average", F.coalesce(F.sum("stories").over(before), F.lit(0)) / F.lit(float(days)))
+
+
+def programme_coverage(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame, programs: DataFrame,
+                       outlets: DataFrame, rates: DataFrame, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Matched stories per client and programme, with the programme's lowest and highest rate and what the
+    stories would cost at each.
+
+    Stories without a programme form a group of their own. A programme that is deleted, or whose outlet is
+    unknown, is off the rate card and has no rate.
+    """
+    pairs = matched_pairs(client_news, radio_news, keywords, tuning=tuning, story_cols=("slot_id",))
+    counts = pairs.groupBy("client_id", F.col("slot_id").alias("program_id")).agg(F.count(F.lit(1)).alias("stories"))
+    known = outlets.select(F.col("id").alias("outlet_id"), F.lit(True).alias("_known"))
+    ranges = rates.groupBy("program_id").agg(F.min("rate").alias("lowest_rate"), F.max("rate").alias("highest_rate"))
+    card = join_small(programs.select(F.col("id").alias("program_id"), F.col("name").alias("program_name"), "outlet_id",
+                                      "is_deleted"), known, ["outlet_id"], "left", tuning)
+    card = card.join(ranges, "program_id", "left")
+    listed = F.col("_known") & (F.col("is_deleted") == F.lit(False))
+    card = card.select("program_id", "program_name", "outlet_id",
+                       *(F.when(listed, F.col(c)).alias(c) for c in ("lowest_rate", "highest_rate")))
+    out = join_small(counts, card, ["program_id"], "left", tuning)
+    return out.select("client_id", "program_id", "program_name", "outlet_id", "stories", "lowest_rate", "highest_rate",
+                      (F.col("stories") * F.col("lowest_rate")).alias("lowest_cost"),
+                      (F.col("stories") * F.col("highest_rate")).alias("highest_cost"))

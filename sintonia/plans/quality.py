@@ -44,6 +44,11 @@ def alert_first_lag(spark: SparkSession, root: str) -> DataFrame:
     return q_ops.alert_first_lag(t.alerts, t.radio_news)
 
 
+def broken_links(spark: SparkSession, root: str) -> DataFrame:
+    """Per column that refers to another table: its rows, NULLs, and values that lead nowhere."""
+    return q_ops.broken_links(Tables(spark, root))
+
+
 REDELIVERED_STORIES_SQL = """
 WITH g AS (SELECT title, body, min(id) AS first_id, count(*) AS copies FROM radio_news
            WHERE body IS NOT NULL GROUP BY title, body HAVING count(*) > 1)
@@ -95,3 +100,10 @@ SELECT f.news_id, r.outlet_id, r.aired_at, f.raised_at AS first_raised_at, f.id
        f.alerts, epoch_us(f.raised_at) / 1000000.0 - epoch_us(r.aired_at) / 1000000.0 AS lag_s
 FROM f JOIN radio_news r ON r.id = f.news_id
 """
+
+BROKEN_LINKS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{parent}' AS parent, count(*) AS row_count,
+       count(*) FILTER ({column} IS NULL) AS null_count,
+       count(*) FILTER ({column} NOT IN (SELECT id FROM {parent})) AS orphan_count,
+       count(DISTINCT {column}) FILTER ({column} NOT IN (SELECT id FROM {parent})) AS missing_ids FROM {table}"""
+    for table, column, parent in q_ops.REFERENCES)
