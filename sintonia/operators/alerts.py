@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning
 from sintonia.functions.matching import prepared_terms, story_matches
-from sintonia.functions.paths import SHARE_PREFIX, alert_audio_url
+from sintonia.functions.paths import SHARE_PREFIX, alert_audio_url, player_audio_url
 from sintonia.functions.text import format_es
 from sintonia.operators.joins import join_small, skew_join
 from sintonia.operators.maintenance import with_new_ids
@@ -125,7 +125,7 @@ def alert_digest_all_pages(alerts: DataFrame, radio_news: DataFrame, outlets: Da
 
 
 def alert_audio_urls(alerts: DataFrame, prefix: str = SHARE_PREFIX) -> DataFrame:
-    return alerts.select("id", "audio_path", alert_audio_url(F.col("audio_path"), prefix).alias("audio_url"))
+    return alerts.select("id", "audio_path", player_audio_url(F.col("audio_path"), prefix).alias("audio_url"))
 
 
 def table_totals(tables: dict[str, DataFrame], size: int = 10) -> DataFrame:

@@ -69,7 +69,8 @@ def add_filters_for_clients(spark: SparkSession, filters: DataFrame, client_filt
     order and link each to its client.
 
     Writes filters and client_filters under ``out_dir`` and returns one row per new filter:
-    filter_id, source_id, name, client_id.  A filter without a client gets no link.
+    filter_id, source_id, name, client_id, description, is_deleted.  A filter without a client
+    gets no link.
     """
     out = out_dir or new_output_dir(spark, "filters")
     numbered, new_filters, children = maint.append_with_children(
@@ -79,7 +80,8 @@ def add_filters_for_clients(spark: SparkSession, filters: DataFrame, client_filt
     write_table(new_filters, f"{out}/filters")
     links = children["client_filters"].where(F.col("client_id").isNotNull())
     write_table(client_filters.unionByName(links), f"{out}/client_filters")
-    return numbered.select(F.col("new_id").alias("filter_id"), "source_id", "name", "client_id")
+    return numbered.select(F.col("new_id").alias("filter_id"), "source_id", "name", "client_id", "description",
+                           F.lit(False).alias("is_deleted"))
 
 
 def update_programs(spark: SparkSession, programs: DataFrame, changes: DataFrame,

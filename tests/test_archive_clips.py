@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sintonia.functions.paths import (
-    alert_audio_url, clock_time, media_path, station_from_path, to_seconds,
+    alert_audio_url, clock_time, media_path, player_audio_url, station_from_path, to_seconds,
 )
 from sintonia.operators import archive as arc
 from sintonia.operators import clips
@@ -125,3 +125,10 @@ def test_children_of_one_directory(spark):
     assert one == {("file", "a.mp4"), ("directory", "Fragmentos")}
     top = {(r.type, r.name) for r in arc.archive_children(listing, "/").collect()}
     assert top == {("directory", "2024"), ("directory", "emisora-uno"), ("file", "top.mp3")}
+
+
+def test_player_urls_have_one_slash_after_audio(spark):
+    rows = {"//share/x/\\/\\A\\b.mp3": "/audio/A/b.mp3", "//share/x/A//b.mp3": "/audio/A//b.mp3", "//SHARE/x//b": "//SHARE/x//b",
+            "c:\\b": "c:\\b", None: None, "//share/x/": "/audio/"}
+    got = spark.createDataFrame([(p,) for p in rows], "p string").select("p", player_audio_url(F.col("p"), "//share/x/"))
+    assert dict(map(tuple, got.collect())) == rows

@@ -116,7 +116,8 @@ def test_new_filters_are_linked_to_their_clients(spark, tmp_path):
     batch = spark.createDataFrame([(2, "b", None, 9), (1, "a", "x", 8), (3, "c", None, None)],
                                   "source_id long, name string, description string, client_id long")
     new = plans.add_filters_for_clients(spark, filters, links, batch, str(tmp_path / "out"))
-    assert sorted(map(tuple, new.collect())) == [(5, 1, "a", 8), (6, 2, "b", 9), (7, 3, "c", None)]
+    assert sorted(map(tuple, new.collect())) == [
+        (5, 1, "a", 8, "x", False), (6, 2, "b", 9, None, False), (7, 3, "c", None, None, False)]
     written = spark.read.parquet(str(tmp_path / "out" / "filters"))
     assert {r["id"]: r["is_deleted"] for r in written.collect()} == {4: False, 5: False, 6: False, 7: False}
     linked = spark.read.parquet(str(tmp_path / "out" / "client_filters"))
