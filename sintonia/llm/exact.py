@@ -70,8 +70,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`mark_duplicates` keeps, with their own columns.
-
-    An input column named like an added one is lost.
-    """
-    return mark_duplicates(docs, id_col, text_col).where("kept").drop(*ADDED)
+    """The rows of ``docs`` that :func:`mark_duplicates` keeps, with their own columns."""
+    aside = {c: free_name(docs, f"own_{c}") for c in docs.columns if c.lower() in ADDED}
+    kept = mark_duplicates(docs.withColumnsRenamed(aside), aside.get(id_col, id_col), aside.get(text_col, text_col))
+    return kept.where("kept").drop(*ADDED).withColumnsRenamed({new: old for old, new in aside.items()})

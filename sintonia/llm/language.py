@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 PER_LANGUAGE = 400
 LARGEST_SAMPLE = 4_000
+#: Characters learned of one document at most.
+PASSAGE = 4_000
 BUCKETS = 1 << 14
 WIDTH = 16
 GRAMS = (1, 2, 3)
@@ -164,7 +166,9 @@ def held_out(id_col: str = "doc_id") -> Column:
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> Model:
     """A model of the labelled documents that are not :func:`held_out`.
 
-    Only ids and labels are ranked; the texts of the chosen few are fetched after that.
+    Only ids and labels are ranked; the texts of the chosen few are fetched after that. Of a long
+    text a passage of ``PASSAGE`` characters is learned, from a place that its id decides, and of
+    rows that share an id and label one, so what reaches the driver is bounded.
     """
     ids = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull()
                      & ~held_out(id_col)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
@@ -174,9 +178,12 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_c
         turn = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         ids = ids.withColumn("turn", turn).where(F.col("turn") <= PER_LANGUAGE)
     chosen = ids.orderBy("turn", *order).limit(LARGEST_SAMPLE)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(chosen.distinct()), "id").where(F.col("text").isNotNull()).toArrow()
-    rows = rows.sort_by([("id", "ascending"), ("label", "ascending"), ("text", "ascending")]).slice(0, LARGEST_SAMPLE)
+    start = F.pmod(F.xxhash64(id_col), F.greatest(F.length(text_col) - PASSAGE + 1, F.lit(1))).cast("int") + 1
+    texts = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.substring(F.col(text_col), start, F.lit(PASSAGE)).alias("text"))
+    rows = texts.join(F.broadcast(chosen.select("id", "label").distinct()), "id").groupBy("id", "label").agg(
+        F.min("text").alias("text")).toArrow()
+    rows = rows.sort_by([("id", "ascending"), ("label", "ascending")]).slice(0, LARGEST_SAMPLE)
     return train(rows["text"].to_pylist(), rows["label"].to_pylist())
 
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sintonia.llm.frames import dealt, saved
+from sintonia.llm.frames import dealt, free_name, saved
 from sintonia.llm.graph import components
 
 SHINGLE = 3
@@ -100,6 +100,20 @@ def links(prints: DataFrame) -> DataFrame:
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS)
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
+    """Each row's id, ``row_key`` (a hash of id and text), fingerprint ``f``, and the id and key of the
+    ``first`` row of its group: the smallest id, NULL being larger than any."""
+    key = F.xxhash64(id_col, text_col).alias("row_key")
+    prints = saved(docs.select(F.col(id_col).alias("id"), key, fingerprints(shingle)(F.col(text_col)).alias("f")))
+    row = F.struct(F.col("id").isNull().alias("none"), "id", "row_key")
+    firsts = saved(prints.groupBy("f").agg(F.min(row).alias("first")))
+    roots = components(links(firsts.select("f")))
+    grouped = firsts.join(roots.withColumnRenamed("node", "f"), "f", "left").withColumn("root", F.coalesce("root", "f"))
+    named = grouped.groupBy("root").agg(F.min("first").alias("least"))
+    names = grouped.join(named, "root").select("f", F.col("least").alias("first"))
+    return prints.join(names, "f")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = SHINGLE) -> DataFrame:
     """Each document's fingerprint and group: the id, ``fingerprint`` (16 hex digits) and
@@ -109,22 +123,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     group but never name one, unless it has no other id. Repeated ids give repeated rows. An
     empty table stays empty.
     """
-    prints = saved(docs.select(id_col, fingerprints(shingle)(F.col(text_col)).alias("f")))
-    firsts = saved(prints.groupBy("f").agg(F.min(id_col).alias("first")))
-    roots = components(links(firsts.select("f")))
-    grouped = firsts.join(roots.withColumnRenamed("node", "f"), "f", "left").withColumn("root", F.coalesce("root", "f"))
-    named = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    names = grouped.join(named, "root").select("f", "component_id")
-    return prints.join(names, "f").select(
-        id_col, F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")
+    return _grouped(docs, id_col, text_col, shingle).select(
+        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"),
+        F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = SHINGLE) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id.
-
-    Rows with that id all stay, and so do rows without an id, which nothing can name.
-    """
-    groups = near_duplicates(docs, id_col, text_col, shingle)
-    gone = saved(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group: one with the smallest id, or any if none has an id."""
+    key, own = free_name(docs, "row_key"), docs.columns
+    groups = saved(_grouped(docs, id_col, text_col, shingle).select(
+        F.col("id").alias("x_id"), F.col("row_key").alias("x_key"),
+        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("row_key") == F.col("first.row_key"))).alias("stays")))
+    docs = docs.withColumn(key, F.xxhash64(id_col, text_col))
+    same = F.col(id_col).eqNullSafe(F.col("x_id")) & (F.col(key) == F.col("x_key"))
+    left = docs.join(groups.where("not stays").distinct(), same, "left_anti")
+    # Rows alike in id and text stay together so far. They are few, if any.
+    alike = saved(groups.where("stays").groupBy("x_id", "x_key").count().where("count > 1"))
+    if not alike.isEmpty():
+        left = left.join(alike, same, "left_anti").union(docs.join(alike, same, "left_semi").dropDuplicates([id_col, key]))
+    return left.select(*own)

@@ -7,6 +7,9 @@ encoded where they are scanned: no shuffle.
 A text longer than ``PIECE`` characters is encoded in pieces. Pieces end only between a
 letter or digit and a space. The split pattern never matches across such a place, and
 nothing before it looks ahead past it, so the ids are those of the whole text.
+
+White space of such a length is more than the pattern can match. It is one token run by itself:
+all of it at the end of a text, else all but the last character, which belongs to what follows.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from pyspark.sql import functions as F
 #: How text is split before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = 50_000
+#: What the split pattern takes for white space.
+_SPACES = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _SAFE_END = re.compile(r"[^\W_](?= )")
 
 
@@ -42,6 +47,12 @@ def codec(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def _white_space(text: str, size: int) -> Iterator[tuple[int, int]]:
+    """Start and end of what the split pattern would match of each white space of ``size`` or more."""
+    for run in re.finditer(f"{_SPACES}{{{max(2, size)},}}", text):
+        yield run.start(), run.end() - (run.end() < len(text))
+
+
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     """``text`` cut after at least ``size`` characters each, only where no token can cross."""
     start = 0
@@ -51,11 +62,23 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
     yield text[start:]
 
 
+@lru_cache(maxsize=2)
+def unsplit(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same tokenizer for a text that is one match of the split pattern."""
+    return tiktoken.Encoding("unsplit", pat_str="(?s).+", special_tokens={},
+                             mergeable_ranks={encoding.decode_single_token_bytes(i): i for i in range(encoding.n_vocab)})
+
+
 def encode(encoding: tiktoken.Encoding, text: str | None, size: int = PIECE) -> list[int]:
     """Token ids of a whole text; none for NULL or an empty one."""
     if len(text or "") <= size:
         return encoding.encode_ordinary(text or "")
-    return [i for piece in pieces(text, size) for i in encoding.encode_ordinary(piece)]
+    ids, done = [], 0
+    for start, end in _white_space(text, size):
+        ids += [i for piece in pieces(text[done:start], size) for i in encoding.encode_ordinary(piece)]
+        ids += unsplit(encoding).encode_ordinary(text[start:end])
+        done = end
+    return ids + [i for piece in pieces(text[done:], size) for i in encoding.encode_ordinary(piece)]
 
 
 def encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):

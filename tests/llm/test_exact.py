@@ -36,10 +36,11 @@ def test_a_text_with_a_third_of_all_rows(spark):
 
 
 def test_dropping_leaves_one_whole_row_for_each_text(spark):
-    left = exact.drop_duplicates(table(spark).drop("kept"))
+    left = exact.drop_duplicates(table(spark))
     texts = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t, in left.select("text").collect()]
     assert len(texts) == len(set(texts)) == len({e[4] for e in _expected(odd_rows())})
-    assert left.columns == [c.split()[0] for c in SCHEMA.split(", ") if c != "kept string"]
+    assert left.columns == [c.split()[0] for c in SCHEMA.split(", ")]
+    assert "clash" in {kept for kept, in left.select("kept").collect()}
 
 
 def test_empty_table(spark):

@@ -1,7 +1,7 @@
 import random
 
 import xxhash
-from rows import odd_rows, table
+from rows import odd_rows, prose, table
 
 from sintonia.llm import simhash
 
@@ -77,5 +77,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(i for i, in left.select("doc_id").collect()) == sorted(groups)
 
 
+def test_one_row_stays_whatever_the_ids(spark):
+    # Made-up rows: an id with two texts, near copies without an id, and rows that repeat whole.
+    a, b, c = prose(1, 90), prose(2, 90), prose(3, 90)
+    rows = [(2, a), (5, a), (5, b), (7, b), (None, c), (None, c), (None, c + " "), (9, prose(4, 90)), (9, prose(4, 90)), (None, a)]
+    left = simhash.drop_near_duplicates(table(spark, [(i, t, *[None] * 6) for i, t in rows]))
+    got = [(r["doc_id"], r["text"].strip()) for r in left.collect()]
+    assert sorted(got, key=repr) == sorted([(2, a), (5, b), (None, c), (9, prose(4, 90))], key=repr)
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(table(spark, [])).count() == 0

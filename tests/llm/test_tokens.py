@@ -25,6 +25,15 @@ def test_pieces_of_long_texts_give_the_same_ids():
         assert tokens.encode(plain, text, size) == plain.encode_ordinary(text)
 
 
+def test_white_space_too_long_for_the_split_pattern():
+    plain = tokens.codec(tokens.read_ranks(jobs.rank_path()))
+    for spaces in (" " * 90, "\n" * 90, " \t\u3000\n" * 30, " " * 90 + "\n"):
+        for text in (spaces, "a" + spaces, spaces + "b", f"a{spaces}b", f"7{spaces}. x{spaces}é {spaces}"):
+            assert tokens.encode(plain, text, 50) == plain.encode_ordinary(text)
+    text = "word" + " " * 5_000_000 + "end"
+    assert plain.decode(tokens.encode(plain, text)) == text
+
+
 def test_digests(spark):
     (row,) = jobs.digests(table(spark, [(5, "a b", *[None] * 6)]), jobs.rank_path()).collect()
     ids = tokens.codec(tokens.read_ranks(jobs.rank_path())).encode_ordinary("a b")
