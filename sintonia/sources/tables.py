@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sintonia.sources.buckets import bucketed_name
 from sintonia.sources.schemas import SCHEMAS
 
 
@@ -16,8 +17,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     The schema is applied at the scan, so Parquet column types that disagree with the
     declaration fail the job instead of being coerced, and projections and filters
-    written downstream are pushed into the Parquet reader.
+    written downstream are pushed into the Parquet reader.  Where the session knows a
+    bucketed copy (:func:`sintonia.sources.buckets.store_bucketed`), that is read.
     """
+    if spark.catalog.tableExists(bucketed_name(root, name)):
+        return spark.table(bucketed_name(root, name))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

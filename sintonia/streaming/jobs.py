@@ -40,9 +40,11 @@ from sintonia.operators.matching import (
     assignments, keyword_hits, match_keywords, story_matches, term_groups, user_links,
 )
 from sintonia.sources.sinks import write_table
+from sintonia.sources.buckets import edit_keyed
 from sintonia.sources.versions import drop_version, read_version, write_version
 
 HIT = "client_id long, news_id long, keyword_id long, term string"
+MATCH = "client_id long, news_id long, n_keywords long"
 LATEST = "keyword string, id long, news_id long, raised_at timestamp_ntz"
 
 
@@ -243,8 +245,16 @@ def merge_matched_assignments(stored: DataFrame, new_matches: DataFrame) -> Data
     return keep.unionByName(new_matches.select("client_id", "news_id", "n_keywords"))
 
 
+def merge_stored_matches(spark: SparkSession, path: str, new_matches: DataFrame) -> int:
+    """:func:`merge_matched_assignments` into a table that :func:`sintonia.sources.buckets.create_keyed` wrote by
+    client_id and news_id.  Only buckets with new matches are read and rewritten; returns their number."""
+    return edit_keyed(spark, path, MATCH, ["client_id", "news_id"], new_matches,
+                      lambda stored: merge_matched_assignments(stored, new_matches))
+
+
 __all__ = [
     "static_match_inputs", "stream_hits", "start_keyword_hits", "start_live_hits",
     "read_live_hits", "start_alert_latest", "read_alert_latest", "feed_increments",
     "start_feed_totals", "read_feed_totals", "merge_matched_assignments",
+    "merge_stored_matches",
 ]
