@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from sintonia.llm.frames import WORD, dealt, saved, text_or_empty
 from sintonia.operators.joins import join_small
 
-#: Shorter lines must repeat exactly: one edit makes another word of them.
-SHORTEST = 12
-
 
 def segments(lines: DataFrame) -> DataFrame:
     """``lines`` with a row for each segment of ``line``: ``rest``, a hash of the line without
@@ -75,18 +72,18 @@ def _near(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   shortest: int = SHORTEST) -> DataFrame:
+                   shortest: int = 1) -> DataFrame:
     """Every line that repeats an earlier one, exactly or but for one edit.
 
     Returns the id, ``line_no`` (from 0), and where the earliest such line stands: ``keep_id``
     and ``keep_line_no``. Earlier means a smaller id, or further up in the same document; a
-    NULL id comes first. Lines end at ``\\n``. Lines under ``shortest`` characters only count if
-    they repeat exactly, and not if they are blank. A line counts as a repeat also if the one
+    NULL id comes first. Lines end at ``\\n``, and blank ones don't count. Lines under ``shortest``
+    characters only count if they repeat exactly. A line counts as a repeat also if the one
     before it is itself removed. Rows that share an id count as one document, and equal lines at
     one place as one.
     """
     lines = (docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("no", "line"))
-             .where((F.length("line") >= shortest) | F.col("line").rlike(WORD))
+             .where(F.col("line").rlike(WORD))
              .select(F.struct("doc", "no").alias("place"), "line", F.xxhash64("line").alias("short_id"),
                      F.unhex(F.md5("line")).alias("line_id")))
     firsts = lines.groupBy("line_id").agg(F.min("place").alias("first"))
@@ -98,7 +95,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        shortest: int = SHORTEST) -> DataFrame:
+                        shortest: int = 1) -> DataFrame:
     """``docs`` with their :func:`repeated_lines` taken out of the text; NULL texts stay NULL."""
     gone = repeated_lines(docs, id_col, text_col, shortest).groupBy(F.col(id_col).alias("r_id")).agg(
         F.collect_set("line_no").alias("r_gone"))

@@ -65,13 +65,23 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1)
 
 
+def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and ids, one for each id: the first in the order of their components."""
+    x, ids = _matrix(rows), rows["id"].to_numpy()
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*x.T[::-1], ids))
+        order = order[np.unique(ids[order], return_index=True)[1]]
+        x, ids = x[order], ids[order]
+    return x, ids
+
+
 def search(rows: pa.Table, queries: pa.Table, longest: float, k: int) -> pa.Table:
     """The ``k`` rows of a block with the largest inner product with each query, by :class:`Tree`."""
     empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
                       "score": pa.array([], pa.float64())})
     if not len(rows) or not len(queries):
         return empty
-    x, ids, q, query_ids = _matrix(rows), rows["id"].to_numpy(), _matrix(queries), queries["id"].to_numpy()
+    (x, ids), (q, query_ids) = _by_id(rows), _by_id(queries)
     lines = np.random.default_rng(11).normal(size=(x.shape[1] + 1, WIDTH))
     level = np.sqrt(np.maximum(0, longest**2 - (x * x).sum(axis=1)))
     tree = Tree(np.column_stack([x, level]) @ lines)
@@ -118,18 +128,15 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact inner product
     in double precision. Ties go to the smaller id; with fewer other rows, all are returned.
-    Rows without an id or a :func:`usable` vector take no part, nor do vectors of another
-    length than most have. Rows that share an id are never each other's neighbours.
+    Rows without an id or a :func:`usable` vector take no part. Of rows that share an id, one
+    counts, as neighbour and as query. Shorter vectors count as if zeros followed.
     """
     good = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), queries.alias("asks"))
     squared = F.aggregate("v", F.lit(0.0), lambda total, c: total + c * c)
-    lengths = good.groupBy(F.size("v").alias("n")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.col("asks").cast("int")).alias("asking"),
-        F.sqrt(F.max(squared)).alias("longest"))
-    usual = lengths.orderBy(F.desc("rows"), F.desc("n")).first()
-    n, rows, asking, longest = usual or (0, 0, 0, 1.0)
-    good = good.where(F.size("v") == n)
+    n, rows, asking, longest = good.agg(F.max(F.size("v")), F.count(F.lit(1)), F.count_if("asks"),
+                                        F.sqrt(F.max(squared))).first()
+    good = good.withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(n or 0) - F.size("v"))))
     parts, asks = max(1, math.ceil(rows / BLOCK)), max(1, math.ceil((asking or 0) / QUERY_BLOCK))
     own = lambda count, word: F.pmod(F.xxhash64("id", F.lit(word)), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

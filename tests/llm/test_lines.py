@@ -15,7 +15,7 @@ def _plain(rows):
     found, placed = set(), sorted({((r[0] is not None, r[0] or 0), n, line) for r in rows
                                    for n, line in enumerate((r[1] or "").split("\n")) if line.strip()})
     for doc, n, line in placed:
-        near = min((p[:2] for p in placed if p[:2] <= (doc, n) and (p[2] == line or min(len(p[2]), len(line)) >= 12 and _one_edit(p[2], line))))
+        near = min((p[:2] for p in placed if p[:2] <= (doc, n) and _one_edit(p[2], line)))
         if near != (doc, n):
             found.add((doc[1] if doc[0] else None, n, near[0][1] if near[0][0] else None, near[1]))
     return sorted(found, key=repr)
@@ -25,7 +25,7 @@ def test_repeats_match_a_plain_comparison(spark):
     first = prose(9, 12)
     near = [first, first[:-1], first[1:], first + "x", first[:30] + first[31:], first[:30] + "#" + first[31:],
             first[:30] + "##" + first[32:], first.replace("a", "b", 1), first[:5] + "é" + first[5:], "aaaaaaaaaaaaa",
-            "aaaaaaaaaaaaaa", "aaaaaaaaaaaab", "short", "short", "", first, "page number 1 of 9", "page number 2 of 9"]
+            "aaaaaaaaaaaaaa", "aaaaaaaaaaaab", "short", "short", "", "a", "b", "ab", "c d", "é", "shirt", first, "page number 1 of 9", "page number 2 of 9"]
     rows = [(i, "\n".join(near[i % len(near):] + [prose(i, 9)]), *[None] * 6) for i in range(25)]
     got = lines.repeated_lines(table(spark, rows))
     assert sorted(map(tuple, got.collect()), key=repr) == _plain(rows)
@@ -52,6 +52,6 @@ def test_dropping(spark):
     assert out.columns == table(spark, rows).columns
 
 
-def test_short_lines_repeat_exactly_or_not_at_all(spark):
+def test_short_lines_can_be_left_to_exact_repeats(spark):
     rows = [(1, "Read more\n今日は晴れ。\n\n \t", *[None] * 6), (2, "Read more\nRead mode\n今日は晴れ。\n\n \t", *[None] * 6)]
-    assert sorted(map(tuple, lines.repeated_lines(table(spark, rows)).collect())) == [(2, 0, 1, 0), (2, 2, 1, 1)]
+    assert sorted(map(tuple, lines.repeated_lines(table(spark, rows), shortest=12).collect())) == [(2, 0, 1, 0), (2, 2, 1, 1)]

@@ -38,6 +38,13 @@ def test_small_and_odd_vectors(spark):
     assert neighbours.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_and_shorter_vectors_count_once_and_in_full(spark):
+    rows = [(i, [float(i % 7), 1.0, float(i)]) for i in range(60)] + [(60, [2.0, 5.0])]
+    twice = spark.createDataFrame([(i, v, None, None, None, None) for i, v in rows * 2], SCHEMA)
+    want = _plain([(i, v + [0.0] * (3 - len(v))) for i, v in rows], 5, 10)
+    assert _got(neighbours.nearest(twice, F.col("vec_id") % 10 == 0, 5)) == want
+
+
 def test_recall_on_stored_vectors(spark):
     vectors = spark.read.parquet(os.environ["TEST_DATA_DIR"] + "/sf0.1/embeddings.parquet")
     want = _plain([tuple(r) for r in vectors.select("vec_id", "embedding").collect()], 20, 100)
