@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Tuning:
-    # A join side is broadcast only when a bounded probe shows it has at most this many
+    # A join side is broadcast only when a count of it shows at most this many
     # rows and bytes; otherwise the job takes a shuffle join.
     broadcast_max_rows: int = 2_000_000
     broadcast_max_bytes: int = 128 << 20
