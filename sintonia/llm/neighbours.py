@@ -2,13 +2,16 @@
 
 Vectors are projected onto ``WIDTH`` random Gaussian directions. For two vectors at distance
 ``d``, the squared distance of their projections is ``d * d`` times a chi-square variable with
-``WIDTH`` degrees of freedom. A search takes the leaves of a kd-tree over the projections in
-the order of their distance, compares the original vectors in them, and stops once any nearer
-vector would have shown up by now with probability ``CERTAINTY``.
+``WIDTH`` degrees of freedom. A search takes vectors in the order of their projected distance,
+compares the original ones, and stops once any nearer vector would have shown up by now with
+probability ``CERTAINTY``.
+
+A kd-tree over the projections, fitted on a bounded sample, deals all rows to cells. A query first
+searches its own cell. The neighbours found there tell how far others can be, so it goes on only to
+cells that are near enough. On data with structure these are few, however large the table is.
 
 The largest inner product is turned into the smallest distance by one more coordinate that
-makes all vectors equally long. The rows are dealt to blocks with a tree each, and blocks of
-queries visit every block of rows.
+makes all vectors equally long.
 """
 
 from __future__ import annotations
@@ -20,11 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WIDTH = 8
+from sintonia.llm.frames import saved
+
+WIDTH = 16
 CERTAINTY = 0.97
-LEAF = 64
-BLOCK = 8_192
+#: Rows of a cell that a task searches at once; larger cells are searched in parts.
+CELL = 4_096
+#: The tree has at most 2**MAX_DEPTH cells and is fitted on about SAMPLE rows for each.
+MAX_DEPTH, SAMPLE = 14, 16
 QUERY_BLOCK = 4_096
+FOUND = "query_id long, vec_id long, score double"
 
 
 def chi_square_limit(certainty: float = CERTAINTY, degrees: int = WIDTH) -> float:
@@ -38,82 +46,92 @@ def chi_square_limit(certainty: float = CERTAINTY, degrees: int = WIDTH) -> floa
 
 
 class Tree:
-    """The leaves of a kd-tree: rows in leaf order, where each leaf begins, and its box."""
-
-    def __init__(self, points: np.ndarray):
-        self.order, self.starts, todo = [], [0], [np.arange(len(points))]
-        boxes = []
-        while todo:
-            rows = todo.pop()
-            low, high = points[rows].min(axis=0), points[rows].max(axis=0)
-            if len(rows) <= LEAF:
-                self.order.append(rows)
-                self.starts.append(self.starts[-1] + len(rows))
-                boxes.append((low, high))
-            else:
-                rows = rows[np.argpartition(points[rows, (high - low).argmax()], len(rows) // 2)]
-                todo += [rows[:len(rows) // 2], rows[len(rows) // 2:]]
-        self.order = np.concatenate(self.order)
-        self.low, self.high = (np.array(x) for x in zip(*boxes))
-
-    def distances(self, point: np.ndarray) -> np.ndarray:
-        """Squared distance from a point to the box of each leaf."""
-        return (np.maximum(0, np.maximum(self.low - point, point - self.high)) ** 2).sum(axis=1)
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1)
-
-
-def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and ids, one for each id: the first in the order of their components."""
-    x, ids = _matrix(rows), rows["id"].to_numpy()
-    if len(np.unique(ids)) < len(ids):
-        order = np.lexsort((*x.T[::-1], ids))
-        order = order[np.unique(ids[order], return_index=True)[1]]
-        x, ids = x[order], ids[order]
-    return x, ids
+    """A kd-tree of 2**depth cells: the direction and place of each split, level by level."""
+
+    def __init__(self, points: np.ndarray, depth: int):
+        self.depth, self.directions, self.places, groups = depth, [], [], [points]
+        for _ in range(depth):
+            halves = []
+            for group in groups:
+                widest = int(np.ptp(group, axis=0).argmax()) if len(group) else 0
+                place = float(np.median(group[:, widest])) if len(group) else 0.0
+                above = group[:, widest] > place
+                halves += [group[~above], group[above]]
+                self.directions.append(widest)
+                self.places.append(place)
+            groups = halves
+        self.directions, self.places = np.array(self.directions, int), np.array(self.places)
+
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        node, row = np.zeros(len(points), int), np.arange(len(points))
+        for _ in range(self.depth):
+            node = 2 * node + 1 + (points[row, self.directions[node]] > self.places[node])
+        return node - (2**self.depth - 1)
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(ends, rows.astype(np.float32).ravel())
+
+
+def _projection(longest: float, asking: bool):
+    """A column function that projects vectors, or queries, made as long as the longest vector."""
+    def column(vectors: pa.Array) -> pa.Array:
+        if not len(vectors):
+            return pa.array([], pa.list_(pa.float32()))
+        x = _matrix(vectors)
+        squared = (x * x).sum(axis=1)
+        if asking:
+            x, level = x * (longest / np.sqrt(squared))[:, None], np.zeros(len(x))
+        else:
+            level = np.sqrt(np.maximum(0, longest**2 - squared))
+        lines = np.random.default_rng(11).normal(size=(x.shape[1] + 1, WIDTH))
+        return _lists(np.column_stack([x, level]) @ lines)
+
+    return F.arrow_udf(column, "array<float>")
+
+
+def _reach(kth: np.ndarray, length: np.ndarray, longest: float) -> np.ndarray:
+    """The squared projected distance that a vector with an inner product of at least ``kth`` hardly exceeds."""
+    return chi_square_limit() * np.maximum(0, 2 * longest**2 - 2 * longest * kth / length) + 1e-5 * longest**2
 
 
 def search(rows: pa.Table, queries: pa.Table, longest: float, k: int) -> pa.Table:
-    """The ``k`` rows of a block with the largest inner product with each query, by :class:`Tree`."""
-    empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
-                      "score": pa.array([], pa.float64())})
-    if not len(rows) or not len(queries):
-        return empty
-    (x, ids), (q, query_ids) = _by_id(rows), _by_id(queries)
-    lines = np.random.default_rng(11).normal(size=(x.shape[1] + 1, WIDTH))
-    level = np.sqrt(np.maximum(0, longest**2 - (x * x).sum(axis=1)))
-    tree = Tree(np.column_stack([x, level]) @ lines)
-    x, ids = x[tree.order], ids[tree.order]
-    lengths = np.sqrt((q * q).sum(axis=1))
-    projected = q * (longest / lengths)[:, None] @ lines[:-1]
-    limit, slack, found = chi_square_limit(), 1e-9 * longest, []
-    for i, query in enumerate(q):
-        away = tree.distances(projected[i])
-        leaves = away.argsort(kind="stable")
-        score, seen, at, step = np.full(len(x), -np.inf), 0, 0, 8
-        while at < len(leaves):
-            for leaf in leaves[at:at + step]:
-                part = slice(tree.starts[leaf], tree.starts[leaf + 1])
-                score[part] = x[part] @ query
-                seen += part.stop - part.start
-            at, step = at + step, step * 2
-            if at < len(leaves) and seen > k:
-                # One more than k, as the query may be among them.
-                kth = np.partition(score, -k - 1)[-k - 1]
-                distance = max(0.0, 2 * longest**2 - 2 * longest * kth / lengths[i])
-                if away[leaves[at]] > limit * distance + slack * longest:
+    """The ``k`` other rows with the largest inner product with each query, as far as they reach its ``kth``."""
+    found = [(np.array([], np.int64), np.array([], np.int64), np.array([]))]
+    if len(rows) and len(queries):
+        x, p, ids = _matrix(rows["v"]), _matrix(rows["p"]), rows["id"].to_numpy()
+        q, asked, query_ids = _matrix(queries["v"]), _matrix(queries["p"]), queries["id"].to_numpy()
+        lengths, known = np.sqrt((q * q).sum(axis=1)), queries["kth"].to_numpy()
+        across = (p * p).sum(axis=1)
+        for i, query in enumerate(q):
+            away = across + asked[i] @ asked[i] - 2 * (p @ asked[i])
+            kth = known[i]
+            likely = np.flatnonzero((ids != query_ids[i]) & (away <= _reach(kth, lengths[i], longest)))
+            likely = likely[away[likely].argsort(kind="stable")]
+            score, step = np.array([]), 4 * k
+            while len(score) < len(likely):
+                at = len(score)
+                # Equal vectors lie equally far: all of them are compared, as the smallest ids count.
+                if at and away[likely[at]] > max(_reach(kth, lengths[i], longest), away[likely[at - 1]] + 1e-5 * longest**2):
                     break
-        score[ids == query_ids[i]] = -np.inf
-        near = np.flatnonzero(np.isfinite(score))
-        if len(near) > k:
-            near = near[score[near] >= np.partition(score[near], -k)[-k] - slack * lengths[i]]
-        # Summed alike wherever a row stands, so that equal vectors tie.
-        exact = (x[near] * query).sum(axis=1)
-        best = np.lexsort((ids[near], -exact))[:k]
-        found.append((np.full(len(best), query_ids[i]), ids[near][best], exact[best]))
-    return pa.table([np.concatenate(c) for c in zip(*found)], empty.column_names)
+                score = np.concatenate([score, x[likely[at:at + step]] @ query])
+                step *= 2
+                if len(score) >= k:
+                    kth = max(kth, np.partition(score, -k)[-k])
+            near = likely[:len(score)][score >= kth - 1e-9 * longest * lengths[i]]
+            # Summed alike wherever a row stands, so that equal vectors tie.
+            exact = (x[near] * query).sum(axis=1)
+            best = np.lexsort((ids[near], -exact))[:k]
+            found.append((np.full(len(best), query_ids[i]), ids[near][best], exact[best]))
+    return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
 
 def usable(vector: Column) -> Column:
@@ -122,6 +140,30 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & F.forall(vector, finite) & F.exists(vector, lambda c: c != 0)
 
 
+def _visited(points: DataFrame, visits: DataFrame, longest: float, k: int) -> DataFrame:
+    """What queries find in the cells that they visit.
+
+    Large cells are dealt to parts, and many queries of a cell to batches, so that no task holds
+    more than a part and a batch. Rows move only for cells with visitors.
+    """
+    # One row for each cell, so at most 2**MAX_DEPTH.
+    cells = points.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL).alias("parts")).join(
+        visits.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).alias("batches")), "cell")
+    cells = F.broadcast(saved(cells))
+    own = lambda count, word: F.pmod(F.xxhash64("id", F.lit(word)), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    key = ["cell", "part", "batch"]
+    rows = points.join(cells, "cell").select("id", "v", "p", "cell", own("parts", "row").alias("part"), every("batches").alias("batch"))
+    asked = visits.join(cells, "cell").select(*(F.col(c).alias(c) for c in ("id", "v", "p", "kth", "cell")),
+                                              every("parts").alias("part"), own("batches", "query").alias("batch"))
+    return rows.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(lambda a, b: search(a, b, longest, k), FOUND)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """For each row where ``queries`` holds, the ``k`` other rows with the largest inner product.
@@ -129,21 +171,45 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact inner product
     in double precision. Ties go to the smaller id; with fewer other rows, all are returned.
     Rows without an id or a :func:`usable` vector take no part. Of rows that share an id, one
-    counts, as neighbour and as query. Shorter vectors count as if zeros followed.
+    counts, as neighbour and as query: the first in the order of components. Shorter vectors
+    count as if zeros followed.
     """
     good = vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), queries.alias("asks"))
-    squared = F.aggregate("v", F.lit(0.0), lambda total, c: total + c * c)
-    n, rows, asking, longest = good.agg(F.max(F.size("v")), F.count(F.lit(1)), F.count_if("asks"),
-                                        F.sqrt(F.max(squared))).first()
-    good = good.withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(n or 0) - F.size("v"))))
-    parts, asks = max(1, math.ceil(rows / BLOCK)), max(1, math.ceil((asking or 0) / QUERY_BLOCK))
-    own = lambda count, word: F.pmod(F.xxhash64("id", F.lit(word)), F.lit(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    base = good.select("id", "v", own(parts, "row").alias("part"), every(asks).alias("batch"))
-    asked = good.where("asks").select("id", "v", every(parts).alias("part"), own(asks, "query").alias("batch"))
-    found = base.groupBy("part", "batch").cogroup(asked.groupBy("part", "batch")).applyInArrow(
-        lambda a, b: search(a, b, longest, k), "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), queries.alias("asks"))
+    squared = F.aggregate("v", F.lit(0.0), lambda total, c: total + c.cast("double") * c)
+    n, rows, longest = good.agg(F.max(F.size("v")), F.count(F.lit(1)), F.sqrt(F.max(squared))).first()
+    longest, zero = longest or 1.0, F.lit(0).cast(good.schema["v"].dataType.elementType)
+    good = good.groupBy("id").agg(F.min("v").alias("v"), F.bool_or("asks").alias("asks"))
+    good = good.withColumn("v", F.concat("v", F.array_repeat(zero, F.lit(n or 0) - F.size("v"))))
+    points = saved(good.withColumn("p", _projection(longest, False)("v")))
+
+    depth = min(MAX_DEPTH, max(0, math.ceil(math.log2(max(1, rows) / CELL))))
+    sample = points.where(F.pmod(F.xxhash64("id"), F.lit(max(1, rows))) < (SAMPLE << depth)).select("p").toArrow()
+    tree = Tree(_matrix(sample["p"]) if len(sample) else np.zeros((0, WIDTH)), depth)
+    cell = F.arrow_udf(lambda p: pa.array(tree.cells(_matrix(p)) if len(p) else [], pa.int32()), "int")
+    points = points.withColumn("cell", cell("p"))
+    asked = points.where("asks").select("id", "v", _projection(longest, True)("v").alias("p"))
+    asked = saved(asked.withColumn("cell", cell("p")))
+    first = saved(_best(_visited(points, asked.withColumn("kth", F.lit(float("-inf"))), longest, k), k))
+
+    # The corners of at most 2**MAX_DEPTH cells.
+    corners = points.groupBy("cell").agg(*(f(F.col("p")[i]).alias(f"{f.__name__}{i}") for f in (F.min, F.max)
+                                           for i in range(WIDTH))).toArrow()
+    names = corners["cell"].to_numpy()
+    low, high = (np.column_stack([corners[f"{f}{i}"].to_numpy() for i in range(WIDTH)]) for f in ("min", "max"))
+    boxes = points.sparkSession.sparkContext.broadcast((names, low, high))
+
+    def others(vectors: pa.Array, projected: pa.Array, own: pa.Array, kth: pa.Array) -> pa.Array:
+        names, low, high = boxes.value
+        found = []
+        for q, p, home, score in zip(_matrix(vectors), _matrix(projected), own.to_pylist(), kth.to_pylist()):
+            away = (np.maximum(0, np.maximum(low - p, p - high)) ** 2).sum(axis=1)
+            found.append(names[(away <= _reach(score, np.sqrt(q @ q), longest)) & (names != home)].tolist())
+        return pa.array(found, pa.list_(pa.int32()))
+
+    known = first.groupBy("query_id").agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("n"))
+    kth = F.when(F.col("n") >= k, F.col("kth")).otherwise(float("-inf"))
+    going = asked.join(known, F.col("id") == F.col("query_id"), "left").select("id", "v", "p", "cell", kth.alias("kth"))
+    going = going.select("id", "v", "p", "kth", F.explode(F.arrow_udf(others, "array<int>")("v", "p", "cell", "kth")).alias("cell"))
+    found = first.drop("rank").union(_visited(points, saved(going), longest, k))
+    return _best(found, k).select("query_id", "rank", "vec_id", "score")
