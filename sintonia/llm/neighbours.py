@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from sintonia.llm.frames import saved
 
 WIDTH = 16
-CERTAINTY = 0.97
+CERTAINTY = 0.9
 #: Rows of a cell that a task searches at once; larger cells are searched in parts.
-CELL = 4_096
+CELL = 8_192
 #: The tree has at most 2**MAX_DEPTH cells and is fitted on about SAMPLE rows for each.
 MAX_DEPTH, SAMPLE = 14, 16
 QUERY_BLOCK = 4_096
@@ -45,6 +45,9 @@ def chi_square_limit(certainty: float = CERTAINTY, degrees: int = WIDTH) -> floa
     return high
 
 
+LIMIT = chi_square_limit()
+
+
 class Tree:
     """A kd-tree of 2**depth cells: the direction and place of each split, level by level."""
 
@@ -98,35 +101,39 @@ def _projection(longest: float, asking: bool):
     return F.arrow_udf(column, "array<float>")
 
 
-def _reach(kth: np.ndarray, length: np.ndarray, longest: float) -> np.ndarray:
+def _reach(kth: float, length: float, longest: float) -> float:
     """The squared projected distance that a vector with an inner product of at least ``kth`` hardly exceeds."""
-    return chi_square_limit() * np.maximum(0, 2 * longest**2 - 2 * longest * kth / length) + 1e-5 * longest**2
+    return LIMIT * np.maximum(0, 2 * longest**2 - 2 * longest * kth / length) + 1e-5 * longest**2
 
 
 def search(rows: pa.Table, queries: pa.Table, longest: float, k: int) -> pa.Table:
-    """The ``k`` other rows with the largest inner product with each query, as far as they reach its ``kth``."""
+    """The ``k`` other rows with the largest inner product with each query, as far as they reach its ``kth``.
+
+    The nearest projections are verified first. They tell how far others can be, and all within
+    that reach follow. Vectors are compared in single precision, and those near the ``k``-th exactly.
+    """
     found = [(np.array([], np.int64), np.array([], np.int64), np.array([]))]
     if len(rows) and len(queries):
-        x, p, ids = _matrix(rows["v"]), _matrix(rows["p"]), rows["id"].to_numpy()
-        q, asked, query_ids = _matrix(queries["v"]), _matrix(queries["p"]), queries["id"].to_numpy()
-        lengths, known = np.sqrt((q * q).sum(axis=1)), queries["kth"].to_numpy()
-        across = (p * p).sum(axis=1)
+        x, p, ids = _matrix(rows["v"]), _matrix(rows["p"]).astype(np.float32), rows["id"].to_numpy()
+        q, asked, query_ids = _matrix(queries["v"]), _matrix(queries["p"]).astype(np.float32), queries["id"].to_numpy()
+        lengths, kths = np.sqrt((q * q).sum(axis=1)), queries["kth"].to_numpy()
+        directions, units = (x / longest).astype(np.float32), (q / lengths[:, None]).astype(np.float32)
+        across, slack, first = (p * p).sum(axis=1), 1e-5 * longest, 8 * k
         for i, query in enumerate(q):
-            away = across + asked[i] @ asked[i] - 2 * (p @ asked[i])
-            kth = known[i]
-            likely = np.flatnonzero((ids != query_ids[i]) & (away <= _reach(kth, lengths[i], longest)))
-            likely = likely[away[likely].argsort(kind="stable")]
-            score, step = np.array([]), 4 * k
-            while len(score) < len(likely):
-                at = len(score)
-                # Equal vectors lie equally far: all of them are compared, as the smallest ids count.
-                if at and away[likely[at]] > max(_reach(kth, lengths[i], longest), away[likely[at - 1]] + 1e-5 * longest**2):
-                    break
-                score = np.concatenate([score, x[likely[at:at + step]] @ query])
-                step *= 2
-                if len(score) >= k:
-                    kth = max(kth, np.partition(score, -k)[-k])
-            near = likely[:len(score)][score >= kth - 1e-9 * longest * lengths[i]]
+            away = across - 2 * (p @ asked[i]) + asked[i] @ asked[i]
+            kth = kths[i] / lengths[i]
+            edge = np.partition(away, first)[first] if len(away) > first else np.inf
+            score = directions[away <= edge] @ units[i] * longest
+            if len(score) > k:
+                # One more than k, as the query may be among them.
+                kth = max(kth, np.partition(score, -k - 1)[-k - 1])
+            # Equal vectors lie equally far: all of them are compared, as the smallest ids count.
+            likely = np.flatnonzero(away <= max(_reach(kth, 1.0, longest), edge + slack * longest))
+            score = directions[likely] @ units[i] * longest
+            likely, score = likely[score >= kth - slack], score[score >= kth - slack]
+            if len(score) > k + 1:
+                likely = likely[score >= np.partition(score, -k - 1)[-k - 1] - slack]
+            near = likely[ids[likely] != query_ids[i]]
             # Summed alike wherever a row stands, so that equal vectors tie.
             exact = (x[near] * query).sum(axis=1)
             best = np.lexsort((ids[near], -exact))[:k]
