@@ -8,7 +8,7 @@ produces, so the same code serves a live archive and a stored listing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sintonia.functions.paths import media_path, parent_directory, path_segments, station_from_path
@@ -143,3 +143,25 @@ def catalog_changes(stored: DataFrame, live: DataFrame) -> DataFrame:
     change = (F.when(F.col("old_size").isNull(), "new").when(F.col("size").isNull(), "gone")
               .when(F.col("old_size") != F.col("size"), "resized").otherwise("same"))
     return now.join(old, "path", "full").select("path", change.alias("change"), F.coalesce("size", "old_size").alias("size"))
+
+
+def recording_gaps(listing: DataFrame) -> DataFrame:
+    """Runs of days without a recording between a station's or channel's first and last recorded day.
+
+    Radio files lie at ``/<station>/<YYYYMM>/<DD>/*.mp3``, TV files at ``/<YYYY>/<MM>/<channel>/<DD>/*.mp4``.
+    Empty files, impossible dates and deeper folders, such as those of cut clips, don't count.
+    Columns: kind, source, first_day, last_day, days.
+    """
+    shapes = {"radio": (r"^/([^/]+)/([0-9]{4})([0-9]{2})/([0-9]{2})/[^/]*\.mp3\z", (1, 2, 3, 4)),
+              "tv": (r"^/([0-9]{4})/([0-9]{2})/([^/]+)/([0-9]{2})/[^/]*\.mp4\z", (3, 1, 2, 4))}
+    recorded = None
+    for kind, (pattern, places) in shapes.items():
+        source, *date = (F.regexp_extract("path", pattern, k) for k in places)
+        day = F.try_make_timestamp_ntz(*(d.try_cast("int") for d in date), *[F.lit(0)] * 3).cast("date")
+        days = listing.where("size > 0").select(F.lit(kind).alias("kind"), source.alias("source"), day.alias("day"))
+        recorded = days if recorded is None else recorded.union(days)
+    # A source has one row a day here, so its window stays small.
+    following = F.lead("day").over(Window.partitionBy("kind", "source").orderBy("day"))
+    gaps = recorded.where("day is not null").distinct().withColumn("next", following)
+    return gaps.select("kind", "source", F.date_add("day", 1).alias("first_day"), F.date_sub("next", 1).alias("last_day"),
+                       (F.date_diff("next", "day") - 1).cast("long").alias("days")).where("days > 0")

@@ -231,3 +231,20 @@ def append_with_children(parent: DataFrame, rows: DataFrame, order: Sequence[Col
                                        for c in table.columns])
         new_children[name] = table.unionByName(child_rows)
     return numbered, parent.unionByName(parent_rows), new_children
+
+
+def duplicate_clients(clients: DataFrame) -> DataFrame:
+    """Active accounts whose name an active account with a lower id has, too: client_id, kept_id (the lowest).
+
+    Case and trailing spaces don't matter. Accounts without a name have no duplicates.
+    """
+    named = clients.where(F.col("is_deleted") == F.lit(False)).select(
+        F.col("id").alias("client_id"), F.rtrim(F.lower("name")).alias("_name")).where("_name != ''")
+    firsts = named.groupBy("_name").agg(F.min("client_id").alias("kept_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return join_small(named, firsts.drop("_n"), ["_name"]).where("client_id != kept_id").select("client_id", "kept_id")
+
+
+def relinked(table: DataFrame, merged: DataFrame, key: str = "client_id") -> DataFrame:
+    """``table`` with the ``kept_id`` of ``merged`` accounts in place of their own."""
+    joined = join_small(table, merged.select(F.col("client_id").alias(key), "kept_id"), [key], "left")
+    return joined.select(*(F.coalesce("kept_id", c).alias(c) if c == key else F.col(c) for c in table.columns))

@@ -149,6 +149,21 @@ def named_stories(client_news: DataFrame, radio_news: DataFrame, client_accounts
     return named.join(assignments(client_news), ["client_id", "news_id"], "left_anti")
 
 
+def named_articles(online_news: DataFrame, keywords: DataFrame, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Online articles that an active keyword matches: client_id, article_id, n_keywords, in_title.
+
+    Every article is tested for every client's keywords, as nothing assigns articles beforehand. Terms
+    without a client, and blank ones, don't count. ``in_title`` tells whether any of them is in the title.
+    """
+    owned = keywords.where((F.col("is_deleted") == F.lit(False)) & F.col("client_id").isNotNull() & (F.trim("term") != "")).select(
+        "client_id", F.col("id").alias("keyword_id"), F.lower("term").alias("term_l"))
+    texts = spread(online_news, "id").select(F.col("id").alias("news_id"), F.lower("title").alias("title_l"),
+                                             F.lower("body").alias("body_l"))
+    said = mentions(texts, pattern_terms(owned.select(F.col("term_l").alias("term"))), tuning).checkpoint()
+    return join_small(said, owned, ["term_l"], "inner", tuning).groupBy("client_id", F.col("news_id").alias("article_id")).agg(
+        F.count_distinct("keyword_id").alias("n_keywords"), F.bool_or("in_title").alias("in_title"))
+
+
 def user_links(user_clients: DataFrame) -> DataFrame:
     """Distinct (user_id, client_id) links with both ids present."""
     return user_clients.where(F.col("user_id").isNotNull() & F.col("client_id").isNotNull()).select(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sintonia.config import DEFAULT, Tuning
 from sintonia.operators import alerts as alert_ops
 from sintonia.operators import matching as match_ops
-from sintonia.operators import reports
+from sintonia.operators import maintenance, places, reports
 from sintonia.plans.feed import MATCH_SQL
 from sintonia.session import new_output_dir
 from sintonia.sources.sinks import write_table
@@ -55,6 +55,30 @@ def outlet_programme_coverage(spark: SparkSession, root: str, tuning: Tuning = D
     return reports.programme_coverage(t.client_news, t.radio_news, t.keywords, t.programs, t.outlets, t.rates, tuning)
 
 
+def assign_online_articles(spark: SparkSession, root: str, out_dir: str | None = None, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Online articles by the clients whose keywords they contain; written as a new table of assignments."""
+    t = Tables(spark, root)
+    return write_table(match_ops.named_articles(t.online_news, t.keywords, tuning), out_dir or new_output_dir(spark, "client_articles"))
+
+
+def near_term_hits(spark: SparkSession, root: str, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Keyword mentions with the distance to the keyword's near term, to tell real mentions from chance ones."""
+    t = Tables(spark, root)
+    return places.near_terms(t.client_news, t.radio_news, t.keywords, tuning)
+
+
+def mention_clips(spark: SparkSession, root: str, out_dir: str | None = None, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Clips of every moment a client is mentioned in its stories' audio; also writes them as cut requests.
+
+    Under ``out_dir``, ``clips`` holds the rows returned and ``requests`` what the clip planner takes.
+    """
+    out = out_dir or new_output_dir(spark, "mention_clips")
+    t = Tables(spark, root)
+    clips = write_table(places.mention_clips(t.client_news, t.radio_news, t.keywords, tuning=tuning), f"{out}/clips")
+    write_table(maintenance.with_new_ids(spark.range(0), places.cut_requests(clips)), f"{out}/requests")
+    return clips
+
+
 ASSIGN_NAMED_STORIES_SQL = """
 WITH c AS (SELECT id, lower(trim(name, ' ')) AS name FROM client_accounts WHERE is_deleted = false AND trim(name, ' ') <> ''),
 n AS (SELECT c.id AS client_id, r.id AS news_id, coalesce(contains(lower(r.title), c.name), false) AS in_title,
@@ -84,3 +108,12 @@ SELECT c.client_id, c.slot_id AS program_id, p.name AS program_name, p.outlet_id
 FROM counts c LEFT JOIN programs p ON p.id = c.slot_id LEFT JOIN listed l ON l.id = c.slot_id
 LEFT JOIN card ON card.program_id = l.id
 """
+
+ASSIGN_ONLINE_ARTICLES_SQL = "WITH " + MATCH_SQL + """,
+found AS (
+  SELECT k.client_id, o.id AS article_id, k.keyword_id, coalesce(regexp_matches(lower(o.title), k.re), false) AS in_title,
+         coalesce(regexp_matches(lower(o.body), k.re), false) AS in_body
+  FROM online_news o CROSS JOIN kw k WHERE k.is_deleted = false AND trim(k.term, ' ') <> '')
+SELECT client_id, article_id, count(DISTINCT keyword_id) AS n_keywords, bool_or(in_title) AS in_title
+FROM found WHERE in_title OR in_body GROUP BY client_id, article_id
+"""

@@ -144,6 +144,27 @@ def register_fragments(spark: SparkSession, fragments: DataFrame, requests: Data
     return registered
 
 
+def merge_duplicate_clients(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge client accounts entered twice; writes the four updated tables under ``out_dir``.
+
+    Stories, users and keywords go to the account with the lowest id, and the others are flagged
+    deleted. Returns, for every account, its state afterwards: client_id, kept_id, is_deleted and
+    its numbers of stories, users and keywords. A second run on the new tables merges nothing.
+    """
+    out = out_dir or new_output_dir(spark, "merged_clients")
+    t = Tables(spark, root)
+    merged = write_table(maint.duplicate_clients(t.client_accounts), f"{out}/merged")
+    clients = write_table(maint.soft_delete(t.client_accounts, merged.select("client_id")), f"{out}/client_accounts.parquet")
+    state = clients.select(F.col("id").alias("client_id"), "is_deleted").join(merged, "client_id", "left")
+    counted = {"client_news": ("stories", F.count_distinct("news_id")), "user_clients": ("users", F.count_distinct("user_id")),
+               "keywords": ("keywords", F.count(F.lit(1)))}
+    for name, (column, number) in counted.items():
+        table = write_table(maint.relinked(t[name], merged), f"{out}/{name}.parquet")
+        state = state.join(table.groupBy("client_id").agg(number.alias(column)), "client_id", "left")
+    return state.select("client_id", F.coalesce("kept_id", "client_id").alias("kept_id"), "is_deleted",
+                        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c, _ in counted.values()))
+
+
 def snapshot_tables(spark: SparkSession, root: str, out_dir: str | None = None,
                     names: tuple[str, ...] = MONITORING_TABLES) -> DataFrame:
     """Read every monitoring table by its declared schema and write it unchanged to a new
@@ -162,3 +183,16 @@ def snapshot_tables(spark: SparkSession, root: str, out_dir: str | None = None,
 
 SNAPSHOT_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in MONITORING_TABLES)
+
+
+MERGE_DUPLICATE_CLIENTS_SQL = """
+WITH named AS (SELECT id, rtrim(lower(name), ' ') AS name FROM client_accounts WHERE is_deleted = false),
+moved AS (SELECT id, min(id) OVER (PARTITION BY name) AS kept_id FROM named WHERE name <> ''),
+kept AS (SELECT c.id, coalesce(m.kept_id, c.id) AS kept_id, c.is_deleted OR coalesce(m.kept_id <> c.id, false) AS is_deleted
+         FROM client_accounts c LEFT JOIN moved m ON m.id = c.id),
+s AS (SELECT k.kept_id AS id, count(DISTINCT news_id) AS n FROM client_news t JOIN kept k ON k.id = t.client_id GROUP BY 1),
+u AS (SELECT k.kept_id AS id, count(DISTINCT user_id) AS n FROM user_clients t JOIN kept k ON k.id = t.client_id GROUP BY 1),
+w AS (SELECT k.kept_id AS id, count(*) AS n FROM keywords t JOIN kept k ON k.id = t.client_id GROUP BY 1)
+SELECT k.id AS client_id, k.kept_id, k.is_deleted, coalesce(s.n, 0) AS stories, coalesce(u.n, 0) AS users, coalesce(w.n, 0) AS keywords
+FROM kept k LEFT JOIN s ON s.id = k.id LEFT JOIN u ON u.id = k.id LEFT JOIN w ON w.id = k.id
+"""
