@@ -57,7 +57,7 @@ class Tree:
             halves = []
             for group in groups:
                 widest = int(np.ptp(group, axis=0).argmax()) if len(group) else 0
-                place = float(np.median(group[:, widest])) if len(group) else 0.0
+                place = self.gap(np.sort(group[:, widest]))
                 above = group[:, widest] > place
                 halves += [group[~above], group[above]]
                 self.directions.append(widest)
@@ -65,6 +65,15 @@ class Tree:
             groups = halves
         self.directions, self.places = np.array(self.directions, int), np.array(self.places)
 
+    @staticmethod
+    def gap(values: np.ndarray) -> float:
+        """The middle of the widest gap near the median, so that splits spare groups of vectors."""
+        middle = values[int(0.4 * len(values)):int(0.6 * len(values)) + 2]
+        if len(middle) < 2:
+            return float(middle[0]) if len(middle) else 0.0
+        at = int(np.diff(middle).argmax())
+        return float(middle[at] + middle[at + 1]) / 2
+
     def cells(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
         node, row = np.zeros(len(points), int), np.arange(len(points))

@@ -60,10 +60,10 @@ def test_chi_square_limit():
 def test_queries_go_only_to_near_cells(spark, monkeypatch):
     """Vectors in distant groups: a query's neighbours are all in its own, and few cells are searched."""
     rng = np.random.default_rng(5)
-    groups = np.repeat(rng.normal(size=(16, 12)), 100, axis=0)
+    groups = np.repeat(rng.normal(size=(16, 12)), 200, axis=0)
     vectors = 10 * groups / np.linalg.norm(groups, axis=1)[:, None] + rng.normal(size=groups.shape) / 50
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    monkeypatch.setattr(neighbours, "CELL", 25)
+    monkeypatch.setattr(neighbours, "CELL", 50)
     visits, visited = [], neighbours._visited
 
     def counted(points, asked, *rest):
@@ -72,7 +72,7 @@ def test_queries_go_only_to_near_cells(spark, monkeypatch):
 
     monkeypatch.setattr(neighbours, "_visited", counted)
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got, want = _got(neighbours.nearest(table, F.col("vec_id") % 10 == 0)), _plain(rows, 20, 10)
+    got, want = _got(neighbours.nearest(table, F.col("vec_id") % 20 == 0)), _plain(rows, 20, 20)
     hits = sum(len({j for j, _ in want[q]} & {j for j, _ in got[q]}) for q in want)
     assert hits >= 0.9 * 20 * len(want)
     assert visits[0] == 160 and visits[1] < 160 * 63 / 5
