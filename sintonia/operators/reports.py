@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning
-from sintonia.operators.joins import join_small
+from sintonia.operators.joins import fits_broadcast, join_small
 from sintonia.operators.matching import (
     assignments, keyword_hits, matched_pairs, user_matches,
 )
+from sintonia.operators.partitioning import spread
 
 
 def client_match_counts(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame,
@@ -71,6 +72,34 @@ def story_reach_approx(user_clients: DataFrame, client_news: DataFrame, radio_ne
     return est.select("news_id", F.greatest(F.col("_est"), F.lit(1)).cast("double").alias("users_estimate"))
 
 
+def keyword_suggestions(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame, count: int = 20,
+                        tuning: Tuning = DEFAULT) -> DataFrame:
+    """The words most typical of each client's stories that none of its keywords contains.
+
+    Columns: client_id, rank, word, client_stories, all_stories, score. A word scores by how many more of the
+    client's stories hold it than of all stories, scaled by both numbers of stories; repeats in a story count once.
+    Words are runs of letters, in lower case. Ties go by word.
+    """
+    both = F.concat_ws(" ", F.lower("title"), F.lower("body"))
+    stories = spread(radio_news, "id").select(F.col("id").alias("news_id"),
+                                              F.array_distinct(F.regexp_extract_all(both, F.lit(r"(\p{L}+)"), 1)).alias("words"))
+    total = radio_news.agg(F.count(F.lit(1))).scalar()
+    pairs = assignments(client_news).distinct().join(stories, "news_id")
+    everywhere = stories.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("all_stories"))
+    # Counted on each task first, so a client with very many stories sends one row a word and task.
+    said = pairs.select("client_id", F.explode("words").alias("word")).groupBy("client_id", "word").agg(
+        F.count(F.lit(1)).alias("client_stories"))
+    sizes = pairs.groupBy("client_id").agg(F.count(F.lit(1)).alias("_stories"))
+    scored = join_small(said, sizes, ["client_id"], "inner", tuning).join(everywhere, "word").withColumn(
+        "score", F.col("client_stories") * total - F.col("all_stories") * F.col("_stories")).where("score > 0")
+    terms = keywords.where("client_id is not null and term != ''").select(F.col("client_id").alias("_owner"), F.lower("term").alias("_term"))
+    has = (F.col("client_id") == F.col("_owner")) & F.col("_term").contains(F.col("word"))
+    fresh = scored.join(F.broadcast(terms) if fits_broadcast(terms, tuning) else terms, has, "left_anti")
+    best = Window.partitionBy("client_id").orderBy(F.desc("score"), "word")
+    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select(
+        "client_id", "rank", "word", "client_stories", "all_stories", "score")
+
+
 def coverage_surges(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame, days: int = 7,
                     tuning: Tuning = DEFAULT) -> DataFrame:
     """Matched stories per client and air date beside the daily average of the ``days`` dates before.

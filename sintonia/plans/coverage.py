@@ -79,6 +79,12 @@ def mention_clips(spark: SparkSession, root: str, out_dir: str | None = None, tu
     return clips
 
 
+def keyword_suggestions(spark: SparkSession, root: str, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Up to 20 new keywords for each client: words typical of its stories that its keywords lack."""
+    t = Tables(spark, root)
+    return reports.keyword_suggestions(t.client_news, t.radio_news, t.keywords, tuning=tuning)
+
+
 ASSIGN_NAMED_STORIES_SQL = """
 WITH c AS (SELECT id, lower(trim(name, ' ')) AS name FROM client_accounts WHERE is_deleted = false AND trim(name, ' ') <> ''),
 n AS (SELECT c.id AS client_id, r.id AS news_id, coalesce(contains(lower(r.title), c.name), false) AS in_title,
@@ -117,3 +123,19 @@ found AS (
 SELECT client_id, article_id, count(DISTINCT keyword_id) AS n_keywords, bool_or(in_title) AS in_title
 FROM found WHERE in_title OR in_body GROUP BY client_id, article_id
 """
+
+KEYWORD_SUGGESTIONS_SQL = r"""
+WITH w AS (SELECT id AS news_id, unnest(list_distinct(regexp_extract_all(lower(concat_ws(' ', title, body)), '\p{L}+'))) AS word
+           FROM radio_news),
+a AS (SELECT DISTINCT client_id, news_id FROM client_news WHERE client_id IS NOT NULL AND news_id IN (SELECT id FROM radio_news)),
+total AS (SELECT word, count(*) AS n FROM w GROUP BY word),
+size AS (SELECT client_id, count(*) AS n FROM a GROUP BY client_id),
+own AS (SELECT client_id, word, count(*) AS n FROM a JOIN w USING (news_id) GROUP BY ALL),
+scored AS (SELECT o.client_id, o.word, o.n AS client_stories, t.n AS all_stories,
+                  o.n * (SELECT count(*) FROM radio_news) - t.n * s.n AS score
+           FROM own o JOIN total t USING (word) JOIN size s USING (client_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY score DESC, word COLLATE "C") AS rank
+           FROM scored s WHERE score > 0 AND NOT EXISTS (
+             SELECT 1 FROM keywords k WHERE k.client_id = s.client_id AND contains(lower(k.term), s.word)))
+SELECT client_id, CAST(rank AS INTEGER) AS rank, word, client_stories, all_stories, score FROM ranked WHERE rank <= 20
+"""
