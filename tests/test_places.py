@@ -7,7 +7,7 @@ import pytest
 
 from sintonia.config import DEFAULT, Tuning
 from sintonia.functions.distance import fewest_between
-from sintonia.operators import archive, clips, maintenance, matching, places
+from sintonia.operators import archive, clips, maintenance, matching, places, reports
 
 STORY = "id long, title string, body string, duration double, audio_url string"
 KEYWORD = "id long, client_id long, term string, near_term string, is_deleted boolean"
@@ -80,3 +80,13 @@ def test_accounts_with_one_name_are_merged_into_the_first(spark):
     moved = maintenance.relinked(links(spark, [(3, 1), (2, 1), (None, 2), (9, 3)]), merged)
     assert sorted(map(tuple, moved.collect()), key=str) == [(2, 1), (2, 1), (9, 3), (None, 2)]
     assert maintenance.duplicate_clients(maintenance.soft_delete(accounts, merged.select("client_id"))).count() == 0
+
+
+def test_suggested_words_are_typical_and_not_in_keywords(spark):
+    stories = spark.createDataFrame([(1, "Río Río", "crece 7veces"), (2, "río", None), (3, "crece", "sol"), (4, None, None)],
+                                    "id long, title string, body string")
+    words = spark.createDataFrame([(1, 1, "las VECES que", None, True), (2, 2, None, None, False)], KEYWORD)
+    news = links(spark, [(1, 1), (1, 1), (1, 2), (1, 9), (2, 3), (None, 3)])
+    got = sorted(map(tuple, reports.keyword_suggestions(news, stories, words).collect()))
+    # Client 1 has 2 of 4 stories: "río" scores 2 * 4 - 2 * 2, and "crece" 1 * 4 - 2 * 2, which is too little.
+    assert got == [(1, 1, "río", 2, 2, 4), (2, 1, "sol", 1, 1, 3), (2, 2, "crece", 1, 2, 2)]
