@@ -27,7 +27,7 @@ from sintonia.config import DEFAULT, Tuning, effective
 from sintonia.functions.matching import prepared_terms, story_matches
 from sintonia.operators.joins import fits_broadcast, join_small, skew_join
 from sintonia.operators.mentions import literal_terms, mentions, pattern_terms
-from sintonia.operators.partitioning import spread
+from sintonia.operators.partitioning import shuffle_tasks, spread
 from sintonia.session import checkpoint_root
 
 
@@ -214,10 +214,76 @@ def user_matches(user_clients: DataFrame, client_news: DataFrame, radio_news: Da
         "user_id", "client_id", "news_id", "aired_at", "outlet_id")
 
 
+def client_sets(links: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Groups rows of ``links`` (``key``, client_id; no repeats) that lead to the same clients.
+
+    Users who follow the same clients have the same feed, and stories that match the same clients
+    have the same readers, so each group needs to be worked out once.  Returns the sets (set_id,
+    clients in ascending order, n members) and their members (``key``, set_id).  A set is named
+    after its smallest member.
+    """
+    listed = links.groupBy(key).agg(F.array_sort(F.collect_list("client_id")).alias("clients"))
+    sets = listed.groupBy("clients").agg(F.min(key).alias("set_id"), F.count(F.lit(1)).alias("n"))
+    return sets.select("set_id", "clients", "n"), listed.join(sets, "clients").select(key, "set_id")
+
+
+def _two_clients(sets: DataFrame, name: str) -> DataFrame:
+    """Every two clients of each set, the smaller id first."""
+    firsts = sets.select(F.col("set_id").alias(name), "n", "clients", F.posexplode("clients").alias("_at", "_a"))
+    return firsts.select(name, "n", "_a", F.explode(F.slice("clients", F.col("_at") + 2, F.size("clients"))).alias("_b"))
+
+
+def members_reached(sets: DataFrame, others: DataFrame) -> DataFrame:
+    """How many members of ``others`` each of ``sets`` shares a client with (both from :func:`client_sets`).
+
+    Columns: set_id, ``routes``, where a member counts once per shared client, and ``reached``,
+    where it counts once.  Routes are sums over clients; only sets that share two clients or more
+    are compared one by one, so a client with many users and many stories costs no more than others.
+    """
+    per_client = others.select(F.explode("clients").alias("client_id"), "n").groupBy("client_id").agg(F.sum("n").alias("_n"))
+    routes = (sets.select("set_id", F.explode("clients").alias("client_id")).join(per_client, "client_id")
+              .groupBy("set_id").agg(F.sum("_n").alias("routes")))
+    met = _two_clients(sets, "set_id").drop("n").join(_two_clients(others, "_other"), ["_a", "_b"])
+    # Of k shared clients, k - 1 lead to a member already counted; they form k(k - 1) / 2 pairs.
+    beyond_first = F.round((F.sqrt(8 * F.count(F.lit(1)) + 1) - 1) / 2).cast("long")
+    again = met.groupBy("set_id", "_other", "n").agg(beyond_first.alias("_again")).groupBy("set_id").agg(
+        F.sum(F.col("n") * F.col("_again")).alias("_again"))
+    return routes.join(again, "set_id", "left").select(
+        "set_id", "routes", (F.col("routes") - F.coalesce("_again", F.lit(0))).alias("reached"))
+
+
+def with_earlier_clients(pairs: DataFrame, story_cols: Sequence[str] = ("aired_at",)) -> DataFrame:
+    """Distinct (client_id, news_id) ``pairs`` with ``earlier``: the smaller ids of clients that the story matches too."""
+    stories = pairs.groupBy("news_id").agg(*[F.first(c).alias(c) for c in story_cols],
+                                           F.array_sort(F.collect_set("client_id")).alias("_clients"))
+    return stories.select("news_id", *story_cols, "_clients", F.posexplode("_clients").alias("_at", "client_id")).select(
+        "client_id", "news_id", *story_cols, F.slice("_clients", F.lit(1), F.col("_at")).alias("earlier"))
+
+
+def feed_stories(stories: DataFrame, feeds: DataFrame, tuning: Tuning = DEFAULT) -> DataFrame:
+    """Distinct stories of each feed (sets of clients): columns of ``stories`` (:func:`with_earlier_clients`) and set_id.
+
+    A story that reaches a feed through several clients counts for the first of them.  The row
+    itself tells, so repeats are dropped where they arise and feeds are never shuffled.
+    """
+    follows = feeds.select("set_id", F.col("clients").alias("_feed"), F.explode("clients").alias("client_id"))
+    first = (F.size("earlier") == 0) | (F.size("_feed") == 1) | ~F.arrays_overlap("earlier", "_feed")
+    return join_small(stories, follows, ["client_id"], "inner", tuning).where(first).drop("client_id", "earlier", "_feed")
+
+
 def distinct_matches(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
                      keywords: DataFrame, active_only: bool = False,
                      tuning: Tuning = DEFAULT, pairs: DataFrame | None = None) -> DataFrame:
     """One row per user and matched story, however many clients or keywords lead to it.
-    Columns: user_id, news_id, aired_at."""
-    routes = user_matches(user_clients, client_news, radio_news, keywords, active_only, tuning, pairs)
-    return routes.select("user_id", "news_id", "aired_at").dropDuplicates(["user_id", "news_id"])
+    Columns: user_id, news_id, aired_at.
+
+    A client with many users and many stories makes a row for each combination.  These rows
+    are made last, from stories dealt evenly over the tasks, and never move.
+    """
+    if pairs is None:
+        pairs = matched_pairs(client_news, radio_news, keywords, active_only, tuning)
+    feeds, readers = client_sets(user_links(user_clients), "user_id")
+    checkpoint_root(pairs.sparkSession)
+    stories = with_earlier_clients(pairs).repartition(shuffle_tasks(pairs.sparkSession), "news_id").checkpoint()
+    return join_small(feed_stories(stories, feeds, tuning), readers, ["set_id"], "inner", tuning, bound=user_clients).select(
+        "user_id", "news_id", "aired_at")

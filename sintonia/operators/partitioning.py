@@ -12,7 +12,12 @@ task is recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Tasks over which to deal rows that cost much more than their size tells."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
@@ -24,7 +29,6 @@ def spread(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFram
     if df.isStreaming:
         return df
     spark = df.sparkSession
-    target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if (source or df).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
         return df
-    return df.repartition(target, key)
+    return df.repartition(shuffle_tasks(spark), key)
