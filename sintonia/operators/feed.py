@@ -7,16 +7,24 @@ descending as the tie-break), in pages of 20.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning
 from sintonia.functions.text import format_es, highlight, snippet
 from sintonia.operators.joins import join_small
-from sintonia.operators.matching import distinct_matches, user_links, user_matches
+from sintonia.operators.matching import (
+    client_sets, distinct_matches, fan_out_to_users, feed_stories, matched_pairs, members_reached, user_links, with_earlier_clients,
+)
+from sintonia.operators.partitioning import shuffle_tasks
 from sintonia.operators.ranking import grouped_row_number, top_ranks
+from sintonia.session import checkpoint_root
 
 FEED_PAGE_SIZE = 20
+#: Feed rows ranked by one task, which sorts them in memory.
+ROWS_PER_SLICE = 4_000_000
 
 
 def feed_order() -> list:
@@ -34,16 +42,25 @@ def feed_users(user_clients: DataFrame) -> DataFrame:
     return user_clients.where(F.col("user_id").isNotNull()).select("user_id").distinct()
 
 
+def user_totals(pairs: DataFrame, user_clients: DataFrame) -> DataFrame:
+    """``total`` routes and ``distinct_total`` stories of each user whom a matched (client_id, news_id) pair reaches."""
+    checkpoint_root(pairs.sparkSession)
+    stories, _ = client_sets(pairs.select("client_id", "news_id"), "news_id")
+    feeds, readers = client_sets(user_links(user_clients), "user_id")
+    counts = members_reached(feeds, stories.checkpoint())
+    return readers.join(counts, "set_id").select("user_id", F.col("routes").alias("total"),
+                                                 F.col("reached").alias("distinct_total"))
+
+
 def feed_totals(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
                 keywords: DataFrame, size: int = FEED_PAGE_SIZE, tuning: Tuning = DEFAULT,
                 pairs: DataFrame | None = None) -> DataFrame:
     """Per user: ``total`` matched (client, story) routes, ``distinct_total`` matched stories and
     ``pages`` = ceil(total / size); zeros for users with nothing matched.  ``pairs``: an
     optional precomputed ``matched_pairs`` table."""
-    routes = user_matches(user_clients, client_news, radio_news, keywords, tuning=tuning, pairs=pairs)
-    per_story = routes.groupBy("user_id", "news_id").agg(F.count(F.lit(1)).alias("routes"))
-    per_user = per_story.groupBy("user_id").agg(
-        F.sum("routes").alias("total"), F.count(F.lit(1)).alias("distinct_total"))
+    if pairs is None:
+        pairs = matched_pairs(client_news, radio_news, keywords, tuning=tuning)
+    per_user = user_totals(pairs, user_clients)
     out = feed_users(user_clients).join(per_user, "user_id", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
     return out.select(

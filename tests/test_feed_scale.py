@@ -7,7 +7,7 @@ import re
 import pytest
 
 from sintonia.config import DEFAULT, Tuning
-from sintonia.operators import matching
+from sintonia.operators import feed, matching
 from sintonia.sources.schemas import SCHEMAS
 
 SHUFFLED = Tuning(broadcast_max_rows=0, hot_key_rows=3, salt_buckets=3)
@@ -46,3 +46,11 @@ def test_distinct_matches(tables, tuning):
     got = matching.distinct_matches(*args, tuning=tuning)
     assert not shuffles_user_rows(got)
     assert sorted((r.user_id, r.news_id) for r in got.collect()) == sorted((u, s) for u, of in ranked.items() for s in of)
+
+
+def test_totals_make_no_row_for_each_user_and_story(tables):
+    args, feeds, ranked = tables
+    got = feed.feed_totals(*args)
+    assert not shuffles_user_rows(got)
+    assert {r.user_id: (r.total, r.distinct_total) for r in got.collect()} == {
+        u: (len(feeds[u]), len(ranked[u])) for u in feeds}
