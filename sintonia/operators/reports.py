@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning
 from sintonia.operators.joins import fits_broadcast, join_small
 from sintonia.operators.matching import (
-    assignments, keyword_hits, matched_pairs, user_matches,
+    assignments, client_sets, keyword_hits, matched_pairs, members_reached, user_links,
 )
 from sintonia.operators.partitioning import spread
+from sintonia.session import checkpoint_root
 
 
 def client_match_counts(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame,
@@ -54,22 +57,34 @@ def client_outlet_counts(client_news: DataFrame, radio_news: DataFrame, keywords
 
 def story_reach(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
                 keywords: DataFrame, tuning: Tuning = DEFAULT) -> DataFrame:
-    """Number of distinct users who see each matched story in their feed."""
-    routes = user_matches(user_clients, client_news, radio_news, keywords, tuning=tuning)
-    return (routes.select("user_id", "news_id").dropDuplicates()
-            .groupBy("news_id").agg(F.count(F.lit(1)).alias("users")))
+    """Number of distinct users who see each matched story in their feed.
+
+    Users are counted by client and corrected for those whom several clients lead to the same
+    story, so no row is made for each user and story.
+    """
+    pairs = matched_pairs(client_news, radio_news, keywords, tuning=tuning).select("client_id", "news_id")
+    checkpoint_root(pairs.sparkSession)
+    stories, members = client_sets(pairs.checkpoint(), "news_id")
+    feeds, _ = client_sets(user_links(user_clients), "user_id")
+    return members.join(members_reached(stories, feeds), "set_id").select("news_id", F.col("reached").alias("users"))
 
 
 def story_reach_approx(user_clients: DataFrame, client_news: DataFrame, radio_news: DataFrame,
                        keywords: DataFrame, rsd: float = 0.02, tuning: Tuning = DEFAULT) -> DataFrame:
-    """HyperLogLog++ estimate of the users who see each matched story.
+    """HyperLogLog estimate of the users who see each matched story.
 
-    One shuffle of mergeable sketches replaces the exact job's distinct shuffle on
-    (user, story).  The set of stories is exact; estimates are never below 1.
+    Each client's users are sketched once, and the sketches of a story's clients are merged.  The
+    set of stories is exact; estimates are never below 1.
     """
-    routes = user_matches(user_clients, client_news, radio_news, keywords, tuning=tuning)
-    est = routes.groupBy("news_id").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    return est.select("news_id", F.greatest(F.col("_est"), F.lit(1)).cast("double").alias("users_estimate"))
+    pairs = matched_pairs(client_news, radio_news, keywords, tuning=tuning).select("client_id", "news_id")
+    checkpoint_root(pairs.sparkSession)
+    stories, members = client_sets(pairs.checkpoint(), "news_id")
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    users = user_links(user_clients).groupBy("client_id").agg(F.hll_sketch_agg("user_id", size).alias("_users"))
+    merged = stories.select("set_id", F.explode("clients").alias("client_id")).join(users, "client_id").groupBy("set_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_users")).alias("_est"))
+    return members.join(merged, "set_id").select(
+        "news_id", F.greatest(F.col("_est"), F.lit(1)).cast("double").alias("users_estimate"))
 
 
 def keyword_suggestions(client_news: DataFrame, radio_news: DataFrame, keywords: DataFrame, count: int = 20,

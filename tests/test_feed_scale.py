@@ -7,7 +7,7 @@ import re
 import pytest
 
 from sintonia.config import DEFAULT, Tuning
-from sintonia.operators import feed, matching
+from sintonia.operators import feed, matching, reports
 from sintonia.sources.schemas import SCHEMAS
 
 SHUFFLED = Tuning(broadcast_max_rows=0, hot_key_rows=3, salt_buckets=3)
@@ -54,3 +54,11 @@ def test_totals_make_no_row_for_each_user_and_story(tables):
     assert not shuffles_user_rows(got)
     assert {r.user_id: (r.total, r.distinct_total) for r in got.collect()} == {
         u: (len(feeds[u]), len(ranked[u])) for u in feeds}
+
+
+def test_reach_makes_no_row_for_each_user_and_story(tables):
+    args, _, ranked = tables
+    got = reports.story_reach(*args)
+    assert not shuffles_user_rows(got)
+    seen = [s for of in ranked.values() for s in of]
+    assert {r.news_id: r.users for r in got.collect()} == {s: seen.count(s) for s in seen}
