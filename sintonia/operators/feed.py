@@ -19,7 +19,7 @@ from sintonia.operators.matching import (
     client_sets, distinct_matches, fan_out_to_users, feed_stories, matched_pairs, members_reached, user_links, with_earlier_clients,
 )
 from sintonia.operators.partitioning import shuffle_tasks
-from sintonia.operators.ranking import grouped_row_number, top_ranks
+from sintonia.operators.ranking import top_ranks
 from sintonia.session import checkpoint_root
 
 FEED_PAGE_SIZE = 20
@@ -92,15 +92,33 @@ def ranked_feed(user_clients: DataFrame, client_news: DataFrame, radio_news: Dat
                 pairs: DataFrame | None = None) -> DataFrame:
     """Every user's whole ranked feed: user_id, news_id, rank, page.
 
-    Ranks are computed with range-partitioned slices, so a user whose feed holds a
-    large share of all matches is numbered by many tasks.
+    Users who follow the same clients share one ranking.  Stories are cut into slices of
+    the feed order, and each slice is a task of its own: it ranks its stories in every feed,
+    counting on from the slices before.  Only stories and these counts are shuffled, not the
+    rows of each user, which are made last.
     """
-    matches = distinct_matches(user_clients, client_news, radio_news, keywords, tuning=tuning, pairs=pairs)
-    ranked = grouped_row_number(matches, ["user_id"], feed_order(), "rank")
-    return ranked.select(
-        "user_id", "news_id", F.col("rank").cast("int").alias("rank"),
-        F.ceil(F.col("rank") / F.lit(size)).cast("int").alias("page"),
-    )
+    if pairs is None:
+        pairs = matched_pairs(client_news, radio_news, keywords, tuning=tuning)
+    spark = pairs.sparkSession
+    checkpoint_root(spark)
+    feeds, readers = client_sets(user_links(user_clients), "user_id")
+    stories = with_earlier_clients(pairs).checkpoint()
+    follows = feeds.select(F.explode("clients").alias("client_id")).groupBy("client_id").count()
+    rows = stories.groupBy("client_id").agg(F.count(F.lit(1)).alias("n")).join(follows, "client_id").agg(
+        F.sum(F.col("n") * F.col("count"))).first()[0] or 0
+    slices = max(shuffle_tasks(spark), math.ceil(rows / ROWS_PER_SLICE))
+    # Spark samples range bounds afresh for every exchange: a checkpoint holds the slices in place.
+    cut = stories.repartitionByRange(slices, *feed_order()).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    sliced = feed_stories(cut.repartitionById(slices, F.col("_slice")), feeds, tuning)
+    before = Window.partitionBy("set_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("_slice", "set_id").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_slice", "set_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_slice", "set_id").orderBy(*feed_order()))
+    ranked = sliced.withColumn("_place", place).join(
+        offsets.repartitionById(slices, F.col("_slice")), ["_slice", "set_id"]).select(
+        "set_id", "news_id", (F.col("_place") + F.col("_before")).cast("int").alias("rank"))
+    return join_small(ranked, readers, ["set_id"], "inner", tuning, bound=user_clients).select(
+        "user_id", "news_id", "rank", F.ceil(F.col("rank") / F.lit(size)).cast("int").alias("page"))
 
 
 def primary_client(user_clients: DataFrame) -> DataFrame:

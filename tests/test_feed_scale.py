@@ -48,6 +48,18 @@ def test_distinct_matches(tables, tuning):
     assert sorted((r.user_id, r.news_id) for r in got.collect()) == sorted((u, s) for u, of in ranked.items() for s in of)
 
 
+@pytest.mark.parametrize("tuning", [DEFAULT, SHUFFLED], ids=["copied", "shuffled"])
+def test_whole_feeds_are_ranked_by_slices_of_stories(tables, tuning, monkeypatch):
+    args, _, ranked = tables
+    monkeypatch.setattr(feed, "ROWS_PER_SLICE", 100)
+    got = feed.ranked_feed(*args, tuning=tuning)
+    assert "news_id" in got.columns and not shuffles_user_rows(got)
+    want = sorted((u, s, k, -(-k // 20)) for u, of in ranked.items() for k, s in enumerate(of, 1))
+    assert sorted(map(tuple, got.collect())) == want
+    if tuning is DEFAULT:  # ranking and its offsets use the slices as they are dealt
+        assert "hashpartitioning(_slice" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_totals_make_no_row_for_each_user_and_story(tables):
     args, feeds, ranked = tables
     got = feed.feed_totals(*args)
