@@ -16,7 +16,7 @@ from sintonia.config import DEFAULT, Tuning
 from sintonia.functions.text import format_es, highlight, snippet
 from sintonia.operators.joins import join_small
 from sintonia.operators.matching import (
-    client_sets, distinct_matches, fan_out_to_users, feed_stories, matched_pairs, members_reached, user_links, with_earlier_clients,
+    client_sets, fan_out_to_users, feed_stories, matched_pairs, members_reached, user_links, with_earlier_clients,
 )
 from sintonia.operators.partitioning import shuffle_tasks
 from sintonia.operators.ranking import top_ranks
@@ -76,13 +76,17 @@ def feed_page(user_clients: DataFrame, client_news: DataFrame, radio_news: DataF
               tuning: Tuning = DEFAULT, pairs: DataFrame | None = None) -> DataFrame:
     """Ranks ``(page-1)*size+1 .. page*size`` of every user's feed.
 
-    Columns: user_id, rank, news_id, aired_at.  The per-user limit is applied before
-    the shuffle on user_id, so a user with a huge feed still reaches one task with
-    a bounded number of rows.
+    Columns: user_id, rank, news_id, aired_at.  A story among a user's newest ``n`` is
+    among the newest ``n`` of each client that leads to it, so only that many stories of a
+    client go to its users.
     """
     check_page(page)
-    matches = distinct_matches(user_clients, client_news, radio_news, keywords, tuning=tuning, pairs=pairs)
     lo, hi = (page - 1) * size + 1, page * size
+    if pairs is None:
+        pairs = matched_pairs(client_news, radio_news, keywords, tuning=tuning)
+    newest = top_ranks(pairs.select("client_id", "news_id", "aired_at"), ["client_id"], feed_order(), 1, hi).drop("rank")
+    matches = fan_out_to_users(newest, user_clients, tuning).select("user_id", "news_id", "aired_at").dropDuplicates(
+        ["user_id", "news_id"])
     return top_ranks(matches, ["user_id"], feed_order(), lo, hi).select(
         "user_id", "rank", "news_id", "aired_at")
 

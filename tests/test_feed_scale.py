@@ -74,3 +74,14 @@ def test_reach_makes_no_row_for_each_user_and_story(tables):
     assert not shuffles_user_rows(got)
     seen = [s for of in ranked.values() for s in of]
     assert {r.news_id: r.users for r in got.collect()} == {s: seen.count(s) for s in seen}
+
+
+@pytest.mark.parametrize("page", [1, 2, 60])
+def test_pages_take_few_stories_of_each_client(tables, page):
+    args, _, ranked = tables
+    got = feed.feed_page(*args, page=page)
+    if page < 50:
+        assert re.search(r"WindowGroupLimit \[client_id", got._jdf.queryExecution().executedPlan().toString())
+    lo = 20 * (page - 1)
+    assert sorted((r.user_id, r["rank"], r.news_id) for r in got.collect()) == sorted(
+        (u, k, s) for u, of in ranked.items() for k, s in enumerate(of, 1) if lo < k <= lo + 20)
