@@ -34,10 +34,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sintonia.config import DEFAULT, Tuning
-from sintonia.operators.feed import feed_users
+from sintonia.operators.feed import feed_users, user_totals
 from sintonia.operators.joins import fits_broadcast, join_small, skew_join
 from sintonia.operators.matching import (
-    assignments, keyword_hits, match_keywords, story_matches, term_groups, user_links,
+    assignments, keyword_hits, match_keywords, story_matches, term_groups,
 )
 from sintonia.sources.sinks import write_table
 from sintonia.sources.buckets import edit_keyed
@@ -85,7 +85,9 @@ def stream_hits(stories: DataFrame, client_news: DataFrame, keywords: DataFrame,
     if keywords_fit is None:
         keywords_fit = fits_broadcast(kw, tuning)
     if keywords_fit:
-        cand = texts.join(pairs, "news_id")
+        # Every micro-batch plans this join anew: a copy of the assignments for all tasks would
+        # pass through the driver each time.
+        cand = texts.join(pairs.hint("shuffle_hash"), "news_id")
         hits = cand.join(F.broadcast(kw), (F.col("client_id") == F.col("k_client_id")) & _match(), "inner")
     else:  # groups of terms meet the assignments first, so that no transcript moves by client
         cand = skew_join(pairs, term_groups(kw, tuning), ["client_id"], "inner", tuning, salt_cols=["news_id"])
@@ -181,21 +183,11 @@ def read_alert_latest(spark: SparkSession, output_path: str) -> DataFrame:
 
 def feed_increments(stories: DataFrame, user_clients: DataFrame, client_news: DataFrame, keywords: DataFrame,
                     tuning: Tuning = DEFAULT, keywords_fit: bool | None = None,
-                    links_fit: bool | None = None,
                     prepared: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Per user, matched routes and distinct matched stories among ``stories`` (a batch)."""
     hits = stream_hits(stories, client_news, keywords, tuning, keywords_fit, prepared)
     pairs = hits.select("client_id", "news_id").dropDuplicates()
-    links = user_links(user_clients)
-    if links_fit is None:
-        routes = join_small(pairs, links, ["client_id"], "inner", tuning)
-    elif links_fit:
-        routes = pairs.join(F.broadcast(links), "client_id")
-    else:
-        routes = skew_join(pairs, links, ["client_id"], "inner", tuning)
-    per_story = routes.groupBy("user_id", "news_id").agg(F.count(F.lit(1)).alias("routes"))
-    return per_story.groupBy("user_id").agg(F.sum("routes").cast("long").alias("total"),
-                                            F.count(F.lit(1)).alias("distinct_total"))
+    return user_totals(pairs, user_clients).select("user_id", F.col("total").cast("long").alias("total"), "distinct_total")
 
 
 def start_feed_totals(stories: DataFrame, user_clients: DataFrame, client_news: DataFrame, keywords: DataFrame,
@@ -209,11 +201,9 @@ def start_feed_totals(stories: DataFrame, user_clients: DataFrame, client_news:
     spark = stories.sparkSession
     prepared = static_match_inputs(spark, client_news, keywords, f"{checkpoint_path}-static-{uuid.uuid4().hex}")
     keywords_fit = fits_broadcast(prepared[1], tuning)
-    links_fit = fits_broadcast(user_links(user_clients), tuning)
 
     def write_increments(batch: DataFrame, batch_id: int) -> None:
-        inc = feed_increments(batch, user_clients, client_news, keywords, tuning, keywords_fit, links_fit,
-                              prepared)
+        inc = feed_increments(batch, user_clients, client_news, keywords, tuning, keywords_fit, prepared)
         inc.write.mode("append").parquet(f"{output_path}/batch={batch_id}")
 
     writer = (stories.writeStream.option("checkpointLocation", checkpoint_path)
