@@ -147,24 +147,27 @@ def render_feed(page_rows: DataFrame, user_clients: DataFrame, radio_news: DataF
 
     Text is joined back only for the page's rows (late materialisation), and the
     snippet is cut before highlighting, so markup never counts towards its length.
+    Users highlighted for the same client see a story alike, so it is rendered once for
+    all of them, and a client's keyword list isn't copied to each of its users.
     """
+    checkpoint_root(page_rows.sparkSession)
+    rows = page_rows.join(primary_client(user_clients), "user_id", "left").checkpoint()
     # Cut the snippet before the join: the join then moves title plus at most 250
     # characters per story instead of whole transcripts.
     stories = radio_news.select(F.col("id").alias("news_id"), "title", snippet(F.col("body")).alias("_snip"),
                                 "outlet_id")
     names = outlets.select(F.col("id").alias("outlet_id"), F.col("name").alias("outlet_name"))
-    lists = primary_client(user_clients).join(keyword_lists(keywords), "client_id", "left").select(
-        "user_id", "terms")
-    rows = page_rows.join(stories, "news_id", "left")
-    rows = join_small(rows, names, ["outlet_id"], "left", tuning)
-    # One list row per user and at most a page of rows per user: a plain join on
-    # user_id has no hot key, and probing the aggregated lists would compute them twice.
-    rows = rows.join(lists, "user_id", "left")
+    seen = rows.select("client_id", "news_id").distinct().join(stories, "news_id", "left")
+    seen = join_small(seen, names, ["outlet_id"], "left", tuning)
+    seen = join_small(seen, keyword_lists(keywords), ["client_id"], "left", tuning,
+                      bound=keywords.select("client_id", "id", "term"))
     terms = F.coalesce(F.col("terms"), F.array().cast("array<string>"))
-    return rows.select(
+    rendered = seen.select(F.col("client_id").alias("_client"), F.col("news_id").alias("_story"), "title", "outlet_name",
+                           highlight(F.col("_snip"), terms).alias("snippet"))
+    same = F.col("client_id").eqNullSafe(F.col("_client")) & (F.col("news_id") == F.col("_story"))
+    return rows.join(rendered, same, "left").select(
         "user_id", F.col("rank").cast("int").alias("rank"), "news_id", "title", "outlet_name", "aired_at",
-        format_es(F.col("aired_at")).alias("aired_label"),
-        highlight(F.col("_snip"), terms).alias("snippet"),
+        format_es(F.col("aired_at")).alias("aired_label"), "snippet",
     )
 
 

@@ -85,3 +85,13 @@ def test_pages_take_few_stories_of_each_client(tables, page):
     lo = 20 * (page - 1)
     assert sorted((r.user_id, r["rank"], r.news_id) for r in got.collect()) == sorted(
         (u, k, s) for u, of in ranked.items() for k, s in enumerate(of, 1) if lo < k <= lo + 20)
+
+
+def test_users_of_a_client_share_rendered_stories(tables, spark):
+    (links, pairs, stories, keywords), _, ranked = tables
+    outlets = spark.createDataFrame([(1, "Radio", False)], "id long, name string, is_deleted boolean")
+    got = feed.news_feed(links, pairs, stories, outlets, keywords)
+    above_joins = got._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "snippet" in above_joins and "regexp_replace" not in above_joins
+    assert sorted((r.user_id, r["rank"], r.news_id, r.outlet_name, r.snippet) for r in got.collect()) == sorted(
+        (u, k, s, "Radio", '<span class="highlight">sol</span>') for u, of in ranked.items() for k, s in enumerate(of[:20], 1))
