@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sintonia.config import DEFAULT, Tuning
 from sintonia.functions.text import format_es, highlight, snippet
-from sintonia.operators.joins import join_small
+from sintonia.operators.joins import fits_broadcast, join_small
 from sintonia.operators.matching import (
     client_sets, fan_out_to_users, feed_stories, matched_pairs, members_reached, user_links, with_earlier_clients,
 )
@@ -157,7 +157,11 @@ def render_feed(page_rows: DataFrame, user_clients: DataFrame, radio_news: DataF
     stories = radio_news.select(F.col("id").alias("news_id"), "title", snippet(F.col("body")).alias("_snip"),
                                 "outlet_id")
     names = outlets.select(F.col("id").alias("outlet_id"), F.col("name").alias("outlet_name"))
-    seen = rows.select("client_id", "news_id").distinct().join(stories, "news_id", "left")
+    seen = rows.select("client_id", "news_id").distinct()
+    ids = seen.select("news_id").distinct()
+    if fits_broadcast(ids, tuning):  # most stories are on no page: their text stays where it is
+        stories = stories.join(F.broadcast(ids), "news_id", "left_semi")
+    seen = seen.join(stories, "news_id", "left")
     seen = join_small(seen, names, ["outlet_id"], "left", tuning)
     seen = join_small(seen, keyword_lists(keywords), ["client_id"], "left", tuning,
                       bound=keywords.select("client_id", "id", "term"))

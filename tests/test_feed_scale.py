@@ -95,3 +95,12 @@ def test_users_of_a_client_share_rendered_stories(tables, spark):
     assert "snippet" in above_joins and "regexp_replace" not in above_joins
     assert sorted((r.user_id, r["rank"], r.news_id, r.outlet_name, r.snippet) for r in got.collect()) == sorted(
         (u, k, s, "Radio", '<span class="highlight">sol</span>') for u, of in ranked.items() for k, s in enumerate(of[:20], 1))
+
+
+def test_only_stories_on_the_page_send_their_text(tables, spark):
+    (links, pairs, stories, keywords), _, ranked = tables
+    outlets = spark.createDataFrame([(1, "Radio", False)], "id long, name string, is_deleted boolean")
+    got = feed.news_feed(links, pairs, stories, outlets, keywords, page=2)
+    assert "Join LeftSemi, (news_id" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.user_id, r["rank"], r.news_id, r.title) for r in got.collect()) == sorted(
+        (u, k, s, "t") for u, of in ranked.items() for k, s in enumerate(of, 1) if 20 < k <= 40)
