@@ -150,8 +150,7 @@ def render_feed(page_rows: DataFrame, user_clients: DataFrame, radio_news: DataF
     Users highlighted for the same client see a story alike, so it is rendered once for
     all of them, and a client's keyword list isn't copied to each of its users.
     """
-    checkpoint_root(page_rows.sparkSession)
-    rows = page_rows.join(primary_client(user_clients), "user_id", "left").checkpoint()
+    rows = page_rows.join(primary_client(user_clients), "user_id", "left")
     # Cut the snippet before the join: the join then moves title plus at most 250
     # characters per story instead of whole transcripts.
     stories = radio_news.select(F.col("id").alias("news_id"), "title", snippet(F.col("body")).alias("_snip"),
@@ -187,6 +186,9 @@ def news_feed(user_clients: DataFrame, client_news: DataFrame, radio_news: DataF
     if users is not None:
         wanted = users.select(F.col(users.columns[0]).alias("user_id")).where(F.col("user_id").isNotNull())
         user_clients = user_clients.join(wanted, "user_id", "left_semi")
+    if pairs is None:  # rendering reads the page several times: stories are matched once, into a checkpoint
+        checkpoint_root(radio_news.sparkSession)
+        pairs = matched_pairs(client_news, radio_news, keywords, tuning=tuning).checkpoint()
     rows = feed_page(user_clients, client_news, radio_news, keywords, page, size, tuning, pairs)
     return render_feed(rows, user_clients, radio_news, outlets, keywords, tuning)
 
